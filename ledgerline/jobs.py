@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from ledgerline.operators import counts as C
 from ledgerline.operators import decode as D
 from ledgerline.operators import enrich as E
+from ledgerline.operators import envelopes as ENV
 from ledgerline.operators import quality as Q
+from ledgerline.operators import reports as R
+from ledgerline.plans import batch as BATCH
+from ledgerline.plans import runs as RUNS
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
+from ledgerline.sources import record_files as RF
 from ledgerline.sources import tables as T
+from ledgerline.sources import topic as TOPIC
+from ledgerline.storage import new_job_folder
 
 
 def _envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -138,3 +145,205 @@ def stage_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     messages = _messages(spark, base, keep=())
     counts = C.occurrence_counts(D.valid_records(messages))
     return Q.stage_reconciliation(messages, counts)
+
+
+# -- envelopes ----------------------------------------------------------------
+
+
+def relanded_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Positions stored more than once, and whether the copies agree."""
+    return ENV.relanded_envelopes(_envelopes(spark, base))
+
+
+def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of missing offsets inside each partition."""
+    return ENV.offset_gaps(_envelopes(spark, base))
+
+
+def redelivery_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Messages repeating their predecessor's bytes."""
+    return ENV.redelivery_pairs(_envelopes(spark, base))
+
+
+def late_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages more than an hour behind earlier offsets of their partition."""
+    return ENV.late_messages(_envelopes(spark, base))
+
+
+def partition_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Volume, offsets, times and valid share per partition."""
+    env = _envelopes(spark, base)
+    return ENV.partition_summary(env, D.decode_messages(env))
+
+
+def payload_byte_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Payloads repeated byte for byte across messages."""
+    return ENV.payload_byte_duplicates(_envelopes(spark, base))
+
+
+def approx_payload_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate payload size quantiles per partition."""
+    return ENV.payload_size_quantiles(_envelopes(spark, base))
+
+
+def payload_key_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Top-level JSON keys producers send, with value kinds."""
+    return D.payload_key_inventory(_envelopes(spark, base))
+
+
+# -- reports ----------------------------------------------------------------
+
+
+def first_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    """First and last producer time and message count per record."""
+    return R.first_last_seen(_valid(spark, base))
+
+
+def uid_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Versions of ids held by several records, in order of appearance."""
+    return R.uid_version_history(R.first_last_seen(_valid(spark, base)))
+
+
+def top_duplicated_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records with the most surplus copies, ties included."""
+    return R.top_duplicated_records(duplicate_ledger_rebuild(spark, base))
+
+
+def dup_count_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Number of ledger records per dup_count."""
+    return R.dup_count_histogram(duplicate_ledger_rebuild(spark, base))
+
+
+def city_duplicate_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Surplus share of messages per city."""
+    return R.city_duplicate_rates(_counts(spark, base))
+
+
+def duplicate_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily messages, distinct records, surplus and new records."""
+    return R.duplicate_rate_by_day(_valid(spark, base))
+
+
+def hot_uid_report(spark: SparkSession, base: str) -> DataFrame:
+    """Ids holding at least a hundredth of valid messages."""
+    return R.hot_uid_report(_counts(spark, base))
+
+
+def decision_match_report(spark: SparkSession, base: str) -> DataFrame:
+    """Decision codes of distinct records and whether the lookup knows them."""
+    codes = T.read_table(spark, base, T.DECISION_CODES)
+    return R.decision_match_report(stage_unique_records(spark, base), codes)
+
+
+def verdict_decision_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Records whose reviewed verdict names another decision code."""
+    verdicts = T.read_table(spark, base, T.RECORD_VERDICTS)
+    return R.verdict_decision_mismatch(stage_unique_records(spark, base), verdicts)
+
+
+# -- record files -------------------------------------------------------------
+
+
+def _files(spark: SparkSession, base: str) -> DataFrame:
+    return T.read_table(spark, base, T.RECORD_FILES)
+
+
+def record_file_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Valid records of the record files, one row per kept element."""
+    return RF.kept_elements(_files(spark, base))
+
+
+def record_file_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Per file: readable or not, elements and valid records."""
+    return RF.validate_files(_files(spark, base))
+
+
+def record_file_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Keyless JSON messages for every object element of the files."""
+    return RF.publish_messages(_files(spark, base))
+
+
+def file_topic_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Per record: copies in files and messages on the topic."""
+    files = RF.kept_elements(_files(spark, base)).select(
+        *RECORD_COLS, F.lit(1).alias("_f"), F.lit(0).alias("_t")
+    )
+    topic = _valid(spark, base, keep=()).select(*RECORD_COLS, F.lit(0).alias("_f"), F.lit(1).alias("_t"))
+    return (
+        files.unionByName(topic)
+        .groupBy(*RECORD_COLS)
+        .agg(F.sum("_f").cast("long").alias("file_copies"), F.sum("_t").cast("long").alias("topic_messages"))
+    )
+
+
+# -- runs -------------------------------------------------------------------
+
+
+def _run_offsets(spark: SparkSession, base: str) -> DataFrame:
+    return T.read_table(spark, base, T.RUN_OFFSETS)
+
+
+def _ingest_all_runs(spark: SparkSession, base: str) -> RUNS.RunStore:
+    store = new_job_folder(spark, "runs")
+    return RUNS.ingest_runs(spark, _envelopes(spark, base), _run_offsets(spark, base), store)
+
+
+def topic_offset_range_scan(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """Envelopes read by one run (by default the busiest run)."""
+    runs = _run_offsets(spark, base)
+    if run_id is None:
+        busiest = (
+            runs.groupBy("run_id")
+            .agg(F.sum(F.col("end_offset") - F.col("start_offset")).alias("_n"))
+            .orderBy(F.col("_n").desc(), "run_id")
+            .first()
+        )
+        run_id = busiest["run_id"]
+    return TOPIC.offset_range_scan(_envelopes(spark, base), runs, run_id)
+
+
+def incremental_ingest_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Run-by-run ingest statistics."""
+    return RUNS.run_statistics(_ingest_all_runs(spark, base))
+
+
+def cross_run_repeat_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: repeats within the run and repeats of earlier runs."""
+    return RUNS.cross_run_breakdown(_ingest_all_runs(spark, base))
+
+
+def occurrence_counts_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Versioned occurrence counts, per run and touched record."""
+    return RUNS.counts_by_run(_ingest_all_runs(spark, base))
+
+
+def merge_unique_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """The unique table built run by run, with the inserting run."""
+    return RUNS.unique_by_run(_ingest_all_runs(spark, base))
+
+
+def upsert_latest_by_uid(spark: SparkSession, base: str) -> DataFrame:
+    """Each id's latest record, merged run by run."""
+    return RUNS.latest_by_uid(_ingest_all_runs(spark, base))
+
+
+def reject_summary_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected messages per run and reason."""
+    return RUNS.rejects_by_run(_ingest_all_runs(spark, base))
+
+
+def run_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Delay and late arrivals per run."""
+    return RUNS.run_freshness(_envelopes(spark, base), _run_offsets(spark, base))
+
+
+def ingest_topic_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The whole batch job over one snapshot; returns table sizes."""
+    store = new_job_folder(spark, "batch")
+    return BATCH.ingest_snapshot(
+        spark,
+        _envelopes(spark, base),
+        T.read_table(spark, base, T.LEDGER_HISTORY),
+        T.read_table(spark, base, T.DECISION_CODES),
+        store,
+    )

@@ -73,6 +73,28 @@ def valid_records(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("reason").isNull())
 
 
+def payload_key_inventory(envelopes: DataFrame) -> DataFrame:
+    """Top-level JSON keys of messages holding one JSON object, with how many
+    messages carry each key as a string, number, null or other value."""
+    msgs = distinct_messages(envelopes.select(*POSITION_COLS, "value"))
+    text = payload_text(F.col("value"))
+    ok = ~is_empty(F.col("value")) & is_utf8(text)
+    objs = msgs.select(F.when(ok, text).alias("_t")).filter(F.col("_t").isNotNull())
+    objs = objs.filter(parse_single_object(F.col("_t")).isNotNull())
+    entries = objs.select(
+        F.explode(F.try_variant_get(F.try_parse_json("_t"), "$", "map<string,variant>")).alias("key_name", "_val")
+    )
+    kind = F.schema_of_variant("_val")
+    number = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
+    return entries.groupBy("key_name").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(kind == "STRING").alias("strings"),
+        F.count_if(number).alias("numbers"),
+        F.count_if(kind == "VOID").alias("nulls"),
+        F.count_if((kind != "STRING") & ~number & (kind != "VOID")).alias("others"),
+    )
+
+
 def rejected_messages(envelopes: DataFrame) -> DataFrame:
     """Rejected messages with their reason and the original bytes unchanged."""
     decoded = decode_messages(envelopes, keep=("timestamp", "value"))
