@@ -283,9 +283,17 @@ def _run_offsets(spark: SparkSession, base: str) -> DataFrame:
     return T.read_table(spark, base, T.RUN_OFFSETS)
 
 
+# Run-by-run stores already built in this application, per data folder, so the
+# reports that read one store do not ingest the same runs again.
+_RUN_STORES: dict = {}
+
+
 def _ingest_all_runs(spark: SparkSession, base: str) -> RUNS.RunStore:
-    store = new_job_folder(spark, "runs")
-    return RUNS.ingest_runs(spark, _envelopes(spark, base), _run_offsets(spark, base), store)
+    key = (spark.sparkContext.applicationId, base)
+    root = _RUN_STORES.get(key) or new_job_folder(spark, "runs")
+    store = RUNS.ingest_runs(spark, _envelopes(spark, base), _run_offsets(spark, base), root)
+    _RUN_STORES[key] = root
+    return store
 
 
 def topic_offset_range_scan(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.decode import DECODED_MESSAGES_SQL
 from ledgerline.schema import ENVELOPE_COLS, POSITION_COLS
 
 PART_COLS = ("topic", "partition")
@@ -190,3 +191,80 @@ def payload_size_quantiles(envelopes: DataFrame, accuracy: int = 10_000) -> Data
         F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB dialect) used by the tests. Whole-partition windows
+# are fine for a single-node check on small data.
+_DISTINCT_ENV = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM purchase_envelopes)
+"""
+
+RELANDED_ENVELOPES_SQL = """
+WITH c AS (
+  SELECT topic, "partition", "offset", count(*) AS copies FROM purchase_envelopes
+  GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+),
+d AS (
+  SELECT topic, "partition", "offset", count(*) AS variants
+  FROM (SELECT DISTINCT * FROM purchase_envelopes) GROUP BY topic, "partition", "offset"
+)
+SELECT c.topic, c."partition", c."offset", c.copies, d.variants = 1 AS all_equal
+FROM c JOIN d ON c.topic = d.topic AND c."partition" = d."partition" AND c."offset" = d."offset"
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (
+  SELECT topic, "partition", "offset",
+         lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM purchase_envelopes)
+)
+WHERE nxt > "offset" + 1
+"""
+
+REDELIVERY_PAIRS_SQL = _DISTINCT_ENV + """,
+l AS (
+  SELECT topic, "partition", "offset", value,
+         lag("offset") OVER w AS previous_offset, lag(value) OVER w AS pv
+  FROM m WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", "offset", previous_offset FROM l
+WHERE value IS NOT NULL AND pv IS NOT NULL AND value = pv
+"""
+
+LATE_MESSAGES_SQL = _DISTINCT_ENV + """,
+l AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM m
+)
+SELECT topic, "partition", "offset", "timestamp", epoch_us(prior_max) - epoch_us("timestamp") AS lateness_us
+FROM l WHERE epoch_us(prior_max) - epoch_us("timestamp") > 3600000000
+"""
+
+PARTITION_SUMMARY_SQL = DECODED_MESSAGES_SQL + """,
+stored AS (SELECT topic, "partition", count(*) AS n FROM purchase_envelopes GROUP BY topic, "partition")
+SELECT m.topic, m."partition", any_value(s.n) AS rows, count(*) AS messages,
+       min(m."offset") AS first_offset, max(m."offset") AS last_offset,
+       min(m."timestamp") AS min_timestamp, max(m."timestamp") AS max_timestamp,
+       count(*) FILTER (WHERE m.reason IS NULL) AS valid
+FROM msg m JOIN stored s ON m.topic = s.topic AND m."partition" = s."partition"
+GROUP BY m.topic, m."partition"
+"""
+
+PAYLOAD_BYTE_DUPLICATES_SQL = _DISTINCT_ENV + """
+SELECT value, count(*) AS messages, count(DISTINCT "partition") AS partitions
+FROM m WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
+"""
+
+PAYLOAD_KEY_INVENTORY_SQL = DECODED_MESSAGES_SQL + """,
+k AS (SELECT s, unnest(list_distinct(json_keys(s))) AS key_name FROM obj WHERE is_obj),
+t AS (SELECT key_name, json_type(s, '$."' || key_name || '"') AS ty FROM k)
+SELECT key_name, count(*) AS messages,
+       count(*) FILTER (WHERE ty = 'VARCHAR') AS strings,
+       count(*) FILTER (WHERE ty IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')) AS numbers,
+       count(*) FILTER (WHERE ty = 'NULL') AS nulls,
+       count(*) FILTER (WHERE ty NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'NULL')) AS others
+FROM t GROUP BY key_name
+"""

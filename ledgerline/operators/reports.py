@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.decode import DECODED_MESSAGES_SQL
 from ledgerline.schema import RECORD_COLS
 from ledgerline.sources.sizing import broadcast_if_small
 
@@ -136,3 +137,75 @@ def verdict_decision_mismatch(unique: DataFrame, verdicts: DataFrame) -> DataFra
         .filter(~F.col("decision").eqNullSafe(F.col("verdict_decision")))
         .select(*RECORD_COLS, "verdict_decision", "isGoodDecision")
     )
+
+
+# Reference SQL (DuckDB dialect) used by the tests; see decode.DECODED_MESSAGES_SQL.
+_COUNTS_CTE = DECODED_MESSAGES_SQL + """,
+counts AS (
+  SELECT id, address1, city, postcode, decision, count(*) AS occurrences,
+         min("timestamp") AS first_seen, max("timestamp") AS last_seen
+  FROM valid GROUP BY id, address1, city, postcode, decision
+),
+ledger AS (
+  SELECT id, address1, city, postcode, decision, occurrences - 1 AS dup_count FROM counts WHERE occurrences > 1
+)
+"""
+
+FIRST_LAST_SEEN_SQL = _COUNTS_CTE + """
+SELECT id, address1, city, postcode, decision, first_seen, last_seen, occurrences AS messages FROM counts
+"""
+
+UID_VERSION_HISTORY_SQL = _COUNTS_CTE + """
+SELECT id, address1, city, postcode, decision, first_seen, last_seen, occurrences AS messages,
+       CAST(rank() OVER (PARTITION BY id ORDER BY first_seen) AS INTEGER) AS version
+FROM counts WHERE id IN (SELECT id FROM counts GROUP BY id HAVING count(*) > 1)
+"""
+
+TOP_DUPLICATED_RECORDS_SQL = _COUNTS_CTE + """,
+cut AS (SELECT min(dup_count) AS c FROM (SELECT dup_count FROM ledger ORDER BY dup_count DESC LIMIT 20))
+SELECT id, address1, city, postcode, decision, dup_count,
+       CAST(rank() OVER (ORDER BY dup_count DESC) AS INTEGER) AS rank
+FROM ledger WHERE dup_count >= (SELECT c FROM cut)
+"""
+
+DUP_COUNT_HISTOGRAM_SQL = _COUNTS_CTE + """
+SELECT dup_count, count(*) AS records FROM ledger GROUP BY dup_count
+"""
+
+CITY_DUPLICATE_RATES_SQL = _COUNTS_CTE + """
+SELECT city, sum(occurrences) AS messages, count(*) AS distinct_records,
+       sum(occurrences) - count(*) AS surplus,
+       CAST(sum(occurrences) - count(*) AS DOUBLE) / sum(occurrences) AS surplus_rate
+FROM counts GROUP BY city
+"""
+
+DUPLICATE_RATE_BY_DAY_SQL = _COUNTS_CTE + """,
+daily AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS messages,
+         count(DISTINCT (id, address1, city, postcode, decision)) AS distinct_records
+  FROM valid GROUP BY 1
+),
+fresh AS (SELECT CAST(timezone('UTC', first_seen) AS DATE) AS day, count(*) AS new_records FROM counts GROUP BY 1)
+SELECT d.day, d.messages, d.distinct_records, d.messages - d.distinct_records AS surplus,
+       coalesce(f.new_records, 0) AS new_records
+FROM daily d LEFT JOIN fresh f ON d.day = f.day
+"""
+
+HOT_UID_REPORT_SQL = _COUNTS_CTE + """
+SELECT id, sum(occurrences) AS messages,
+       CAST(sum(occurrences) AS DOUBLE) / (SELECT count(*) FROM valid) AS share, count(*) AS versions
+FROM counts GROUP BY id HAVING sum(occurrences) >= (SELECT count(*) FROM valid) / 100.0
+"""
+
+DECISION_MATCH_REPORT_SQL = _COUNTS_CTE + """
+SELECT c.decision, count(*) AS records, bool_or(d.decision IS NOT NULL) AS matched,
+       any_value(d.isGoodDecision) AS isGoodDecision
+FROM counts c LEFT JOIN decision_codes d ON c.decision = d.decision
+GROUP BY c.decision
+"""
+
+VERDICT_DECISION_MISMATCH_SQL = _COUNTS_CTE + """
+SELECT c.id, c.address1, c.city, c.postcode, c.decision, v.decision AS verdict_decision, v.isGoodDecision
+FROM counts c JOIN record_verdicts v ON c.id = v.id
+WHERE c.decision IS DISTINCT FROM v.decision
+"""

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.decode import decode_messages
+from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_messages
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
 from ledgerline.sources.topic import in_offset_ranges
 from ledgerline.storage import path_exists, write_parquet
@@ -143,7 +143,6 @@ def run_once(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_
         *[F.max(c).cast("long").alias(c) for c in ("messages", "valid", "new_records", "ledger_rows", "within_run", "across_runs")]
     )
     stats = stats.select(
-        F.lit(run_id).cast("long").alias("run_id"),
         "messages",
         "valid",
         "new_records",
@@ -154,7 +153,7 @@ def run_once(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_
     )
     write_parquet(stats, store.path("runs", run_id))
     write_parquet(
-        ranges.select("run_id", "partition", "start_offset", "end_offset"), store.path("_commits", run_id)
+        ranges.select("partition", "start_offset", "end_offset"), store.path("_commits", run_id)
     )
 
 
@@ -187,12 +186,14 @@ def ingest_runs(
 
 def run_statistics(store: RunStore) -> DataFrame:
     """Per run: messages, valid, new_records, surplus, ledger_rows."""
-    return store.read("runs").select("run_id", "messages", "valid", "new_records", "surplus", "ledger_rows")
+    return store.read("runs").select(
+        F.col("run_id").cast("long"), "messages", "valid", "new_records", "surplus", "ledger_rows"
+    )
 
 
 def cross_run_breakdown(store: RunStore) -> DataFrame:
     """Per run: surplus copies within the run and repeats of earlier runs."""
-    return store.read("runs").select("run_id", "within_run", "across_runs")
+    return store.read("runs").select(F.col("run_id").cast("long"), "within_run", "across_runs")
 
 
 def counts_by_run(store: RunStore) -> DataFrame:
@@ -251,3 +252,93 @@ def run_freshness(envelopes: DataFrame, run_offsets: DataFrame) -> DataFrame:
         F.col("max_delay_us").cast("long"),
         F.coalesce(F.col("late_arrivals"), F.lit(0)).cast("long").alias("late_arrivals"),
     )
+
+
+# Reference SQL (DuckDB dialect) used by the tests: the run-by-run results
+# restated as one query over all runs; see decode.DECODED_MESSAGES_SQL.
+_RUN_MESSAGES_CTE = DECODED_MESSAGES_SQL + """,
+tagged AS (
+  SELECT r.run_id, m.* FROM msg m JOIN run_offsets r
+    ON m."partition" = r."partition" AND m."offset" >= r.start_offset AND m."offset" < r.end_offset
+),
+rv AS (SELECT * FROM tagged WHERE reason IS NULL),
+per_run AS (
+  SELECT run_id, id, address1, city, postcode, decision, count(*) AS c
+  FROM rv GROUP BY run_id, id, address1, city, postcode, decision
+),
+hist AS (
+  SELECT *, sum(c) OVER (PARTITION BY id, address1, city, postcode, decision ORDER BY run_id) AS total,
+         coalesce(sum(c) OVER (PARTITION BY id, address1, city, postcode, decision ORDER BY run_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS previous
+  FROM per_run
+),
+runs AS (SELECT DISTINCT run_id FROM run_offsets)
+"""
+
+INCREMENTAL_INGEST_RUNS_SQL = _RUN_MESSAGES_CTE + """
+SELECT runs.run_id,
+       (SELECT count(*) FROM tagged t WHERE t.run_id = runs.run_id) AS messages,
+       (SELECT count(*) FROM rv WHERE rv.run_id = runs.run_id) AS valid,
+       (SELECT count(*) FROM hist h WHERE h.run_id = runs.run_id AND h.previous = 0) AS new_records,
+       (SELECT count(*) FROM rv WHERE rv.run_id = runs.run_id)
+         - (SELECT count(*) FROM hist h WHERE h.run_id = runs.run_id AND h.previous = 0) AS surplus,
+       (SELECT count(*) FROM (SELECT id, address1, city, postcode, decision FROM rv WHERE rv.run_id <= runs.run_id
+                              GROUP BY ALL HAVING count(*) >= 2)) AS ledger_rows
+FROM runs
+"""
+
+CROSS_RUN_REPEAT_BREAKDOWN_SQL = _RUN_MESSAGES_CTE + """
+SELECT runs.run_id,
+       CAST(coalesce(sum(CASE WHEN h.previous = 0 THEN h.c - 1 END), 0) AS BIGINT) AS within_run,
+       CAST(coalesce(sum(CASE WHEN h.previous > 0 THEN h.c END), 0) AS BIGINT) AS across_runs
+FROM runs LEFT JOIN hist h ON h.run_id = runs.run_id GROUP BY runs.run_id
+"""
+
+OCCURRENCE_COUNTS_BY_RUN_SQL = _RUN_MESSAGES_CTE + """
+SELECT run_id, id, address1, city, postcode, decision, c AS run_messages, CAST(total AS BIGINT) AS total FROM hist
+"""
+
+MERGE_UNIQUE_BY_RUN_SQL = _RUN_MESSAGES_CTE + """
+SELECT id, address1, city, postcode, decision, min(run_id) AS first_run FROM per_run
+GROUP BY id, address1, city, postcode, decision
+"""
+
+UPSERT_LATEST_BY_UID_SQL = _RUN_MESSAGES_CTE + """
+SELECT id, r.address1, r.city, r.postcode, r.decision, r.ts AS updated_at
+FROM (
+  SELECT id, arg_max({'address1': address1, 'city': city, 'postcode': postcode, 'decision': decision,
+                      'ts': "timestamp"}, (epoch_us("timestamp"), "partition", "offset")) AS r
+  FROM rv GROUP BY id
+)
+"""
+
+REJECT_SUMMARY_BY_RUN_SQL = _RUN_MESSAGES_CTE + """
+SELECT run_id, reason, count(*) AS messages FROM tagged WHERE reason IS NOT NULL GROUP BY run_id, reason
+"""
+
+RUN_FRESHNESS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM purchase_envelopes),
+r AS (
+  SELECT r.*, p.run_at AS prev_at FROM run_offsets r
+  LEFT JOIN run_offsets p ON p.run_id = r.run_id - 1 AND p."partition" = r."partition"
+),
+t AS (
+  SELECT r.run_id, m."timestamp", r.run_at, r.prev_at FROM m JOIN r
+    ON m."partition" = r."partition" AND m."offset" >= r.start_offset AND m."offset" < r.end_offset
+)
+SELECT runs.run_id, count(t.run_id) AS messages,
+       max(epoch_us(t.run_at) - epoch_us(t."timestamp")) AS max_delay_us,
+       count(*) FILTER (WHERE t."timestamp" < t.prev_at) AS late_arrivals
+FROM (SELECT DISTINCT run_id FROM run_offsets) runs LEFT JOIN t ON t.run_id = runs.run_id
+GROUP BY runs.run_id
+"""
+
+TOPIC_OFFSET_RANGE_SCAN_SQL = """
+WITH busiest AS (
+  SELECT run_id FROM run_offsets GROUP BY run_id ORDER BY sum(end_offset - start_offset) DESC, run_id LIMIT 1
+),
+m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM purchase_envelopes)
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m.timestampType
+FROM m JOIN run_offsets r ON m."partition" = r."partition" AND m."offset" >= r.start_offset AND m."offset" < r.end_offset
+WHERE r.run_id = (SELECT run_id FROM busiest)
+"""

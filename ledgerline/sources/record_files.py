@@ -105,3 +105,49 @@ def publish_messages(files: DataFrame) -> DataFrame:
     them: file_name, item, key (NULL) and value."""
     el = object_elements(files)
     return el.select("file_name", "item", F.lit(None).cast("binary").alias("key"), encode_record().alias("value"))
+
+
+# Reference SQL (DuckDB dialect) used by the tests.
+_FILE_ELEMENTS_SQL = """
+WITH f AS (
+  SELECT file_name, CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS t
+  FROM record_files
+),
+g AS (
+  -- DuckDB's parser accepts trailing commas, which are not JSON.
+  SELECT file_name, t, coalesce(json_valid(t), false) AND NOT regexp_matches(t, ',\s*[\]}]') AS ok FROM f
+),
+h AS (SELECT file_name, t, ok, CASE WHEN ok THEN try(json_type(t)) END AS ty FROM g),
+st AS (
+  SELECT file_name, t,
+         CASE WHEN ty = 'ARRAY' THEN 'array' WHEN ty = 'OBJECT' THEN 'object' ELSE 'unreadable' END AS status
+  FROM h
+),
+el AS (
+  SELECT file_name, CAST(i AS INTEGER) AS item, json_extract(t, '$[' || i || ']') AS e
+  FROM st, range(CAST(json_array_length(CASE WHEN status = 'array' THEN t ELSE '[]' END) AS BIGINT)) AS r(i)
+  UNION ALL
+  SELECT file_name, 0 AS item, CAST(t AS JSON) AS e FROM st WHERE status = 'object'
+),
+objs AS (
+  SELECT file_name, item,
+         json_extract_string(e, '$.uid') AS id, json_extract_string(e, '$.address1') AS address1,
+         json_extract_string(e, '$.city') AS city, json_extract_string(e, '$.postcode') AS postcode,
+         json_extract_string(e, '$.decision') AS decision
+  FROM el WHERE json_type(e) = 'OBJECT'
+),
+kept AS (
+  SELECT * FROM objs
+  WHERE id IS NOT NULL AND greatest(length(id), coalesce(length(address1), 0), coalesce(length(city), 0),
+                                    coalesce(length(postcode), 0), coalesce(length(decision), 0)) <= 100
+)
+"""
+
+RECORD_FILE_INGEST_SQL = _FILE_ELEMENTS_SQL + "SELECT * FROM kept"
+
+RECORD_FILE_VALIDATION_SQL = _FILE_ELEMENTS_SQL + """
+SELECT st.file_name, st.status,
+       CAST(CASE st.status WHEN 'array' THEN json_array_length(st.t) WHEN 'object' THEN 1 ELSE 0 END AS BIGINT) AS elements,
+       (SELECT count(*) FROM kept k WHERE k.file_name = st.file_name) AS valid
+FROM st
+"""
