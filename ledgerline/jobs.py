@@ -16,10 +16,14 @@ from ledgerline.operators import decode as D
 from ledgerline.operators import enrich as E
 from ledgerline.operators import envelopes as ENV
 from ledgerline.operators import quality as Q
+from ledgerline.operators import predict as PRED
 from ledgerline.operators import reports as R
+from ledgerline.operators import similarity as SIM
+from ledgerline.operators import sketches as SK
 from ledgerline.plans import batch as BATCH
 from ledgerline.plans import runs as RUNS
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
+from ledgerline.sources import landing as LAND
 from ledgerline.sources import record_files as RF
 from ledgerline.sources import tables as T
 from ledgerline.sources import topic as TOPIC
@@ -60,6 +64,11 @@ def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return D.rejected_messages(_envelopes(spark, base))
 
 
+def reject_audit_sample(spark: SparkSession, base: str) -> DataFrame:
+    """The first five rejected messages of each reason, for inspection."""
+    return D.reject_audit_sample(D.rejected_messages(_envelopes(spark, base)))
+
+
 # -- counting and ledgers ---------------------------------------------------
 
 
@@ -241,6 +250,53 @@ def verdict_decision_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return R.verdict_decision_mismatch(stage_unique_records(spark, base), verdicts)
 
 
+# -- estimates and similarity -------------------------------------------------
+
+
+def approx_distinct_records_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct records per day, from fixed-size sketches."""
+    return SK.approx_distinct_records_by_day(_valid(spark, base))
+
+
+def approx_distinct_uids_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct ids per city, from fixed-size sketches."""
+    return SK.approx_distinct_ids_by_city(_valid(spark, base, keep=()))
+
+
+def approx_heavy_hitter_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records holding at least a thousandth of valid messages, estimated
+    with bounded-memory summaries."""
+    return SK.heavy_hitters(_valid(spark, base, keep=()))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct records that become equal after normalizing case, spacing and
+    Unicode form."""
+    return SIM.near_duplicate_groups(_counts(spark, base))
+
+
+def address_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Ids linked directly or transitively by a shared address and postcode."""
+    return SIM.address_clusters(stage_unique_records(spark, base))
+
+
+def predict_good_decision(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each distinct record's decision is good, learned from
+    reviewed verdicts; records whose id ends in 7 are kept out of training."""
+    verdicts = T.read_table(spark, base, T.RECORD_VERDICTS)
+    model_path = f"{new_job_folder(spark, 'decision-model')}/model"
+    held_out = F.col("id").endswith("7")
+    return PRED.train_and_score(stage_unique_records(spark, base), verdicts, held_out, model_path)
+
+
+def land_envelopes_to_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every message landed undecoded in a folder partitioned by partition and
+    day, read back."""
+    folder = f"{new_job_folder(spark, 'landing')}/envelopes"
+    LAND.land_envelopes(spark, _envelopes(spark, base), folder)
+    return LAND.read_landed(spark, folder)
+
+
 # -- record files -------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ column, so one copy is kept before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import (
@@ -103,6 +103,22 @@ def rejected_messages(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def reject_audit_sample(rejects: DataFrame, per_reason: int = 5) -> DataFrame:
+    """The first ``per_reason`` rejected messages of each reason by
+    (partition, offset), numbered from 1.
+
+    The filter on the row number lets Spark insert a per-task group limit
+    before the shuffle, so each task ships at most ``per_reason`` rows per
+    reason, however many rejects one reason holds.
+    """
+    w = Window.partitionBy("reason").orderBy("partition", "offset", "topic")
+    return (
+        rejects.withColumn("pick", F.row_number().over(w))
+        .filter(F.col("pick") <= per_reason)
+        .select("reason", F.col("pick").cast("int"), "topic", "partition", "offset", "value")
+    )
+
+
 # Reference SQL (DuckDB dialect) for the decoding rules, written independently
 # of the Spark code above and used by the tests to check it. It defines the
 # common table expressions ``msg`` (one decoded row per distinct message, with
@@ -158,3 +174,10 @@ SELECT id, address1, city, postcode, decision FROM valid
 REJECT_QUARANTINE_SQL = DECODED_MESSAGES_SQL + """
 SELECT topic, "partition", "offset", "timestamp", reason, value FROM msg WHERE reason IS NOT NULL
 """
+
+REJECT_AUDIT_SAMPLE_SQL = DECODED_MESSAGES_SQL + """
+SELECT reason, CAST(pick AS INTEGER) AS pick, topic, "partition", "offset", value
+FROM (SELECT *, row_number() OVER (PARTITION BY reason ORDER BY "partition", "offset", topic) AS pick
+      FROM msg WHERE reason IS NOT NULL)
+WHERE pick <= 5
+"""

@@ -108,7 +108,7 @@ def publish_messages(files: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) used by the tests.
-_FILE_ELEMENTS_SQL = """
+_FILE_ELEMENTS_SQL = r"""
 WITH f AS (
   SELECT file_name, CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS t
   FROM record_files

@@ -20,6 +20,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the session's shared checkpoint
+    folder when the context has none yet; returns the folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    return sc.getCheckpointDir()
+
+
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job instance under the checkpoint root."""
     return f"{checkpoint_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
