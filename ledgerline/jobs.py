@@ -28,6 +28,9 @@ from ledgerline.sources import record_files as RF
 from ledgerline.sources import tables as T
 from ledgerline.sources import topic as TOPIC
 from ledgerline.storage import new_job_folder
+from ledgerline.streaming import ingest as STREAM
+from ledgerline.streaming import replay as REPLAY
+from ledgerline.streaming import windows as WIN
 
 
 def _envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -411,3 +414,53 @@ def ingest_topic_batch(spark: SparkSession, base: str) -> DataFrame:
         T.read_table(spark, base, T.DECISION_CODES),
         store,
     )
+
+
+# -- streaming --------------------------------------------------------------
+
+# Micro-batches a replay is cut into when the query does not fix them.
+REPLAY_BATCHES = 8
+
+
+def _replay(spark: SparkSession, base: str, job: str) -> tuple:
+    """A replay folder of the topic, one file per run, and the job folder."""
+    folder = new_job_folder(spark, job)
+    runs = REPLAY.write_replay(_envelopes(spark, base), _run_offsets(spark, base), f"{folder}/replay")
+    return folder, runs
+
+
+def _stream_once(spark: SparkSession, base: str, job: str, outputs) -> STREAM.StreamStore:
+    folder, runs = _replay(spark, base, job)
+    per_trigger = max(1, -(-runs // REPLAY_BATCHES))
+    stream = REPLAY.read_replay(spark, f"{folder}/replay", per_trigger)
+    return STREAM.run_stream(stream, f"{folder}/store", f"{folder}/checkpoint", outputs)
+
+
+def streaming_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The duplicate ledger kept up to date from the topic read as a stream."""
+    return STREAM.published_ledger(_stream_once(spark, base, "streaming-ledger", ("ledger",)))
+
+
+def streaming_land_raw(spark: SparkSession, base: str) -> DataFrame:
+    """Valid records landed from the stream, once per message."""
+    return STREAM.raw_table(_stream_once(spark, base, "streaming-raw", ()))
+
+
+def streaming_latest_by_uid(spark: SparkSession, base: str) -> DataFrame:
+    """Each id's latest record kept up to date from the stream."""
+    return STREAM.latest_by_id(_stream_once(spark, base, "streaming-latest", ("latest",)))
+
+
+def forward_unique_to_topic(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct record forwarded once to a clean topic, from the stream."""
+    return STREAM.forwarded(_stream_once(spark, base, "streaming-forward", ("forwarded",)))
+
+
+def streaming_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Valid messages and distinct records per hour of producer time, from a
+    stream whose micro-batches are the scheduled runs; late messages dropped
+    by the watermark."""
+    folder, _ = _replay(spark, base, "streaming-windows")
+    stream = REPLAY.read_replay(spark, f"{folder}/replay", 1)
+    store = WIN.run_window_counts(stream, f"{folder}/windows", f"{folder}/checkpoint")
+    return WIN.final_counts(store)

@@ -40,3 +40,11 @@ def land_envelopes(spark: SparkSession, envelopes: DataFrame, folder: str) -> No
         landed = read_landed(spark, folder).join(slices, on=["partition", "day"], how="left_semi")
         fresh = fresh.join(landed.select(*POSITION_COLS), on=list(POSITION_COLS), how="left_anti")
     fresh.select(*ENVELOPE_COLS, "day").write.mode("append").partitionBy("partition", "day").parquet(folder)
+
+
+# Reference SQL (DuckDB dialect) used by the tests.
+LANDED_ENVELOPES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS day
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM purchase_envelopes)
+"""
