@@ -2,47 +2,70 @@
 
 One store folder holds everything the runs keep::
 
-    batches/run_id=k     decoded messages of run k (value kept for rejects)
-    raw/run_id=k         its valid records (the raw stage, appended per run)
-    rejects/run_id=k     its rejected messages, reason and original bytes
-    counts/v=k           occurrence counts after run k (a full version)
-    touched/run_id=k     records run k touched: run_messages and total so far
-    unique/run_id=k      records first inserted by run k (first_run = k)
-    duplicates/v=k       the duplicate ledger after run k
-    latest/v=k           each id's latest record after run k
-    runs/run_id=k        run statistics
-    _commits/run_id=k    commit marker with the run's offset ranges
+    landed/run_id=k                 decoded messages of run k: positions, time,
+                                    record fields, reason, value of rejects;
+                                    the raw table is its valid rows and the
+                                    quarantine its rejected rows
+    counts/v=k/ledger=L/touched=T   occurrence counts after run k, with each
+                                    record's count before the run and in it;
+                                    ledger=1 holds the duplicate ledger of the
+                                    version, touched=1 the records run k read
+    latest/v=k                      each id's latest record after run k
+    _commits/run_id=k               run statistics, written last
 
 Run k writes only paths of its own and reads only version k - 1, so a run
 that stopped half-way, or a finished run that is repeated, rewrites the same
 outputs from the same inputs: every table ends up the same. A restart resumes
-after the last committed run.
+after the last committed run. Each run costs four Spark jobs whatever the
+number of tables it maintains.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_messages
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
 from ledgerline.sources.topic import in_offset_ranges
-from ledgerline.storage import path_exists, write_parquet
-
-RUN_STATS_COLS = (
-    "run_id",
-    "messages",
-    "valid",
-    "new_records",
-    "surplus",
-    "ledger_rows",
-    "within_run",
-    "across_runs",
+from ledgerline.storage import path_exists
+
+_STR = T.StringType()
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", _STR),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        *[T.StructField(c, _STR) for c in RECORD_COLS],
+        T.StructField("reason", _STR),
+        T.StructField("value", T.BinaryType()),
+    ]
 )
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField(c, _STR) for c in RECORD_COLS]
+    + [T.StructField(c, T.LongType()) for c in ("previous", "run_messages", "occurrences")]
+    + [T.StructField("ledger", T.IntegerType()), T.StructField("touched", T.IntegerType())]
+)
+LATEST_SCHEMA = T.StructType(
+    [T.StructField(c, _STR) for c in RECORD_COLS]
+    + [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+RUN_STATS_COLS = ("messages", "valid", "new_records", "surplus", "ledger_rows", "within_run", "across_runs")
+STATS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in RUN_STATS_COLS])
+
+
+def _with_run(schema: T.StructType, name: str = "run_id") -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(name, T.LongType())])
 
 
 class RunStore:
-    """Paths of one run-by-run ingest store."""
+    """Paths and committed runs of one run-by-run ingest store."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -54,17 +77,37 @@ class RunStore:
         return f"{self.root}/{table}/{'v' if version else 'run_id'}={run_id}"
 
     def committed_runs(self) -> list:
-        """Run ids with a commit marker, in order."""
-        if not path_exists(self.spark, self.path("_commits")):
+        """Run ids with a commit marker, in order (from the folder names)."""
+        root = self.path("_commits")
+        if not path_exists(self.spark, root):
             return []
-        rows = self.spark.read.parquet(self.path("_commits")).select("run_id").distinct().collect()
-        return sorted(r["run_id"] for r in rows)
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(root)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run_id="))
+
+    def landed(self, run_id: int | None = None) -> DataFrame:
+        if run_id is None:
+            return self.spark.read.schema(_with_run(LANDED_SCHEMA)).parquet(self.path("landed"))
+        return self.spark.read.schema(LANDED_SCHEMA).parquet(self.path("landed", run_id))
+
+    def counts(self, run_id: int | None = None) -> DataFrame:
+        """Occurrence counts after run ``run_id``, or all versions (with v)."""
+        if run_id is None:
+            return self.spark.read.schema(_with_run(COUNTS_SCHEMA, "v")).parquet(self.path("counts"))
+        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.path("counts", run_id, version=True))
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def ledger(self, run_id: int) -> DataFrame:
+        """The duplicate ledger after run ``run_id``: its ledger=1 folder."""
+        rows = self.counts(run_id).filter(F.col("ledger") == 1)
+        return rows.select(*RECORD_COLS, (F.col("occurrences") - 1).alias("dup_count"))
 
-    def read_version(self, table: str, run_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(table, run_id, version=True))
+    def latest(self, run_id: int) -> DataFrame:
+        return self.spark.read.schema(LATEST_SCHEMA).parquet(self.path("latest", run_id, version=True))
+
+    def stats(self) -> DataFrame:
+        return self.spark.read.schema(_with_run(STATS_SCHEMA)).parquet(self.path("_commits"))
 
 
 def _latest_candidates(valid: DataFrame) -> DataFrame:
@@ -76,85 +119,91 @@ def _latest_candidates(valid: DataFrame) -> DataFrame:
     )
 
 
-def run_once(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_id: int, previous: int | None) -> None:
-    """Process one run: read its ranges, land, count, merge and commit."""
-    spark = store.spark
-    ranges = run_offsets.filter(F.col("run_id") == run_id)
-    batch_env = in_offset_ranges(envelopes, ranges)
-    decoded = decode_messages(batch_env, keep=("timestamp", "value"))
+def land_runs(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_ids: list) -> None:
+    """Land the given runs in one pass over the topic.
+
+    Each message is tagged with the run whose offset range holds it (an
+    equi-join on offset buckets, see ``in_offset_ranges``), decoded once, and
+    written to its run's partition of ``landed``. Dynamic partition overwrite
+    replaces exactly those runs' partitions, so landing a run again rewrites
+    the same rows and other runs are untouched.
+    """
+    if not run_ids:
+        return
+    ranges = run_offsets.filter(F.col("run_id").isin(list(run_ids)))
+    tagged = in_offset_ranges(envelopes, ranges)
+    decoded = decode_messages(tagged, keep=("timestamp", "value", "run_id"))
     decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    write_parquet(decoded, store.path("batches", run_id))
-    batch = spark.read.parquet(store.path("batches", run_id))
+    (
+        decoded.select(*LANDED_SCHEMA.fieldNames(), "run_id")
+        .repartition("run_id")
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("run_id")
+        .parquet(store.path("landed"))
+    )
 
+
+def merge_run(store: RunStore, run_id: int, previous: int | None) -> None:
+    """Merge landed run ``run_id`` into the counts and latest records of the
+    previous version, then commit the run with its statistics."""
+    spark = store.spark
+    if path_exists(spark, store.path("landed", run_id)):
+        batch = store.landed(run_id)
+    else:
+        batch = spark.createDataFrame([], LANDED_SCHEMA)
     valid = batch.filter(F.col("reason").isNull())
-    write_parquet(valid.select(*RECORD_COLS), store.path("raw", run_id))
-    write_parquet(
-        batch.filter(F.col("reason").isNotNull()).select(*POSITION_COLS, "timestamp", "reason", "value"),
-        store.path("rejects", run_id),
-    )
 
-    # Merge the run into the counts of the previous version: one aggregate
-    # over stored counts and new messages, NULL-safe on all five fields.
+    # One aggregate over stored counts and new messages, NULL-safe on all
+    # five fields; partial aggregation absorbs records with many copies.
     fresh = valid.select(*RECORD_COLS, F.lit(0).cast("long").alias("_prev"), F.lit(1).cast("long").alias("_run"))
     if previous is not None:
-        prior = store.read_version("counts", previous).select(
+        prior = store.counts(previous).select(
             *RECORD_COLS, F.col("occurrences").alias("_prev"), F.lit(0).cast("long").alias("_run")
         )
         fresh = prior.unionByName(fresh)
-    merged = fresh.groupBy(*RECORD_COLS).agg(
-        F.sum("_prev").alias("previous"), F.sum("_run").alias("run_messages")
-    )
-    merged = merged.withColumn("occurrences", F.col("previous") + F.col("run_messages"))
-    write_parquet(merged, store.path("counts", run_id, version=True))
-    counts = store.read_version("counts", run_id)
-
-    touched = counts.filter(F.col("run_messages") > 0)
-    write_parquet(
-        touched.select(*RECORD_COLS, "run_messages", F.col("occurrences").alias("total")),
-        store.path("touched", run_id),
-    )
-    write_parquet(
-        touched.filter(F.col("previous") == 0).select(*RECORD_COLS), store.path("unique", run_id)
-    )
-    write_parquet(
-        counts.filter(F.col("occurrences") > 1).select(
-            *RECORD_COLS, (F.col("occurrences") - 1).alias("dup_count")
-        ),
-        store.path("duplicates", run_id, version=True),
+    merged = fresh.groupBy(*RECORD_COLS).agg(F.sum("_prev").alias("previous"), F.sum("_run").alias("run_messages"))
+    merged = merged.withColumn("occurrences", F.col("previous") + F.col("run_messages")).select(
+        *RECORD_COLS,
+        "previous",
+        "run_messages",
+        "occurrences",
+        (F.col("occurrences") > 1).cast("int").alias("ledger"),
+        (F.col("run_messages") > 0).cast("int").alias("touched"),
     )
+    merged.write.mode("overwrite").partitionBy("ledger", "touched").parquet(store.path("counts", run_id, version=True))
+    counts = store.counts(run_id)
 
     cand = _latest_candidates(valid)
     if previous is not None:
-        cand = store.read_version("latest", previous).unionByName(cand)
-    write_parquet(_latest_candidates(cand), store.path("latest", run_id, version=True))
+        cand = store.latest(previous).unionByName(cand)
+    _latest_candidates(cand).write.mode("overwrite").parquet(store.path("latest", run_id, version=True))
 
-    msg_stats = batch.agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid")
-    )
+    msg_stats = batch.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid"))
     cnt_stats = counts.agg(
-        F.count_if((F.col("run_messages") > 0) & (F.col("previous") == 0)).alias("new_records"),
-        F.count_if(F.col("occurrences") > 1).alias("ledger_rows"),
+        F.count_if((F.col("touched") == 1) & (F.col("previous") == 0)).alias("new_records"),
+        F.count_if(F.col("ledger") == 1).alias("ledger_rows"),
         F.coalesce(
             F.sum(F.when(F.col("previous") == 0, F.greatest(F.col("run_messages") - 1, F.lit(0)))), F.lit(0)
         ).alias("within_run"),
         F.coalesce(F.sum(F.when(F.col("previous") > 0, F.col("run_messages"))), F.lit(0)).alias("across_runs"),
     )
-    stats = msg_stats.unionByName(cnt_stats, allowMissingColumns=True).agg(
-        *[F.max(c).cast("long").alias(c) for c in ("messages", "valid", "new_records", "ledger_rows", "within_run", "across_runs")]
-    )
-    stats = stats.select(
-        "messages",
-        "valid",
-        "new_records",
-        (F.col("valid") - F.col("new_records")).alias("surplus"),
-        "ledger_rows",
-        "within_run",
-        "across_runs",
+    # Both sides are single rows; stack them and take each column's one value.
+    both = msg_stats.unionByName(cnt_stats, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("messages", "valid", "new_records", "ledger_rows", "within_run", "across_runs")]
     )
-    write_parquet(stats, store.path("runs", run_id))
-    write_parquet(
-        ranges.select("partition", "start_offset", "end_offset"), store.path("_commits", run_id)
+    stats = both.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("messages", "valid", "new_records")],
+        (F.coalesce(F.col("valid"), F.lit(0)) - F.coalesce(F.col("new_records"), F.lit(0))).cast("long").alias("surplus"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("ledger_rows", "within_run", "across_runs")],
     )
+    stats.coalesce(1).write.mode("overwrite").parquet(store.path("_commits", run_id))
+
+
+def run_once(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_id: int, previous: int | None) -> None:
+    """Process one scheduled run: land its offset ranges, merge, commit."""
+    land_runs(store, envelopes, run_offsets, [run_id])
+    merge_run(store, run_id, previous)
 
 
 def ingest_runs(
@@ -167,65 +216,81 @@ def ingest_runs(
 ) -> RunStore:
     """Process runs in run_id order, resuming after the last committed run.
 
-    ``until`` stops after that run (to schedule runs one at a time); with
-    ``repeat`` committed runs are processed again, which leaves every table
-    unchanged.
+    The runs still to do are landed together in one pass over the topic and
+    then merged one by one. ``until`` stops after that run (to schedule runs
+    one at a time); with ``repeat`` committed runs are processed again, which
+    leaves every table unchanged.
     """
     store = RunStore(spark, store_root)
     done = set(store.committed_runs())
     run_ids = sorted(r["run_id"] for r in run_offsets.select("run_id").distinct().collect())
+    if until is not None:
+        run_ids = [r for r in run_ids if r <= until]
+    todo = [r for r in run_ids if repeat or r not in done]
+    land_runs(store, envelopes, run_offsets, todo)
     previous = None
     for run_id in run_ids:
-        if until is not None and run_id > until:
-            break
-        if repeat or run_id not in done:
-            run_once(store, envelopes, run_offsets, run_id, previous)
+        if run_id in todo:
+            merge_run(store, run_id, previous)
         previous = run_id
     return store
 
 
 def run_statistics(store: RunStore) -> DataFrame:
     """Per run: messages, valid, new_records, surplus, ledger_rows."""
-    return store.read("runs").select(
-        F.col("run_id").cast("long"), "messages", "valid", "new_records", "surplus", "ledger_rows"
-    )
+    return store.stats().select("run_id", "messages", "valid", "new_records", "surplus", "ledger_rows")
 
 
 def cross_run_breakdown(store: RunStore) -> DataFrame:
     """Per run: surplus copies within the run and repeats of earlier runs."""
-    return store.read("runs").select(F.col("run_id").cast("long"), "within_run", "across_runs")
+    return store.stats().select("run_id", "within_run", "across_runs")
 
 
 def counts_by_run(store: RunStore) -> DataFrame:
     """Per run and touched record: run_messages and total so far."""
-    return store.read("touched").select(
-        F.col("run_id").cast("long"), *RECORD_COLS, F.col("run_messages").cast("long"), F.col("total").cast("long")
+    return store.counts().filter(F.col("touched") == 1).select(
+        F.col("v").alias("run_id"), *RECORD_COLS, "run_messages", F.col("occurrences").alias("total")
     )
 
 
 def unique_by_run(store: RunStore) -> DataFrame:
     """The unique table built by inserting each run's unseen records."""
-    return store.read("unique").select(*RECORD_COLS, F.col("run_id").cast("long").alias("first_run"))
+    return store.counts().filter((F.col("touched") == 1) & (F.col("previous") == 0)).select(
+        *RECORD_COLS, F.col("v").alias("first_run")
+    )
 
 
 def latest_by_uid(store: RunStore) -> DataFrame:
     """Each id's latest record after the last committed run."""
     last = store.committed_runs()[-1]
-    return store.read_version("latest", last).select(*RECORD_COLS, F.col("timestamp").alias("updated_at"))
+    return store.latest(last).select(*RECORD_COLS, F.col("timestamp").alias("updated_at"))
 
 
 def rejects_by_run(store: RunStore) -> DataFrame:
     """Rejected messages per run and reason."""
     return (
-        store.read("rejects")
-        .groupBy(F.col("run_id").cast("long").alias("run_id"), "reason")
+        store.landed()
+        .filter(F.col("reason").isNotNull())
+        .groupBy("run_id", "reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
 
 
 def raw_by_run(store: RunStore) -> DataFrame:
     """The raw table as appended run by run, with each row's run_id."""
-    return store.read("raw").select(F.col("run_id").cast("long"), *RECORD_COLS)
+    return store.landed().filter(F.col("reason").isNull()).select("run_id", *RECORD_COLS)
+
+
+def quarantine_by_run(store: RunStore) -> DataFrame:
+    """Rejected messages with reason and original bytes, with each row's run_id."""
+    return store.landed().filter(F.col("reason").isNotNull()).select(
+        "run_id", *POSITION_COLS, "timestamp", "reason", "value"
+    )
+
+
+def ledger_after_last_run(store: RunStore) -> DataFrame:
+    """The duplicates table as replaced by the last committed run."""
+    return store.ledger(store.committed_runs()[-1])
 
 
 def run_freshness(envelopes: DataFrame, run_offsets: DataFrame) -> DataFrame:
