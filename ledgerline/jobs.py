@@ -404,6 +404,22 @@ def run_freshness(spark: SparkSession, base: str) -> DataFrame:
     return RUNS.run_freshness(_envelopes(spark, base), _run_offsets(spark, base))
 
 
+def resume_after_failed_run(spark: SparkSession, base: str) -> DataFrame:
+    """Rehearse a batch run over every offset the scheduled runs cover that
+    stops after writing stage1 and stage2, repair it by running again on the
+    same store, and verify every table against the landed snapshot."""
+    store = new_job_folder(spark, "resume")
+    snapshot = TOPIC.in_offset_ranges(_envelopes(spark, base), _run_offsets(spark, base)).drop("run_id")
+    ledger = T.read_table(spark, base, T.LEDGER_HISTORY)
+    codes = T.read_table(spark, base, T.DECISION_CODES)
+    try:
+        BATCH.ingest_snapshot(spark, snapshot, ledger, codes, store, stop_after="stage2")
+    except BATCH.RunStopped:
+        pass
+    BATCH.ingest_snapshot(spark, snapshot, ledger, codes, store)
+    return BATCH.verify_tables(spark, store, ledger, codes)
+
+
 def ingest_topic_batch(spark: SparkSession, base: str) -> DataFrame:
     """The whole batch job over one snapshot; returns table sizes."""
     store = new_job_folder(spark, "batch")

@@ -75,3 +75,24 @@ def test_stream_stopped_and_restarted_on_its_checkpoint(spark, small_dir):
     assert len(store.committed()) >= 2
     assert_same(STREAM.published_ledger(store), small_dir, C.DUPLICATE_LEDGER_REBUILD_SQL)
     assert_same(STREAM.latest_by_id(store), small_dir, RUNS.UPSERT_LATEST_BY_UID_SQL)
+
+
+def test_batch_run_stopped_between_writes_is_repaired(spark, small_dir):
+    from ledgerline.plans import batch as BATCH
+
+    env = T.read_table(spark, small_dir, T.ENVELOPES)
+    ledger = T.read_table(spark, small_dir, T.LEDGER_HISTORY)
+    codes = T.read_table(spark, small_dir, T.DECISION_CODES)
+    store = tempfile.mkdtemp(prefix="batch-")
+    try:
+        BATCH.ingest_snapshot(spark, env, ledger, codes, store, stop_after="duplicates")
+        raise AssertionError("the run should have stopped")
+    except BATCH.RunStopped:
+        pass
+    broken = {r["table_name"]: r["consistent"] for r in BATCH.verify_tables(spark, store, ledger, codes).collect()}
+    assert broken["stage1"] and broken["duplicates"] and not broken["stage3"]
+    BATCH.ingest_snapshot(spark, env, ledger, codes, store)
+    fixed = BATCH.verify_tables(spark, store, ledger, codes).collect()
+    assert all(r["consistent"] for r in fixed)
+    sizes = {r["table_name"]: r["rows"] for r in fixed}
+    assert sizes["stage1"] == jobs.land_raw_records(spark, small_dir).count()
