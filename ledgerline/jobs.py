@@ -30,6 +30,7 @@ from ledgerline.sources import topic as TOPIC
 from ledgerline.storage import new_job_folder
 from ledgerline.streaming import ingest as STREAM
 from ledgerline.streaming import replay as REPLAY
+from ledgerline.streaming import seen_filter as SEEN
 from ledgerline.streaming import windows as WIN
 
 
@@ -480,3 +481,13 @@ def streaming_window_counts(spark: SparkSession, base: str) -> DataFrame:
     stream = REPLAY.read_replay(spark, f"{folder}/replay", 1)
     store = WIN.run_window_counts(stream, f"{folder}/windows", f"{folder}/checkpoint")
     return WIN.final_counts(store)
+
+
+def probabilistic_seen_filter(spark: SparkSession, base: str) -> DataFrame:
+    """First copies of records forwarded from the stream, repeats dropped by a
+    fixed-size Bloom filter: position and record of each kept message."""
+    folder, runs = _replay(spark, base, "seen-filter")
+    per_trigger = max(1, -(-runs // REPLAY_BATCHES))
+    store = SEEN.SeenStore(spark, f"{folder}/store")
+    SEEN.run_seen_filter(REPLAY.read_replay(spark, f"{folder}/replay", per_trigger), store, f"{folder}/checkpoint")
+    return store.kept().select(*POSITION_COLS, *RECORD_COLS)

@@ -165,3 +165,30 @@ def test_forward_unique_to_topic_round_trip(spark, where, request):
         obj = json.loads(bytes(r["value"]).decode("utf-8"))
         assert list(obj) == keys
         assert tuple(obj[k] for k in keys) == tuple(r[c] for c in RECORD_COLS)
+
+
+@pytest.mark.parametrize("where", DIRS)
+def test_probabilistic_seen_filter_keeps_each_record_at_most_once(spark, where, request):
+    base = request.getfixturevalue(where)
+    kept = jobs.probabilistic_seen_filter(spark, base)
+    records = Counter(tuple(r[c] for c in RECORD_COLS) for r in kept.collect())
+    unique = Counter(tuple(r) for r in jobs.stage_unique_records(spark, base).collect())
+    assert all(n == 1 for n in records.values())
+    assert set(records) <= set(unique)
+    # With 2^27 bits and a few thousand records, false positives are very rare.
+    assert len(records) >= 0.999 * len(unique)
+
+
+def test_bloom_filter_never_misses_and_rarely_errs():
+    import numpy as np
+
+    from ledgerline.streaming import seen_filter as SEEN
+
+    rng = np.random.default_rng(7)
+    held = rng.integers(-(2**63), 2**63 - 1, size=5000, dtype=np.int64)
+    others = rng.integers(-(2**63), 2**63 - 1, size=5000, dtype=np.int64)
+    bits, k = 1 << 16, 5
+    array = np.zeros(bits // 8, dtype=np.uint8)
+    SEEN.add(array, held, bits, k)
+    assert SEEN.contains(array, held, bits, k).all()
+    assert SEEN.contains(array, others, bits, k).mean() < 0.02
