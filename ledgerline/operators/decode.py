@@ -24,11 +24,14 @@ from ledgerline.schema import PAYLOAD_FIELDS, POSITION_COLS, RECORD_COLS
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """One row per message position; re-landed copies of a position are dropped.
 
-    Copies of a position are equal in every column, so which one survives does
-    not matter. The aggregate runs partially on the map side, so only one row
-    per position and map task is shuffled.
+    A position landed twice holds two rows equal in every column (the landing
+    repeats the whole envelope; ``relanded_envelopes`` reports any position
+    whose copies differ), so whole-row ``distinct`` keeps one copy. It plans a
+    hash aggregate with the columns as keys, partial on the map side, where
+    ``dropDuplicates`` on the position alone needs a sort-based aggregate to
+    carry the string and binary columns along.
     """
-    return envelopes.dropDuplicates(list(POSITION_COLS))
+    return envelopes.distinct()
 
 
 def decode_columns(envelopes: DataFrame, keep=("timestamp",)) -> DataFrame:

@@ -95,9 +95,7 @@ def predecessors(envelopes: DataFrame) -> DataFrame:
 
 def redelivery_pairs(envelopes: DataFrame) -> DataFrame:
     """Messages whose value bytes equal their predecessor's (producer retries)."""
-    values = envelopes.dropDuplicates(list(POSITION_COLS)).filter(F.col("value").isNotNull()).select(
-        *POSITION_COLS, "value"
-    )
+    values = envelopes.select(*POSITION_COLS, "value").distinct().filter(F.col("value").isNotNull())
     prev_values = values.select(*PART_COLS, F.col("offset").alias("previous_offset"), F.col("value").alias("_pv"))
     pairs = predecessors(envelopes).join(values, on=list(POSITION_COLS)).join(
         prev_values, on=[*PART_COLS, "previous_offset"]
@@ -126,7 +124,7 @@ def prior_max_timestamp(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataF
 def late_messages(envelopes: DataFrame, threshold_us: int = 3_600_000_000) -> DataFrame:
     """Messages whose timestamp lies more than ``threshold_us`` behind the
     latest timestamp of earlier offsets in their partition."""
-    msgs = envelopes.dropDuplicates(list(POSITION_COLS)).select(*POSITION_COLS, "timestamp")
+    msgs = envelopes.select(*POSITION_COLS, "timestamp").distinct()
     scanned = prior_max_timestamp(msgs)
     lateness = F.unix_micros("prior_max") - F.unix_micros("timestamp")
     return scanned.select(*POSITION_COLS, "timestamp", lateness.alias("lateness_us")).filter(
@@ -169,7 +167,7 @@ def payload_byte_duplicates(envelopes: DataFrame) -> DataFrame:
     Counted per (value, partition) first, so a payload resent thousands of
     times collapses in the map-side partial aggregate.
     """
-    msgs = envelopes.dropDuplicates(list(POSITION_COLS)).filter(F.col("value").isNotNull())
+    msgs = envelopes.select(*POSITION_COLS, "value").distinct().filter(F.col("value").isNotNull())
     per_part = msgs.groupBy("value", "partition").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_part.groupBy("value")
@@ -181,7 +179,7 @@ def payload_byte_duplicates(envelopes: DataFrame) -> DataFrame:
 def payload_size_quantiles(envelopes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per partition: messages with a value, and approximate p50/p90/p99 of
     the value size in bytes (rank error about 1 / ``accuracy``)."""
-    msgs = envelopes.dropDuplicates(list(POSITION_COLS)).filter(F.col("value").isNotNull())
+    msgs = envelopes.select(*POSITION_COLS, "value").distinct().filter(F.col("value").isNotNull())
     q = F.percentile_approx(F.length("value"), [0.5, 0.9, 0.99], accuracy)
     g = msgs.groupBy(*PART_COLS).agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
     return g.select(

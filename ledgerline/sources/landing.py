@@ -34,7 +34,7 @@ def land_envelopes(spark: SparkSession, envelopes: DataFrame, folder: str) -> No
     Appending plans its file listing before it writes, so the new files are
     never read back by the same job.
     """
-    fresh = envelopes.dropDuplicates(list(POSITION_COLS)).withColumn("day", utc_day(F.col("timestamp")))
+    fresh = envelopes.select(*ENVELOPE_COLS).distinct().withColumn("day", utc_day(F.col("timestamp")))
     if path_exists(spark, folder):
         slices = fresh.select("partition", "day").distinct()
         landed = read_landed(spark, folder).join(slices, on=["partition", "day"], how="left_semi")

@@ -91,4 +91,4 @@ def offset_range_scan(envelopes: DataFrame, run_offsets: DataFrame, run_id: int)
     """Exactly the messages run ``run_id`` covers, one row per position, with
     all seven envelope columns unchanged."""
     ranges = run_offsets.filter(F.col("run_id") == run_id)
-    return in_offset_ranges(envelopes, ranges).dropDuplicates(list(POSITION_COLS)).select(*ENVELOPE_COLS)
+    return in_offset_ranges(envelopes, ranges).select(*ENVELOPE_COLS).distinct()
