@@ -300,7 +300,9 @@ def run_freshness(envelopes: DataFrame, run_offsets: DataFrame) -> DataFrame:
     prev = run_offsets.select(
         (F.col("run_id") + 1).alias("run_id"), "partition", F.col("run_at").alias("_prev_at")
     )
-    tagged = in_offset_ranges(envelopes.select(*POSITION_COLS, "timestamp"), run_offsets).distinct()
+    tagged = in_offset_ranges(envelopes.select(*POSITION_COLS, "timestamp"), run_offsets).dropDuplicates(
+        list(POSITION_COLS)
+    )
     timing = run_offsets.select("run_id", "partition", "run_at").join(prev, on=["run_id", "partition"], how="left")
     tagged = tagged.join(timing, on=["run_id", "partition"])
     per_run = tagged.groupBy("run_id").agg(
