@@ -288,9 +288,12 @@ def predict_good_decision(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each distinct record's decision is good, learned from
     reviewed verdicts; records whose id ends in 7 are kept out of training."""
     verdicts = T.read_table(spark, base, T.RECORD_VERDICTS)
-    model_path = f"{new_job_folder(spark, 'decision-model')}/model"
+    folder = new_job_folder(spark, "decision-model")
+    # Materialize the distinct records once: fitting reads them many times.
+    stage_unique_records(spark, base).write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
     held_out = F.col("id").endswith("7")
-    return PRED.train_and_score(stage_unique_records(spark, base), verdicts, held_out, model_path)
+    return PRED.train_and_score(records, verdicts, held_out, f"{folder}/model")
 
 
 def land_envelopes_to_files(spark: SparkSession, base: str) -> DataFrame:

@@ -11,25 +11,26 @@ One store folder holds everything the runs keep::
                                     ledger=1 holds the duplicate ledger of the
                                     version, touched=1 the records run k read
     latest/v=k                      each id's latest record after run k
-    _commits/run_id=k               run statistics, written last
+    _commits/run_id=k.json          run statistics, written last
 
 Run k writes only paths of its own and reads only version k - 1, so a run
 that stopped half-way, or a finished run that is repeated, rewrites the same
 outputs from the same inputs: every table ends up the same. A restart resumes
-after the last committed run. Each run costs four Spark jobs whatever the
-number of tables it maintains.
+after the last committed run. Pending runs are landed together in one pass;
+each run then costs two Spark jobs (counts and latest records), its
+statistics being collected as metrics of those jobs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_messages
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
 from ledgerline.sources.topic import in_offset_ranges
-from ledgerline.storage import path_exists
+from ledgerline.storage import list_names, path_exists, read_marker, write_marker
 
 _STR = T.StringType()
 LANDED_SCHEMA = T.StructType(
@@ -77,15 +78,17 @@ class RunStore:
         return f"{self.root}/{table}/{'v' if version else 'run_id'}={run_id}"
 
     def committed_runs(self) -> list:
-        """Run ids with a commit marker, in order (from the folder names)."""
-        root = self.path("_commits")
-        if not path_exists(self.spark, root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(root)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(p)]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run_id="))
+        """Run ids with a complete commit marker, in order."""
+        runs = []
+        for name in list_names(self.spark, self.path("_commits")):
+            if name.startswith("run_id=") and name.endswith(".json"):
+                run_id = int(name[len("run_id="):-len(".json")])
+                if read_marker(self.spark, self.marker(run_id)) is not None:
+                    runs.append(run_id)
+        return sorted(runs)
+
+    def marker(self, run_id: int) -> str:
+        return f"{self.path('_commits')}/run_id={run_id}.json"
 
     def landed(self, run_id: int | None = None) -> DataFrame:
         if run_id is None:
@@ -107,7 +110,14 @@ class RunStore:
         return self.spark.read.schema(LATEST_SCHEMA).parquet(self.path("latest", run_id, version=True))
 
     def stats(self) -> DataFrame:
-        return self.spark.read.schema(_with_run(STATS_SCHEMA)).parquet(self.path("_commits"))
+        """One row per committed run with its statistics (from the markers)."""
+        rows = [
+            {"run_id": r, **{c: int(read_marker(self.spark, self.marker(r))[c]) for c in RUN_STATS_COLS}}
+            for r in self.committed_runs()
+        ]
+        return self.spark.createDataFrame(rows, _with_run(STATS_SCHEMA)) if rows else self.spark.createDataFrame(
+            [], _with_run(STATS_SCHEMA)
+        )
 
 
 def _latest_candidates(valid: DataFrame) -> DataFrame:
@@ -152,11 +162,16 @@ def merge_run(store: RunStore, run_id: int, previous: int | None) -> None:
         batch = store.landed(run_id)
     else:
         batch = spark.createDataFrame([], LANDED_SCHEMA)
-    valid = batch.filter(F.col("reason").isNull())
+    seen = Observation(f"run-{run_id}-messages")
+    observed = batch.observe(
+        seen, F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid")
+    )
 
     # One aggregate over stored counts and new messages, NULL-safe on all
     # five fields; partial aggregation absorbs records with many copies.
-    fresh = valid.select(*RECORD_COLS, F.lit(0).cast("long").alias("_prev"), F.lit(1).cast("long").alias("_run"))
+    fresh = observed.filter(F.col("reason").isNull()).select(
+        *RECORD_COLS, F.lit(0).cast("long").alias("_prev"), F.lit(1).cast("long").alias("_run")
+    )
     if previous is not None:
         prior = store.counts(previous).select(
             *RECORD_COLS, F.col("occurrences").alias("_prev"), F.lit(0).cast("long").alias("_run")
@@ -171,33 +186,46 @@ def merge_run(store: RunStore, run_id: int, previous: int | None) -> None:
         (F.col("occurrences") > 1).cast("int").alias("ledger"),
         (F.col("run_messages") > 0).cast("int").alias("touched"),
     )
+    tally = Observation(f"run-{run_id}-counts")
+    merged = merged.observe(
+        tally,
+        F.count_if((F.col("touched") == 1) & (F.col("previous") == 0)).alias("new_records"),
+        F.count_if(F.col("ledger") == 1).alias("ledger_rows"),
+        F.sum(F.when(F.col("previous") == 0, F.greatest(F.col("run_messages") - 1, F.lit(0)))).alias("within_run"),
+        F.sum(F.when(F.col("previous") > 0, F.col("run_messages"))).alias("across_runs"),
+    )
     merged.write.mode("overwrite").partitionBy("ledger", "touched").parquet(store.path("counts", run_id, version=True))
-    counts = store.counts(run_id)
 
-    cand = _latest_candidates(valid)
+    cand = _latest_candidates(batch.filter(F.col("reason").isNull()))
     if previous is not None:
         cand = store.latest(previous).unionByName(cand)
     _latest_candidates(cand).write.mode("overwrite").parquet(store.path("latest", run_id, version=True))
 
-    msg_stats = batch.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid"))
-    cnt_stats = counts.agg(
-        F.count_if((F.col("touched") == 1) & (F.col("previous") == 0)).alias("new_records"),
-        F.count_if(F.col("ledger") == 1).alias("ledger_rows"),
-        F.coalesce(
-            F.sum(F.when(F.col("previous") == 0, F.greatest(F.col("run_messages") - 1, F.lit(0)))), F.lit(0)
-        ).alias("within_run"),
-        F.coalesce(F.sum(F.when(F.col("previous") > 0, F.col("run_messages"))), F.lit(0)).alias("across_runs"),
-    )
-    # Both sides are single rows; stack them and take each column's one value.
-    both = msg_stats.unionByName(cnt_stats, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("messages", "valid", "new_records", "ledger_rows", "within_run", "across_runs")]
+    counts = store.counts(run_id)
+    messages = _metrics(
+        seen, lambda: batch.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid"))
     )
-    stats = both.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("messages", "valid", "new_records")],
-        (F.coalesce(F.col("valid"), F.lit(0)) - F.coalesce(F.col("new_records"), F.lit(0))).cast("long").alias("surplus"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("ledger_rows", "within_run", "across_runs")],
+    totals = _metrics(
+        tally,
+        lambda: counts.agg(
+            F.count_if((F.col("touched") == 1) & (F.col("previous") == 0)).alias("new_records"),
+            F.count_if(F.col("ledger") == 1).alias("ledger_rows"),
+            F.sum(F.when(F.col("previous") == 0, F.greatest(F.col("run_messages") - 1, F.lit(0)))).alias("within_run"),
+            F.sum(F.when(F.col("previous") > 0, F.col("run_messages"))).alias("across_runs"),
+        ),
     )
-    stats.coalesce(1).write.mode("overwrite").parquet(store.path("_commits", run_id))
+    stats = {k: int(v or 0) for k, v in {**messages, **totals}.items()}
+    stats["surplus"] = stats["valid"] - stats["new_records"]
+    write_marker(spark, store.marker(run_id), stats)
+
+
+def _metrics(observation: Observation, fallback) -> dict:
+    """Metrics an observed write collected; when Spark reports none (an
+    empty input can be planned away), the fallback aggregate's one row."""
+    try:
+        return dict(observation.get)
+    except Exception:
+        return fallback().first().asDict()
 
 
 def run_once(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_id: int, previous: int | None) -> None:
