@@ -7,6 +7,7 @@ executors and the driver can reach); callers may pass any other shared path.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +50,45 @@ def write_parquet(df: DataFrame, path: str) -> None:
     writes version k from version k - 1, never over its own input.
     """
     df.write.mode("overwrite").parquet(path)
+
+
+def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
+    """Write a small JSON marker file through the Hadoop file system, without
+    a Spark job. A marker cut short by a failure does not parse and counts as
+    absent (see ``read_marker``), so writing it last commits a step."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(json.dumps(payload).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> dict | None:
+    """A marker written by ``write_marker``; None when absent or incomplete."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return None
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(target), "UTF-8"))
+    try:
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        reader.close()
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+def list_names(spark: SparkSession, folder: str) -> list:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(p)]
