@@ -96,3 +96,18 @@ def test_batch_run_stopped_between_writes_is_repaired(spark, small_dir):
     assert all(r["consistent"] for r in fixed)
     sizes = {r["table_name"]: r["rows"] for r in fixed}
     assert sizes["stage1"] == jobs.land_raw_records(spark, small_dir).count()
+
+
+def test_landing_again_adds_nothing(spark, small_dir):
+    from ledgerline.sources import landing as LAND
+
+    env = T.read_table(spark, small_dir, T.ENVELOPES)
+    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "envelopes")
+    first_half = env.filter(F.col("offset") % 2 == 0)
+    LAND.land_envelopes(spark, first_half, folder)
+    LAND.land_envelopes(spark, env, folder)
+    LAND.land_envelopes(spark, env, folder)
+    landed = LAND.read_landed(spark, folder)
+    positions = env.select("topic", "partition", "offset").distinct().count()
+    assert landed.count() == positions
+    assert landed.select("topic", "partition", "offset").distinct().count() == positions
