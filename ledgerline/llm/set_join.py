@@ -102,7 +102,7 @@ def _measure(size: int):
     return run
 
 
-def _index(size: int, percent: int):
+def _index(size: int, percent: int, keys_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
@@ -111,7 +111,7 @@ def _index(size: int, percent: int):
                 name = _set_id(found)
                 if name is not None and name not in seen:
                     seen.add(name)
-                    keys.append(np.unique(segment_keys(found, percent)))
+                    keys.append(np.unique(keys_of(found, percent)))
                     owners.append(np.full(len(keys[-1]), name))
             yield pa.record_batch(
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["key", "set_id"]
@@ -172,7 +172,7 @@ def _verify(size: int, percent: int):
     return run
 
 
-def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys_of=segment_keys) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent``
     per cent or more, directly or through others.
 
@@ -184,7 +184,8 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     component; a repeated doc_id gives one row each time. An empty table gives
     an empty result.
 
-    Sets are named by 64-bit hashes: n distinct sets give about n * n / 2**65
+    ``keys_of(shingles, percent)`` gives the join keys of a set; similar sets
+    that share none are only found through others. Sets are named by 64-bit hashes: n distinct sets give about n * n / 2**65
     false matches.
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
@@ -198,7 +199,7 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     )
     by_key = Window.partitionBy("key").orderBy("set_id")
     shared = (
-        texts.mapInArrow(_index(words, percent), "key bigint, set_id bigint")
+        texts.mapInArrow(_index(words, percent, keys_of), "key bigint, set_id bigint")
         .select("set_id", F.first("set_id").over(by_key).alias("first"))
         .filter("set_id != first")
         .select(F.col("first").alias("src"), F.col("set_id").alias("dst"))
