@@ -16,11 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from ledgerline.llm import wordhash
-from ledgerline.llm.tables import materialize, read_table
+from ledgerline.llm.tables import laid_end_to_end, materialize, read_table
 
 SEQUENCE_LENGTH = 4096
 #: Token that ends each document.
@@ -150,20 +149,8 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, length: int = SEQUE
     encoded = materialize(
         texts.mapInArrow(_encode(path, width), f"row bigint, id {id_type}, curve bigint, doc_tokens bigint, ids binary"), "tokens"
     )
-    # Only keys and lengths are sorted; the running total then runs over one partition at a time.
-    order = materialize(
-        encoded.select("row", "curve", "doc_tokens").repartitionByRange("curve", "row").withColumn("part", F.spark_partition_id()),
-        "curve-order",
-    )
-    before, bases = 0, []
-    for row in order.groupBy("part").agg(F.sum("doc_tokens").alias("n")).orderBy("part").collect():
-        bases.append((row.part, before))
-        before += row.n
-    bases = docs.sparkSession.createDataFrame(bases, "part int, base bigint")
-    running = Window.partitionBy("part").orderBy("curve", "row").rowsBetween(Window.unboundedPreceding, 0)
-    places = order.join(F.broadcast(bases), "part").select(
-        "row", (F.col("base") + F.sum("doc_tokens").over(running) - F.col("doc_tokens")).alias("place")
-    )
+    # Only keys and lengths are sorted.
+    places = laid_end_to_end(encoded.select("curve", "row", "doc_tokens"), ["curve", "row"], "doc_tokens").select("row", "place")
     return encoded.select("row", "id", "doc_tokens", "ids").join(places, "row").mapInArrow(
         _cut(length, width),
         f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",

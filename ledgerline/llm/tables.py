@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.storage import new_job_folder
 
@@ -18,3 +20,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark, folder: str, name: str, *columns: str) -> DataFrame:
     """Columns of the Parquet table ``name`` in ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
+
+
+def laid_end_to_end(df: DataFrame, keys: list[str], length: str) -> DataFrame:
+    """Add place to ``df``: the sum of ``length`` over all rows before this one in the order of ``keys``.
+
+    ``keys`` must tell all rows apart, so that equal leading keys never pile up
+    in one partition. The driver gets one sum for each partition.
+    """
+    order = materialize(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), "ordered")
+    before, bases = 0, []
+    for row in order.groupBy("_part").agg(F.sum(length).alias("n")).orderBy("_part").collect():
+        bases.append((row["_part"], before))
+        before += row.n
+    bases = df.sparkSession.createDataFrame(bases, "_part int, _base bigint")
+    running = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    place = F.col("_base") + F.sum(length).over(running) - F.col(length)
+    return order.join(F.broadcast(bases), "_part").withColumn("place", place).drop("_part", "_base")
