@@ -237,3 +237,19 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
     return similar_text_groups(read_table(spark, folder, "documents", "doc_id", "text"), words=3, percent=90)
+
+
+def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 90) -> DataFrame:
+    """Keep the row with the smallest doc_id of each group of similar texts.
+
+    All columns stay. Rows without doc_id are all kept; of a repeated doc_id
+    that is kept, every row is.
+    """
+    groups = similar_text_groups(docs.select("doc_id", "text"), words, percent)
+    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
+def deduplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates; ``folder`` is not read."""
+    return keep_one_of_each_group(docs)
