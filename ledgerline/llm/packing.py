@@ -10,7 +10,9 @@ have similar vocabulary.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,34 +27,51 @@ SEQUENCE_LENGTH = 4096
 #: Token that ends each document.
 END_ID = 2
 DIMENSIONS, BITS = 4, 8
-#: Encoded words that a task keeps, and the longest that it keeps, in characters.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 64
+#: Encoded words that a worker remembers, and the longest of them, in bytes.
+CACHED_WORDS, CACHED_BYTES = 250_000, 48
+#: Rows encoded at a time; bounds the memory of a task.
+ROWS = 250
+#: Punctuation never joins the letters before it, so words are looked up without it.
+_WORD_END = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    Right for tokenizers that never merge across a space and drop white space.
+    Right for tokenizers that lower-case, drop white space and split letters
+    from punctuation before they merge.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def __call__(self, text: str) -> np.ndarray:
-        parts = text.replace("\n", " ").split(" ")
-        new = list(set(parts).difference(self.known))
-        long = {}
+        data = text.encode()
+        # Lower case may compose with a combining mark where upper case doesn't; special tokens keep their case.
+        if not (b"\xcc" in data or b"\xcd" in data or b"<|" in data):
+            data = data.lower()
+        parts = _WORD_END.sub(b" ", data.replace(b"\n", b" ")).split(b" ")
+        known, new = self.known, set(parts).difference(self.known)
         if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {"": b""}
-                new = list(set(parts) - {""})
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                (self.known if len(part) <= CACHED_LENGTH else long)[part] = np.array(found.ids, "<u4").tobytes()
-        known = self.known | long if long else self.known
+            plain = [part for part in new if part.isalpha() and part.islower()]
+            other = list(new.difference(plain))
+            ids = [[token.id for token in self.model.tokenize(part.decode())] for part in plain]
+            ids += [e.ids for e in self.tokenizer.encode_batch_fast([part.decode() for part in other], add_special_tokens=False)]
+            found = {part: np.array(i, "<u4").tobytes() for part, i in zip(plain + other, ids, strict=True)}
+            if len(known) < CACHED_WORDS:
+                known.update((part, i) for part, i in found.items() if len(part) <= CACHED_BYTES)
+            return np.frombuffer(b"".join([known[p] if p in known else found[p] for p in parts]), "<u4")
         return np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """The worker process's encoder, kept from task to task."""
+    return WordEncoder(path)
+
+
 def hilbert_key(coordinates: np.ndarray, bits: int) -> np.ndarray:
     """Position along the Hilbert curve of points with ``bits``-bit integer coordinates.
 
@@ -90,14 +109,19 @@ def project(ids: np.ndarray) -> np.ndarray:
 
 def _encode(path: str, width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(path)
-        for batch in batches:
-            ids = [np.append(encode(text or ""), np.uint32(END_ID)) for text in batch.column("text").to_pylist()]
-            points = np.array([project(i) for i in ids]).reshape(-1, DIMENSIONS)
-            cells = np.floor((1 << BITS) / (1 + np.exp(-1.7 * points))).clip(0, (1 << BITS) - 1)
+        encode = _encoder(path)
+        if len(encode.known) >= CACHED_WORDS:
+            encode.known = {b"": b""}  # other tasks may bring other languages
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
+            points, lengths, packed = [], [], []
+            for text in batch.column("text"):
+                ids = np.append(encode(text.as_py() or ""), np.uint32(END_ID))
+                points.append(project(ids))
+                lengths.append(len(ids))
+                packed.append(ids.astype(width).tobytes())
+            cells = np.floor((1 << BITS) / (1 + np.exp(-1.7 * np.array(points)))).clip(0, (1 << BITS) - 1)
             yield pa.record_batch(
-                [batch.column("row"), batch.column("id"), pa.array(hilbert_key(cells, BITS)), pa.array([len(i) for i in ids], pa.int64()),
-                 pa.array([i.astype(width).tobytes() for i in ids], pa.binary())],
+                [batch.column("row"), batch.column("id"), pa.array(hilbert_key(cells, BITS)), pa.array(lengths, pa.int64()), pa.array(packed, pa.binary())],
                 ["row", "id", "curve", "doc_tokens", "ids"],
             )
 
@@ -106,7 +130,7 @@ def _encode(path: str, width: str):
 
 def _cut(length: int, width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             rows, starts, lengths, places, pieces = [], [], [], [], []
             for i, (ids, place) in enumerate(zip(batch.column("ids"), batch.column("place").to_pylist(), strict=True)):
                 ids, start = np.frombuffer(ids.as_buffer(), width).astype("<u4"), 0
