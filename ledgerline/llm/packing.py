@@ -10,9 +10,10 @@ have similar vocabulary.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,14 @@ DIMENSIONS, BITS = 4, 8
 CACHED_WORDS, CACHED_BYTES = 250_000, 48
 #: Rows encoded at a time; bounds the memory of a task.
 ROWS = 250
-#: Punctuation never joins the letters before it, so words are looked up without it.
-_WORD_END = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, all others for the letters from U+0100 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
 
 
 class WordEncoder:
@@ -45,25 +52,44 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.ends = {c.encode(): array("I", self.tokenizer.encode(c, add_special_tokens=False).ids).tobytes() for c in ".,;:!?"}
         self.known: dict[bytes, bytes] = {b"": b""}
 
+    def _merge(self, part: bytes) -> bytes | None:
+        """Ids of a whole lower-case word, which needs no step but the merges; None for all else."""
+        ascii_word = part.isalpha()
+        word = part.decode()
+        if word.isalpha() and word.islower() and (ascii_word or is_normalized("NFC", word)):
+            letters = word if ascii_word else part.decode("latin-1").translate(self.letters)
+            return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return None
+
     def __call__(self, text: str) -> np.ndarray:
         data = text.encode()
         # Lower case may compose with a combining mark where upper case doesn't; special tokens keep their case.
         if not (b"\xcc" in data or b"\xcd" in data or b"<|" in data):
             data = data.lower()
-        parts = _WORD_END.sub(b" ", data.replace(b"\n", b" ")).split(b" ")
-        known, new = self.known, set(parts).difference(self.known)
-        if new:
-            plain = [part for part in new if part.isalpha() and part.islower()]
-            other = list(new.difference(plain))
-            ids = [[token.id for token in self.model.tokenize(part.decode())] for part in plain]
-            ids += [e.ids for e in self.tokenizer.encode_batch_fast([part.decode() for part in other], add_special_tokens=False)]
-            found = {part: np.array(i, "<u4").tobytes() for part, i in zip(plain + other, ids, strict=True)}
-            if len(known) < CACHED_WORDS:
-                known.update((part, i) for part, i in found.items() if len(part) <= CACHED_BYTES)
-            return np.frombuffer(b"".join([known[p] if p in known else found[p] for p in parts]), "<u4")
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
+        parts = data.replace(b"\n", b" ").split(b" ")
+        known, new, other = self.known, set(parts).difference(self.known), []
+        full = len(known) >= CACHED_WORDS
+        for part in new:
+            ids = self._merge(part)
+            if ids is None and part[-1:] in self.ends:
+                # Punctuation never joins the letters before it.
+                ids = known.get(part[:-1]) or self._merge(part[:-1])
+                ids = ids and part[-2:-1].isalpha() and ids + self.ends[part[-1:]] or None
+            if ids is None:
+                other.append(part)
+            else:
+                known[part] = ids
+        for part, found in zip(other, self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False), strict=True):
+            known[part] = array("I", found.ids).tobytes()
+        ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
+        for part in new:
+            if full or len(part) > CACHED_BYTES:
+                del known[part]
+        return ids
 
 
 @lru_cache(maxsize=1)
