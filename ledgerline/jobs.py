@@ -27,7 +27,7 @@ from ledgerline.sources import landing as LAND
 from ledgerline.sources import record_files as RF
 from ledgerline.sources import tables as T
 from ledgerline.sources import topic as TOPIC
-from ledgerline.storage import new_job_folder
+from ledgerline.storage import new_job_folder, replace_table, store_folder
 from ledgerline.streaming import ingest as STREAM
 from ledgerline.streaming import replay as REPLAY
 from ledgerline.streaming import seen_filter as SEEN
@@ -50,6 +50,19 @@ def _counts(spark: SparkSession, base: str) -> DataFrame:
     return C.occurrence_counts(_valid(spark, base, keep=()))
 
 
+def _unique(spark: SparkSession, base: str) -> DataFrame:
+    return C.unique_records(_counts(spark, base))
+
+
+def _ledger(spark: SparkSession, base: str) -> DataFrame:
+    return C.ledger_from_counts(_counts(spark, base))
+
+
+def _store(spark: SparkSession, base: str, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a table of the data folder's store; returns what it now holds."""
+    return replace_table(rows, f"{store_folder(spark, base)}/{table}")
+
+
 # -- decoding ---------------------------------------------------------------
 
 
@@ -59,13 +72,15 @@ def decode_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_raw_records(spark: SparkSession, base: str) -> DataFrame:
-    """Each valid record, once per valid message (the raw stage)."""
-    return _valid(spark, base, keep=()).select(*RECORD_COLS)
+    """Land each valid message's record in stage1 and the others in rejects;
+    landing the same messages again changes nothing."""
+    reject_quarantine(spark, base)
+    return _store(spark, base, "stage1", _valid(spark, base, keep=()).select(*RECORD_COLS))
 
 
 def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected messages with reason and original bytes."""
-    return D.rejected_messages(_envelopes(spark, base))
+    """Set rejected messages aside in the table rejects, with reason and original bytes."""
+    return _store(spark, base, "rejects", D.rejected_messages(_envelopes(spark, base)))
 
 
 def reject_audit_sample(spark: SparkSession, base: str) -> DataFrame:
@@ -77,18 +92,20 @@ def reject_audit_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_occurrence_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Valid messages per distinct record."""
-    return _counts(spark, base)
+    """Count the valid messages of each distinct record and store the counts."""
+    return _store(spark, base, "occurrence_counts", _counts(spark, base))
 
 
 def stage_unique_records(spark: SparkSession, base: str) -> DataFrame:
-    """One row per distinct valid record."""
-    return C.unique_records(_counts(spark, base))
+    """Store one row per distinct valid record in stage2, and the ids that several of them share."""
+    unique = _store(spark, base, "stage2", _unique(spark, base))
+    _store(spark, base, "key_conflicts", Q.primary_key_conflicts(unique))
+    return unique
 
 
 def duplicate_ledger_rebuild(spark: SparkSession, base: str) -> DataFrame:
-    """Records seen more than once in the snapshot, with surplus copies."""
-    return C.ledger_from_counts(_counts(spark, base))
+    """Replace the duplicates table by the snapshot's surplus copies."""
+    return _store(spark, base, "duplicates", _ledger(spark, base))
 
 
 def surplus_copies(spark: SparkSession, base: str) -> DataFrame:
@@ -97,37 +114,37 @@ def surplus_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_ledger_accumulate(spark: SparkSession, base: str) -> DataFrame:
-    """Snapshot surplus added to the stored ledger's counts."""
+    """Replace the duplicates table by the stored ledger plus the snapshot's surplus."""
     prior = T.read_table(spark, base, T.LEDGER_HISTORY)
-    return C.accumulate_ledger(_valid(spark, base, keep=()), prior)
+    return _store(spark, base, "duplicates", C.accumulate_ledger(_valid(spark, base, keep=()), prior))
 
 
 def duplicate_ledger_recount(spark: SparkSession, base: str) -> DataFrame:
-    """The ledger updated by the original job's formula."""
+    """Replace the duplicates table by the ledger updated by the original job's formula."""
     prior = T.read_table(spark, base, T.LEDGER_HISTORY)
-    return C.recount_ledger(_valid(spark, base, keep=()), prior)
+    return _store(spark, base, "duplicates", C.recount_ledger(_valid(spark, base, keep=()), prior))
 
 
 def ledger_change_set(spark: SparkSession, base: str) -> DataFrame:
-    """Changes from the stored ledger to the accumulated one."""
+    """Bring the duplicates table up to the merged ledger; returns the changes that took."""
     prior = T.read_table(spark, base, T.LEDGER_HISTORY)
-    merged = C.accumulate_ledger(_valid(spark, base, keep=()), prior)
-    return C.ledger_change_set(prior, merged)
+    merged = duplicate_ledger_accumulate(spark, base)
+    return _store(spark, base, "ledger_changes", C.ledger_change_set(prior, merged))
 
 
 # -- enrichment -------------------------------------------------------------
 
 
 def enrich_stage3(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct records with the decision code's flag."""
+    """Store the distinct records with their decision code's flag in stage3."""
     codes = T.read_table(spark, base, T.DECISION_CODES)
-    return E.enrich_by_decision(stage_unique_records(spark, base), codes)
+    return _store(spark, base, "stage3", E.enrich_by_decision(_unique(spark, base), codes))
 
 
 def enrich_by_record_id(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct records with the reviewed verdict of their id."""
+    """Store the distinct records with the reviewed verdict of their id."""
     verdicts = T.read_table(spark, base, T.RECORD_VERDICTS)
-    return E.enrich_by_id(stage_unique_records(spark, base), verdicts)
+    return _store(spark, base, "stage3_by_id", E.enrich_by_id(_unique(spark, base), verdicts))
 
 
 # -- quality ----------------------------------------------------------------
@@ -135,12 +152,12 @@ def enrich_by_record_id(spark: SparkSession, base: str) -> DataFrame:
 
 def primary_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Ids held by more than one distinct record."""
-    return Q.primary_key_conflicts(stage_unique_records(spark, base))
+    return Q.primary_key_conflicts(_unique(spark, base))
 
 
 def key_conflict_fields(spark: SparkSession, base: str) -> DataFrame:
     """Fields that disagree among an id's distinct records."""
-    return Q.key_conflict_fields(stage_unique_records(spark, base))
+    return Q.key_conflict_fields(_unique(spark, base))
 
 
 def field_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -219,12 +236,12 @@ def uid_version_history(spark: SparkSession, base: str) -> DataFrame:
 
 def top_duplicated_records(spark: SparkSession, base: str) -> DataFrame:
     """Records with the most surplus copies, ties included."""
-    return R.top_duplicated_records(duplicate_ledger_rebuild(spark, base))
+    return R.top_duplicated_records(_ledger(spark, base))
 
 
 def dup_count_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Number of ledger records per dup_count."""
-    return R.dup_count_histogram(duplicate_ledger_rebuild(spark, base))
+    return R.dup_count_histogram(_ledger(spark, base))
 
 
 def city_duplicate_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -245,13 +262,13 @@ def hot_uid_report(spark: SparkSession, base: str) -> DataFrame:
 def decision_match_report(spark: SparkSession, base: str) -> DataFrame:
     """Decision codes of distinct records and whether the lookup knows them."""
     codes = T.read_table(spark, base, T.DECISION_CODES)
-    return R.decision_match_report(stage_unique_records(spark, base), codes)
+    return R.decision_match_report(_unique(spark, base), codes)
 
 
 def verdict_decision_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Records whose reviewed verdict names another decision code."""
     verdicts = T.read_table(spark, base, T.RECORD_VERDICTS)
-    return R.verdict_decision_mismatch(stage_unique_records(spark, base), verdicts)
+    return R.verdict_decision_mismatch(_unique(spark, base), verdicts)
 
 
 # -- estimates and similarity -------------------------------------------------
@@ -281,7 +298,7 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def address_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Ids linked directly or transitively by a shared address and postcode."""
-    return SIM.address_clusters(stage_unique_records(spark, base))
+    return SIM.address_clusters(_unique(spark, base))
 
 
 def predict_good_decision(spark: SparkSession, base: str) -> DataFrame:
@@ -290,7 +307,7 @@ def predict_good_decision(spark: SparkSession, base: str) -> DataFrame:
     verdicts = T.read_table(spark, base, T.RECORD_VERDICTS)
     folder = new_job_folder(spark, "decision-model")
     # Materialize the distinct records once: fitting reads them many times.
-    stage_unique_records(spark, base).write.parquet(f"{folder}/records")
+    _unique(spark, base).write.parquet(f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
     held_out = F.col("id").endswith("7")
     return PRED.train_and_score(records, verdicts, held_out, f"{folder}/model")
@@ -312,8 +329,10 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_file_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Valid records of the record files, one row per kept element."""
-    return RF.kept_elements(_files(spark, base))
+    """Store the valid records of the record files, one row per kept element, and the names of files that could not be read."""
+    files = _files(spark, base)
+    _store(spark, base, "unreadable_files", RF.file_elements(files).filter("status = 'unreadable'").select("file_name"))
+    return _store(spark, base, "file_records", RF.kept_elements(files))
 
 
 def record_file_validation(spark: SparkSession, base: str) -> DataFrame:

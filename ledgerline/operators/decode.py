@@ -97,10 +97,9 @@ def payload_key_inventory(envelopes: DataFrame) -> DataFrame:
 
 def rejected_messages(envelopes: DataFrame) -> DataFrame:
     """Rejected messages with their reason and the original bytes unchanged."""
-    decoded = decode_messages(envelopes, keep=("timestamp", "value"))
-    return decoded.filter(F.col("reason").isNotNull()).select(
-        *POSITION_COLS, "timestamp", "reason", "value"
-    )
+    # Copies of a position are equal, so the few rejects can be picked before the shuffle.
+    rejects = decode_columns(envelopes, keep=("timestamp", "value")).filter(F.col("reason").isNotNull())
+    return distinct_messages(rejects.select(*POSITION_COLS, "timestamp", "reason", "value"))
 
 
 def reject_audit_sample(rejects: DataFrame, per_reason: int = 5) -> DataFrame:

@@ -181,8 +181,9 @@ def payload_byte_duplicates(envelopes: DataFrame) -> DataFrame:
 def payload_size_quantiles(envelopes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per partition: messages with a value, and approximate p50/p90/p99 of
     the value size in bytes (rank error about 1 / ``accuracy``)."""
-    msgs = envelopes.dropDuplicates(list(POSITION_COLS)).filter(F.col("value").isNotNull())
-    q = F.percentile_approx(F.length("value"), [0.5, 0.9, 0.99], accuracy)
+    sizes = envelopes.filter(F.col("value").isNotNull()).select(*POSITION_COLS, F.length("value").alias("_size"))
+    msgs = sizes.dropDuplicates(list(POSITION_COLS))
+    q = F.percentile_approx("_size", [0.5, 0.9, 0.99], accuracy)
     g = msgs.groupBy(*PART_COLS).agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
     return g.select(
         *PART_COLS,

@@ -79,7 +79,7 @@ def zero_padding_collisions(valid: DataFrame) -> DataFrame:
     Ids are grouped by their canonical form (leading zeros removed), so only
     ids sharing a number are ever paired, never all pairs of ids.
     """
-    ids = valid.select("id").filter(F.col("id").rlike("^[0-9]+$")).distinct()
+    ids = valid.select("id").filter(F.col("id").rlike(r"\A[0-9]+\z")).distinct()
     canon = F.regexp_replace("id", "^0+", "")
     ids = ids.withColumn("canonical", F.when(canon == "", F.lit("0")).otherwise(canon))
     multi = ids.groupBy("canonical").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("canonical")

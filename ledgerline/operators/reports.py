@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.decode import DECODED_MESSAGES_SQL
 from ledgerline.schema import RECORD_COLS
-from ledgerline.sources.sizing import broadcast_if_small
 
 
 def utc_day(ts) -> F.Column:
@@ -55,7 +54,6 @@ def top_duplicated_records(ledger: DataFrame, k: int = 20) -> DataFrame:
     ranks = hist.select(
         "dup_count", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("rank")
     )
-    ranks = broadcast_if_small(ranks, 1_000_000)
     return kept.join(ranks, on="dup_count").select(*RECORD_COLS, "dup_count", "rank")
 
 
@@ -123,7 +121,6 @@ def decision_match_report(unique: DataFrame, codes: DataFrame) -> DataFrame:
     code lookup knows it and its flag. ``codes`` must be unique on decision."""
     per_code = unique.groupBy("decision").agg(F.count(F.lit(1)).alias("records"))
     lookup = codes.filter(F.col("decision").isNotNull()).select("decision", "isGoodDecision", F.lit(True).alias("_m"))
-    lookup = broadcast_if_small(lookup, 100_000)
     return per_code.join(lookup, on="decision", how="left").select(
         "decision", "records", F.coalesce(F.col("_m"), F.lit(False)).alias("matched"), "isGoodDecision"
     )

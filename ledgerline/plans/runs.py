@@ -77,7 +77,8 @@ class RunStore:
         return f"{self.root}/{table}/{'v' if version else 'run_id'}={run_id}"
 
     def committed_runs(self) -> list:
-        """Run ids with a commit marker, in order (from the folder names)."""
+        """Run ids whose statistics were written completely, in order. A run
+        stopped while it committed is not among them and is processed again."""
         root = self.path("_commits")
         if not path_exists(self.spark, root):
             return []
@@ -85,7 +86,11 @@ class RunStore:
         p = jvm.org.apache.hadoop.fs.Path(root)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         names = [st.getPath().getName() for st in fs.listStatus(p)]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run_id="))
+        return sorted(
+            int(n.split("=", 1)[1])
+            for n in names
+            if n.startswith("run_id=") and path_exists(self.spark, f"{root}/{n}/_SUCCESS")
+        )
 
     def landed(self, run_id: int | None = None) -> DataFrame:
         if run_id is None:
@@ -136,7 +141,7 @@ def land_runs(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run
     decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     (
         decoded.select(*LANDED_SCHEMA.fieldNames(), "run_id")
-        .repartition("run_id")
+        .hint("rebalance", "run_id")  # a large run is split over several tasks
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy("run_id")

@@ -41,24 +41,32 @@ def kafka_batch_options(brokers: str, topic: str = TOPIC, ranges: dict | None =
     return opts
 
 
+def kafka_stream_options(brokers: str, topic: str, max_offsets: int | None, fail_on_data_loss: bool) -> dict:
+    """Options for ``spark.readStream.format("kafka")``, from the earliest offset on."""
+    opts = {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+    }
+    return opts | ({"maxOffsetsPerTrigger": str(max_offsets)} if max_offsets else {})
+
+
 def read_topic_batch(spark: SparkSession, brokers: str, topic: str = TOPIC, ranges: dict | None = None) -> DataFrame:
     """A bounded snapshot of the topic as envelopes (needs the Kafka connector)."""
     df = spark.read.format("kafka").options(**kafka_batch_options(brokers, topic, ranges)).load()
     return df.select(*ENVELOPE_COLS)
 
 
-def read_topic_stream(spark: SparkSession, brokers: str, topic: str = TOPIC, max_offsets: int | None = None) -> DataFrame:
-    """The topic as a stream of envelopes (needs the Kafka connector)."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
-    )
-    if max_offsets:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets))
-    return reader.load().select(*ENVELOPE_COLS)
+def read_topic_stream(spark: SparkSession, brokers: str, topic: str = TOPIC, max_offsets: int | None = None, fail_on_data_loss: bool = True) -> DataFrame:
+    """The topic as a stream of envelopes (needs the Kafka connector).
+
+    Offsets that expired before they were read stop the stream, unless
+    ``fail_on_data_loss`` is turned off.
+    """
+    options = kafka_stream_options(brokers, topic, max_offsets, fail_on_data_loss)
+    return spark.readStream.format("kafka").options(**options).load().select(*ENVELOPE_COLS)
+
 
 
 def in_offset_ranges(envelopes: DataFrame, ranges: DataFrame, bucket: int = RANGE_BUCKET) -> DataFrame:

@@ -7,6 +7,7 @@ executors and the driver can reach); callers may pass any other shared path.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -14,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if none is set."""
+    """The session's shared checkpoint folder; one in the warehouse if none is set."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (shared storage) or pass a store path explicitly")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -35,6 +34,36 @@ def new_job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_folder(spark: SparkSession, source: str) -> str:
+    """The lasting store of the tables derived from the data folder ``source``.
+
+    ``spark.ledgerline.store`` names the parent of all stores; by default they
+    lie under ``spark.checkpoint.dir``. A later session with the same settings
+    finds the same store.
+    """
+    root = spark.conf.get("spark.ledgerline.store", None) or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/ledgerline/tables-{name}"
+
+
+def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table last written by ``replace_table``, if there is one."""
+    marker = read_marker(spark, f"{folder}/current")
+    return spark.read.parquet(f"{folder}/{marker['version']}") if marker else None
+
+
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the new version of the table in ``folder`` and read it back.
+
+    Readers see the old version until the new one is complete, and a plan that
+    still reads the old one keeps working.
+    """
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{folder}/{version}")
+    write_marker(df.sparkSession, f"{folder}/current", {"version": version})
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{version}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, using the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.payload import encode_record
 from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_messages
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
-from ledgerline.sources.sizing import broadcast_if_small
 from ledgerline.storage import path_exists
 
 OUTPUTS = ("ledger", "latest", "forwarded")
@@ -87,7 +86,7 @@ def _land(store: StreamStore, envelopes: DataFrame, batch_id: int, previous: int
             F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
         )
         landed = spark.read.parquet(store.path("landed")).filter(F.col("batch_id") < batch_id)
-        seen = landed.select(*POSITION_COLS).join(broadcast_if_small(bounds, 100_000), on=["topic", "partition"])
+        seen = landed.select(*POSITION_COLS).join(bounds, on=["topic", "partition"])
         seen = seen.filter(F.col("offset").between(F.col("_lo"), F.col("_hi"))).select(*POSITION_COLS)
         decoded = decoded.join(seen, on=list(POSITION_COLS), how="left_anti")
     decoded.write.mode("overwrite").parquet(store.path("landed", batch_id))
