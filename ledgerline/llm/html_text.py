@@ -128,7 +128,9 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
             continue
         named = {c for found in _CLASS.findall(m[4] or "") for c in "".join(found).lower().split()}
         parent = elements[stack[-1]]
-        path = "/".join([*parent.path.split("/")[1 - PATH_LEVELS :], _label(tag, named)])
+        # Pages may leave out the tags html and body, so they are in no path.
+        above = parent.path.split("/")[1 - PATH_LEVELS :] if parent.path else []
+        path = parent.path if tag in ("html", "body") else "/".join([*above, _label(tag, named)])
         outside = (
             parent.outside or tag in LEFT_OUT or tag == "header" and not re.search(r"\b(article|main)\b", parent.path)
             or tag not in ("html", "body", "main", "article") and any(w in SURROUNDINGS for c in named for w in re.split(r"[-_]+", c))
