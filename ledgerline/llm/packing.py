@@ -29,7 +29,7 @@ SEQUENCE_LENGTH = 4096
 END_ID = 2
 DIMENSIONS, BITS = 4, 8
 #: Encoded words that a worker remembers, and the longest of them, in bytes.
-CACHED_WORDS, CACHED_BYTES = 250_000, 48
+CACHED_WORDS, CACHED_BYTES = 350_000, 48
 #: Rows encoded at a time; bounds the memory of a task.
 ROWS = 250
 def byte_letters() -> dict[int, str]:
@@ -55,6 +55,13 @@ class WordEncoder:
         self.letters = byte_letters()
         self.ends = {c.encode(): array("I", self.tokenizer.encode(c, add_special_tokens=False).ids).tobytes() for c in ".,;:!?"}
         self.known: dict[bytes, bytes] = {b"": b""}
+        self.looked_up = self.missed = 0
+
+    def start_task(self) -> None:
+        """Forget the known words if they are many and no longer help, as in a new language."""
+        if len(self.known) >= CACHED_WORDS and 4 * self.missed > self.looked_up:
+            self.known = {b"": b""}
+        self.looked_up = self.missed = 0
 
     def _merge(self, part: bytes) -> bytes | None:
         """Ids of a whole lower-case word, which needs no step but the merges; None for all else."""
@@ -73,6 +80,8 @@ class WordEncoder:
         parts = data.replace(b"\n", b" ").split(b" ")
         known, new, other = self.known, set(parts).difference(self.known), []
         full = len(known) >= CACHED_WORDS
+        self.looked_up += len(parts)
+        self.missed += len(new)
         for part in new:
             ids = self._merge(part)
             if ids is None and part[-1:] in self.ends:
@@ -136,8 +145,7 @@ def project(ids: np.ndarray) -> np.ndarray:
 def _encode(path: str, width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(path)
-        if len(encode.known) >= CACHED_WORDS:
-            encode.known = {b"": b""}  # other tasks may bring other languages
+        encode.start_task()
         for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             points, lengths, packed = [], [], []
             for text in batch.column("text"):

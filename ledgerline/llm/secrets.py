@@ -84,7 +84,9 @@ def _upper_tail(z: Column) -> Column:
             lambda t: t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429)))),
         ) * F.exp(-x * x) / 2
 
-    return _let(z, lambda z: _let(F.abs(z) / F.sqrt(F.lit(2.0)), tail) * F.signum(z) + (z < 0).cast("double"))
+    return _let(z, lambda z: _let(
+        _let(F.abs(z) / F.sqrt(F.lit(2.0)), tail), lambda p: F.when(z < 0, 1 - p).otherwise(p)
+    ))
 
 
 def _tests(s: Column) -> Column:

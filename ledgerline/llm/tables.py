@@ -13,7 +13,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and return it as read back, which cuts its lineage
     and survives the loss of any executor."""
     path = new_job_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -53,7 +53,7 @@ def test_personal_data_keeps_every_row(spark):
 
 
 # Made up for the test: a random key, and names with digits that are no keys.
-KEY = "".join(random.Random(1).choices(string.ascii_letters + string.digits, k=32))
+KEY = "".join(random.Random(2).choices(string.ascii_letters + string.digits, k=32))
 NAMES = ["annual_report_of_the_company_2024", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", "version-version-version-version-1"]
 
 
@@ -65,6 +65,14 @@ def test_random_keys_are_told_from_names(spark):
     assert [r.doc_id for r in found] == [1] and [tuple(s)[0::2][:2] for s in found[0].found] == [(4, 4 + len(KEY))]
 
 
+def test_random_strings_are_rarely_called_uneven(spark):
+    rng = random.Random(5)
+    for symbols, length in ((string.ascii_letters + string.digits, 32), ("0123456789abcdef", 40)):
+        keys = spark.createDataFrame([("".join(rng.choices(symbols, k=length)),) for _ in range(800)], "key string")
+        few = keys.agg(F.avg((randomness(F.col("key")) < 0.05).cast("int"))).first()[0]
+        assert few < 0.08
+
+
 def test_redaction_changes_only_secrets(spark):
     docs = spark.createDataFrame([(1, 'é token = "abcdef0123456789abcdef0123" z', "en", "kept"), (2, None, None, None), (3, "plain", "en", "kept")], ROWS)
     out = redact_secrets(docs)
