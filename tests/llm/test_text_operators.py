@@ -54,7 +54,7 @@ def test_personal_data_keeps_every_row(spark):
 
 # Made up for the test: a random key, and names with digits that are no keys.
 KEY = "".join(random.Random(2).choices(string.ascii_letters + string.digits, k=32))
-NAMES = ["annual_report_of_the_company_2024", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", "version-version-version-version-1"]
+NAMES = ["annual_report_of_the_company_2024", "zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz1", "version-version-version-version-1"]
 
 
 def test_random_keys_are_told_from_names(spark):
