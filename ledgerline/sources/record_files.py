@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.payload import JSON_OPTIONS, encode_record, parse_single_object, too_long
-from ledgerline.schema import PAYLOAD_FIELDS, RECORD_COLS
+from ledgerline.schema import PAYLOAD_FIELDS, PAYLOAD_SCHEMA, RECORD_COLS
 
 _ONE_VALUE = T.ArrayType(T.StringType())
-_PROBE = T.StructType([T.StructField("k", T.StringType())])
+_END = T.StructType([T.StructField("end", T.StringType())])
 
 
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,44 +29,60 @@ def read_record_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _strict_single_value(text) -> F.Column:
-    """True when the text is exactly one JSON value (white space around it)."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ONE_VALUE, JSON_OPTIONS)
-    probe = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), _PROBE, JSON_OPTIONS)
-    no_trailing = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(probe["k"].isNotNull())
-    return F.coalesce((F.size(wrapped) == 1) & no_trailing, F.lit(False))
+    """True when the text is exactly one JSON value (white space around it).
+
+    No text with something after its first value can stand both as a member of
+    an object and as the element of an array. The value itself is skipped, so a
+    large file is not copied.
+    """
+    member, element = (
+        F.from_json(F.concat(F.lit(before), text, F.lit(after)), _END, JSON_OPTIONS)["end"]
+        for before, after in (('{"value":', ',"end":"1"}'), ('{"value":[', '],"end":"1"}'))
+    )
+    return F.coalesce((member == "1") & (element == "1"), F.lit(False))
+
+
+def _elements(array: F.Column) -> F.Column:
+    """The payload fields of each element of a JSON array; NULL for an element that is no object."""
+    objects = F.from_json(array, T.ArrayType(PAYLOAD_SCHEMA), JSON_OPTIONS)
+    # One element of another kind makes that NULL. Then each element's text is
+    # parsed alone, and the variant tells an object from a string that looks like one.
+    texts = F.from_json(array, _ONE_VALUE, JSON_OPTIONS)
+    kinds = F.transform(
+        F.try_variant_get(F.try_parse_json(array), "$", "array<variant>"), lambda e: F.schema_of_variant(e).startswith("OBJECT")
+    )
+    mixed = F.zip_with(
+        texts, kinds, lambda text, is_object: F.when(F.coalesce(is_object, F.lit(True)), parse_single_object(text))
+    )
+    return F.coalesce(objects, mixed, F.transform(texts, parse_single_object))
 
 
 def file_elements(files: DataFrame) -> DataFrame:
     """Classify each file and list its elements.
 
     Output per file: file_name, status ('array', 'object' or 'unreadable') and
-    ``elements``, an array of structs (item, kind, json) where kind is the JSON
-    kind of the element and json its text. A leading byte-order mark and
-    surrounding white space are ignored.
+    ``elements``, an array with the payload fields of each element, NULL where
+    it is no object. A leading byte-order mark and surrounding white space are
+    ignored. In an array that mixes objects with other kinds and is too large
+    for a variant (128 MB) or repeats a key, a string holding the text of an
+    object counts as that object.
     """
-    text = F.regexp_replace(F.col("body"), "^﻿", "")
-    parsed = files.select("file_name", text.alias("_t")).select(
-        "file_name", "_t", _strict_single_value(F.col("_t")).alias("_ok"), F.try_parse_json("_t").alias("_v")
-    )
-    kind = F.schema_of_variant("_v")
+    body = F.col("body")
+    text = F.when(body.startswith("\ufeff"), F.substring(body, 2, 2**31 - 1)).otherwise(body)
+    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
     status = (
-        F.when(~F.col("_ok") | F.col("_v").isNull(), "unreadable")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
+        F.when(~_strict_single_value(text), "unreadable")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
         .otherwise("unreadable")
     )
-    arr = F.try_variant_get("_v", "$", "array<variant>")
-    as_elements = F.transform(
-        arr, lambda e, i: F.struct(i.alias("item"), F.schema_of_variant(e).alias("kind"), F.to_json(e).alias("json"))
-    )
-    single = F.array(F.struct(F.lit(0).alias("item"), kind.alias("kind"), F.to_json("_v").alias("json")))
-    with_status = parsed.select("file_name", status.alias("status"), "_v", arr.alias("_arr"))
-    return with_status.select(
+    parsed = files.select("file_name", text.alias("_t"), F.coalesce(status, F.lit("unreadable")).alias("status"))
+    return parsed.select(
         "file_name",
         "status",
-        F.when(F.col("status") == "array", as_elements)
-        .when(F.col("status") == "object", single)
-        .otherwise(F.array().cast("array<struct<item:int,kind:string,json:string>>"))
+        F.when(F.col("status") == "array", _elements(F.col("_t")))
+        .when(F.col("status") == "object", F.array(parse_single_object(F.col("_t"))))
+        .otherwise(F.array().cast(T.ArrayType(PAYLOAD_SCHEMA)))
         .alias("elements"),
     )
 
@@ -74,12 +90,8 @@ def file_elements(files: DataFrame) -> DataFrame:
 def object_elements(files: DataFrame) -> DataFrame:
     """One row per JSON-object element of a readable file: file_name, item and
     the five fields decoded by the payload rules (no validity filter)."""
-    el = file_elements(files).select("file_name", F.explode("elements").alias("e"))
-    el = el.filter(F.col("e.kind").startswith("OBJECT"))
-    obj = el.select("file_name", F.col("e.item").alias("item"), parse_single_object(F.col("e.json")).alias("_o"))
-    return obj.select(
-        "file_name", "item", *[F.col("_o")[p].alias(r) for p, r in zip(PAYLOAD_FIELDS, RECORD_COLS)]
-    )
+    el = file_elements(files).select("file_name", F.posexplode("elements").alias("item", "_o")).filter("_o is not null")
+    return el.select("file_name", "item", *[F.col("_o")[p].alias(r) for p, r in zip(PAYLOAD_FIELDS, RECORD_COLS)])
 
 
 def kept_elements(files: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerline.sources import record_files as RF
 
 # File bodies made up for the test.
@@ -50,3 +52,35 @@ def test_kept_elements(spark):
         ("long.json", 1, "8", None, None, None, None),
         ("object.json", 0, "3", None, None, None, "A"),
     ]
+
+
+def test_elements_are_decoded_as_messages_are(spark):
+    # Bodies made up for the test: repeated keys, nested values, and strings that look like objects.
+    bodies = {
+        "repeated.json": '[{"uid":"a","uid":"b"}]',
+        "nested.json": '[{"uid":{"b":1,"a":2}}]',
+        "mixed.json": '[{"uid":{"b":1,"a":2}}, "{\\"uid\\":\\"no\\"}", 7, null, ["x"], {"uid":"c"}]',
+        "mixed-repeated.json": '[7, {"uid":"a","uid":"b"}]',
+    }
+    files = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    got = sorted((r["file_name"], r["item"], r["id"]) for r in RF.kept_elements(files).collect())
+    assert got == [
+        ("mixed-repeated.json", 1, "b"), ("mixed.json", 0, '{"b":1,"a":2}'), ("mixed.json", 5, "c"),
+        ("nested.json", 0, '{"b":1,"a":2}'), ("repeated.json", 0, "b"),
+    ]
+
+
+def test_a_file_larger_than_a_variant_keeps_its_rows(spark):
+    record = '{"uid":"1","note":"' + "x" * 1000 + '"},'
+    body = F.concat(F.lit("["), F.repeat(F.lit(record), 132_000), F.lit('{"uid":"2"}]'))
+    files = spark.range(1).select(F.lit("large.json").alias("file_name"), body.alias("body"))
+    assert RF.kept_elements(files).count() == 132_001
+
+
+def test_text_after_the_first_value_makes_a_file_unreadable(spark):
+    # Bodies made up for the test; each goes on after a complete value. The last is an empty array in a value's place.
+    bodies = ['[], 1', '[]]', '{}}', '{},"end":"1"}', '{}],"end":"1"}', '{},"x":{}', '{}],"x":[{}', "[] []", "", "[01]", '["\\q"]', "{'a':1}"]
+    files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)] + [("null", None), ("fine", " [[]]\n")], "file_name string, body string")
+    got = {r["file_name"]: r["status"] for r in RF.file_elements(files).collect()}
+    assert got.pop("fine") == "array"
+    assert set(got.values()) == {"unreadable"}, got
