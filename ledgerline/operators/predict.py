@@ -1,8 +1,8 @@
 """Learn whether a record's decision is good from reviewed verdicts.
 
-A Spark ML pipeline: the record's decision code (exact and case-folded)
-becomes one-hot features, city and postcode area hashed features (no
-vocabulary of cities is ever gathered on the driver), and a
+A Spark ML pipeline: the record's decision code (exact and case-folded), city
+and postcode area become hashed features (no vocabulary is ever gathered on
+the driver), and a
 logistic regression gives the probability that the decision is good. Training
 and scoring are distributed; the fitted pipeline is saved so later runs can
 score new records without retraining.
@@ -12,14 +12,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schema import RECORD_COLS
 
-_CATEGORICAL = ("_decision", "_decision_folded")
+_CATEGORICAL = ("_decision", "_decision_folded", "_city", "_area")
+#: Hashed features; texts that share one are rare enough for a fair model.
+_FEATURES = 1 << 16
 
 
 def _features(records: DataFrame) -> DataFrame:
@@ -44,14 +46,11 @@ def labelled(records: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def fit_decision_model(training: DataFrame) -> PipelineModel:
     """Fit the pipeline on records with a ``label`` column (1.0 = good)."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in _CATEGORICAL], outputCols=[f"{c}_oh" for c in _CATEGORICAL], handleInvalid="keep"
-    )
-    hasher = FeatureHasher(inputCols=["_city", "_area"], outputCol="_hashed", numFeatures=4096)
-    assembler = VectorAssembler(inputCols=[*[f"{c}_oh" for c in _CATEGORICAL], "_hashed"], outputCol="features")
+    if training.isEmpty():
+        raise ValueError("no record has a reviewed verdict to learn from")
+    hasher = FeatureHasher(inputCols=list(_CATEGORICAL), outputCol="features", numFeatures=_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    pipeline = Pipeline(stages=[*indexers, encoder, hasher, assembler, lr])
+    pipeline = Pipeline(stages=[hasher, lr])
     return pipeline.fit(_features(training))
 
 
