@@ -365,17 +365,9 @@ def _run_offsets(spark: SparkSession, base: str) -> DataFrame:
     return T.read_table(spark, base, T.RUN_OFFSETS)
 
 
-# Run-by-run stores already built in this application, per data folder, so the
-# reports that read one store do not ingest the same runs again.
-_RUN_STORES: dict = {}
-
-
 def _ingest_all_runs(spark: SparkSession, base: str) -> RUNS.RunStore:
-    key = (spark.sparkContext.applicationId, base)
-    root = _RUN_STORES.get(key) or new_job_folder(spark, "runs")
-    store = RUNS.ingest_runs(spark, _envelopes(spark, base), _run_offsets(spark, base), root)
-    _RUN_STORES[key] = root
-    return store
+    """The data folder's lasting run-by-run store, brought up to the last scheduled run."""
+    return RUNS.ingest_runs(spark, _envelopes(spark, base), _run_offsets(spark, base), f"{store_folder(spark, base)}/runs")
 
 
 def topic_offset_range_scan(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
@@ -388,7 +380,7 @@ def topic_offset_range_scan(spark: SparkSession, base: str, run_id: int | None =
             .orderBy(F.col("_n").desc(), "run_id")
             .first()
         )
-        run_id = busiest["run_id"]
+        run_id = busiest["run_id"] if busiest else 0
     return TOPIC.offset_range_scan(_envelopes(spark, base), runs, run_id)
 
 
@@ -507,9 +499,10 @@ def streaming_window_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def probabilistic_seen_filter(spark: SparkSession, base: str) -> DataFrame:
     """First copies of records forwarded from the stream, repeats dropped by a
-    fixed-size Bloom filter: position and record of each kept message."""
+    Bloom filter with room for a record per message: position and record of
+    each kept message."""
     folder, runs = _replay(spark, base, "seen-filter")
     per_trigger = max(1, -(-runs // REPLAY_BATCHES))
-    store = SEEN.SeenStore(spark, f"{folder}/store")
+    store = SEEN.SeenStore(spark, f"{folder}/store", _envelopes(spark, base).count())
     SEEN.run_seen_filter(REPLAY.read_replay(spark, f"{folder}/replay", per_trigger), store, f"{folder}/checkpoint")
     return store.kept().select(*POSITION_COLS, *RECORD_COLS)

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_messages
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
 from ledgerline.sources.topic import in_offset_ranges
-from ledgerline.storage import path_exists
+from ledgerline.storage import path_exists, read_or_empty
 
 _STR = T.StringType()
 LANDED_SCHEMA = T.StructType(
@@ -94,13 +94,13 @@ class RunStore:
 
     def landed(self, run_id: int | None = None) -> DataFrame:
         if run_id is None:
-            return self.spark.read.schema(_with_run(LANDED_SCHEMA)).parquet(self.path("landed"))
-        return self.spark.read.schema(LANDED_SCHEMA).parquet(self.path("landed", run_id))
+            return read_or_empty(self.spark, _with_run(LANDED_SCHEMA), self.path("landed"))
+        return read_or_empty(self.spark, LANDED_SCHEMA, self.path("landed", run_id))
 
     def counts(self, run_id: int | None = None) -> DataFrame:
         """Occurrence counts after run ``run_id``, or all versions (with v)."""
         if run_id is None:
-            return self.spark.read.schema(_with_run(COUNTS_SCHEMA, "v")).parquet(self.path("counts"))
+            return read_or_empty(self.spark, _with_run(COUNTS_SCHEMA, "v"), self.path("counts"))
         return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.path("counts", run_id, version=True))
 
     def ledger(self, run_id: int) -> DataFrame:
@@ -112,7 +112,7 @@ class RunStore:
         return self.spark.read.schema(LATEST_SCHEMA).parquet(self.path("latest", run_id, version=True))
 
     def stats(self) -> DataFrame:
-        return self.spark.read.schema(_with_run(STATS_SCHEMA)).parquet(self.path("_commits"))
+        return read_or_empty(self.spark, _with_run(STATS_SCHEMA), self.path("_commits"))
 
 
 def _latest_candidates(valid: DataFrame) -> DataFrame:
@@ -152,11 +152,7 @@ def land_runs(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run
 def merge_run(store: RunStore, run_id: int, previous: int | None) -> None:
     """Merge landed run ``run_id`` into the counts and latest records of the
     previous version, then commit the run with its statistics."""
-    spark = store.spark
-    if path_exists(spark, store.path("landed", run_id)):
-        batch = store.landed(run_id)
-    else:
-        batch = spark.createDataFrame([], LANDED_SCHEMA)
+    batch = store.landed(run_id)
     valid = batch.filter(F.col("reason").isNull())
 
     # One aggregate over stored counts and new messages, NULL-safe on all
@@ -267,8 +263,9 @@ def unique_by_run(store: RunStore) -> DataFrame:
 
 def latest_by_uid(store: RunStore) -> DataFrame:
     """Each id's latest record after the last committed run."""
-    last = store.committed_runs()[-1]
-    return store.latest(last).select(*RECORD_COLS, F.col("timestamp").alias("updated_at"))
+    done = store.committed_runs()
+    rows = store.latest(done[-1]) if done else store.spark.createDataFrame([], LATEST_SCHEMA)
+    return rows.select(*RECORD_COLS, F.col("timestamp").alias("updated_at"))
 
 
 def rejects_by_run(store: RunStore) -> DataFrame:

@@ -12,6 +12,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -64,6 +65,11 @@ def replace_table(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{version}")
 
 
+def read_or_empty(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows where nothing was written yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, using the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import encode_record
 from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_messages
-from ledgerline.schema import POSITION_COLS, RECORD_COLS
+from ledgerline.schema import ENVELOPE_SCHEMA, POSITION_COLS, RECORD_COLS
 from ledgerline.storage import path_exists
 
 OUTPUTS = ("ledger", "latest", "forwarded")
@@ -160,6 +160,8 @@ def run_stream(
         writer = writer.queryName(query_name)
     query = writer.start()
     query.awaitTermination()
+    if not store.committed():  # nothing came: leave empty tables
+        process_batch(store, spark.createDataFrame([], ENVELOPE_SCHEMA), -1, outputs)
     return store
 
 

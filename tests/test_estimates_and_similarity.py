@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
@@ -63,16 +65,18 @@ def test_heavy_hitters_bounds(spark, where, request):
         assert abs(est - counts[rec]) <= 0.1 * counts[rec]
 
 
-def test_misra_gries_summary_with_few_counters(spark):
-    # Tiny summaries force many reductions; estimates stay lower bounds within N / (k + 1).
-    rows = [("a",)] * 50 + [("b",)] * 30 + [(str(i),) for i in range(40)] + [(None,)] * 20
-    df = spark.createDataFrame(rows, "id string").repartition(3)
+def test_heavy_hitters_among_more_records_than_are_tracked(spark):
+    # 20,000 records that occur once beside four frequent ones, and room for 1,000.
+    rare = spark.range(20_000).select(F.concat(F.lit("r"), F.col("id")).alias("id"))
+    often = {"a": 3000, "b": 2000, 'quote " and \\': 1500, None: 1000}
+    df = reduce(DataFrame.union, [rare, *(spark.range(n).select(F.lit(k).cast("string").alias("id")) for k, n in often.items())])
     for c in RECORD_COLS[1:]:
         df = df.withColumn(c, F.lit(None).cast("string"))
-    est = sketches.heavy_hitters(df, share=0.2, counters=9)
-    got = {r["id"]: r["est_messages"] for r in est.collect()}
-    assert set(got) >= {"a", "b"}
-    assert 50 - 140 / 10 * 3 <= got["a"] <= 50
+    total, error = 27_500, 3.5 / 2048
+    got = {r["id"]: r["est_messages"] for r in sketches.heavy_hitters(df.repartition(5), share=0.03, tracked=1000).collect()}
+    assert set(got) == set(often)
+    for record, n in often.items():
+        assert n <= got[record] <= n + error * total
 
 
 @pytest.mark.parametrize("where", DIRS)
@@ -175,7 +179,7 @@ def test_probabilistic_seen_filter_keeps_each_record_at_most_once(spark, where,
     unique = Counter(tuple(r) for r in jobs.stage_unique_records(spark, base).collect())
     assert all(n == 1 for n in records.values())
     assert set(records) <= set(unique)
-    # With 2^27 bits and a few thousand records, false positives are very rare.
+    # The filter is sized for one wrongly dropped record in ten thousand.
     assert len(records) >= 0.999 * len(unique)
 
 
@@ -192,3 +196,18 @@ def test_bloom_filter_never_misses_and_rarely_errs():
     SEEN.add(array, held, bits, k)
     assert SEEN.contains(array, held, bits, k).all()
     assert SEEN.contains(array, others, bits, k).mean() < 0.02
+
+
+def test_a_filter_in_several_shards_fails_once_it_is_full(spark, small_dir, scratch_dir):
+    from ledgerline.streaming import seen_filter as SEEN
+
+    envelopes = jobs._envelopes(spark, small_dir)
+    unique = jobs.stage_unique_records(spark, small_dir).count()
+    store = SEEN.SeenStore(spark, f"{scratch_dir}/enough", unique, shard_bits=1 << 10)
+    assert store.shards > 3
+    SEEN.process_seen_batch(store, envelopes, 0)
+    SEEN.process_seen_batch(store, envelopes, 1)
+    assert store.kept().filter("batch_id = 0").count() == unique
+    assert store.kept().filter("batch_id = 1").count() == 0
+    with pytest.raises(ValueError, match="full"):
+        SEEN.process_seen_batch(SEEN.SeenStore(spark, f"{scratch_dir}/small", unique // 2), envelopes, 0)
