@@ -74,13 +74,13 @@ def likeness(a: str, b: str) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(float(PLACES))
 
 
-def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key for each band of a set's fingerprint."""
+def band_keys(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """One key for each band of a set's fingerprint; the set can do without none of them."""
     places = signature(shingles)[: PLACES // BAND_PLACES * BAND_PLACES].reshape(-1, BAND_PLACES).astype(np.uint64)
     keys = np.arange(len(places), dtype=np.uint64)
     for column in places.T:
         keys = wordhash.mix(keys + column)
-    return keys
+    return [(keys, 0)]
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -5,12 +5,17 @@ Candidates come from a partition of the shingle universe. Two sets of at most
 them. All shingles are hashed into segments, so a difference spoils at most
 one segment, and the hashes of whole segments serve as join keys:
 
-* A set with more than ``errors`` non-empty segments indexes just those: one
-  of them is equal in any similar set. This is the cheap allocation.
+* A set with more than ``errors`` non-empty segments needs only ``errors + 1``
+  of them: one is equal in any similar set. It leaves out those that most other
+  sets hold, too, so passages that many texts quote do not bring them together.
 * A set with fewer also indexes the one-deletion neighbourhood of each
   segment. Missing a partner then takes two differences in every segment.
 * If even that leaves a gap, the set's empty segments are keys, too.
 
+Leaving out is safe because all sets rank keys alike. Of the segments that two
+similar sets share, the rarest has all others before it in the order in which
+either set drops keys, and neither drops that many.
+
 Segment counts grow with the size band of a set; a set near the top of its
 band is also indexed in the next one. Sets that share a key fall into one
 cluster, and every cluster is verified exactly: its sets are dealt into blocks
@@ -35,8 +40,9 @@ from ledgerline.plans.components import connected_components
 
 #: Ratio between the largest set sizes of neighbouring bands.
 BAND_RATIO = 1.4
-#: Segments per difference that must be survived; leaves room for empty ones.
-SLACK = 1.15
+#: Segments per difference that must be survived; leaves room for empty ones
+#: and for common ones that are left out.
+SLACK = 1.4
 #: Shingles of a cluster that one block may hold.
 BLOCK_SHINGLES = 1_000_000
 
@@ -51,8 +57,11 @@ def band_tops(largest: int) -> np.ndarray:
     return np.array(tops)
 
 
-def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of one set of distinct shingles; see the module's text."""
+def segment_keys(found: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """Join keys of one set of distinct shingles, for each band that indexes it.
+
+    With them comes the number of keys that the set can do without.
+    """
     largest_partner = len(found) * 100 // percent
     tops = band_tops(largest_partner)
     band = int(np.searchsorted(tops, len(found)))
@@ -60,20 +69,20 @@ def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     for top in tops[band : band + 1 + (largest_partner > tops[band])]:
         errors = 2 * int(top) * (100 - percent) // (100 + percent)
         segments = int((errors + 1) * SLACK)
+        errors = min(errors, len(found) * (100 - percent) // percent)
         home = ((value >> np.uint64(33)) % np.uint64(segments)).astype(np.int64)
         label = wordhash.mix(np.arange(segments, dtype=np.uint64) + np.array([top], np.uint64) * _SALT)
         sums = np.zeros(segments, np.uint64)
         np.add.at(sums, home, value)
         filled = np.bincount(home, minlength=segments) > 0
+        whole = wordhash.mix(sums[filled] ^ label[filled])
         if filled.sum() > errors:
-            keys.append(wordhash.mix(sums[filled] ^ label[filled]))
+            keys.append((whole, int(filled.sum()) - errors - 1))
             continue
-        if 2 * filled.sum() > errors:
-            keys.append(wordhash.mix(sums[filled] ^ label[filled]))
-        else:
-            keys.append(wordhash.mix(sums ^ label))
-        keys.append(wordhash.mix((sums[home] - value) ^ label[home]))
-    return np.concatenate(keys)
+        if 2 * filled.sum() <= errors:
+            whole = wordhash.mix(sums ^ label)
+        keys.append((np.concatenate([whole, wordhash.mix((sums[home] - value) ^ label[home])]), 0))
+    return keys
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -106,31 +115,47 @@ def _index(size: int, percent: int, keys_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
-            keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            keys, owners, spares = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
             for found in _sets(batch.column("text"), size):
                 name = _set_id(found)
-                if name is not None and name not in seen:
-                    seen.add(name)
-                    keys.append(np.unique(keys_of(found, percent)))
+                if name is None or name in seen:
+                    continue
+                seen.add(name)
+                for band, (own, spare) in enumerate(keys_of(found, percent)):
+                    keys.append(np.unique(own))
                     owners.append(np.full(len(keys[-1]), name))
-            yield pa.record_batch(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["key", "set_id"]
-            )
+                    spares.append(np.full(len(keys[-1]), 2 * spare + band, np.int32))
+            columns = [np.concatenate(keys).view(np.int64), np.concatenate(owners), np.concatenate(spares)]
+            yield pa.record_batch([pa.array(c) for c in columns], ["key", "set_id", "spare"])
 
     return run
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``lengths`` of them, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the same sets as all similar pairs do.
 
-    Breadth-first: each reached set is compared with all sets of a fitting
-    size at once, and sets already reached are not linked again.
+    Breadth-first: each reached set is compared with the sets not yet reached
+    that have a fitting size and share one of its rarest shingles. Similar sets
+    always do: no set can miss more shingles than the rarest ones less one.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1].astype(np.int32)
-    marks, reached, links = np.zeros(len(codes), np.uint8), np.zeros(len(order), bool), []
+    starts = np.cumsum(sizes) - sizes
+    _, codes, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    codes = np.argsort(np.argsort(counts, kind="stable"))[codes]  # rare shingles first
+    owners = np.repeat(np.arange(len(order)), sizes)
+    codes = codes[np.lexsort((codes, owners))]
+    rarest = sizes + 1 + -sizes * percent // 100
+    entries = _runs(starts, rarest)
+    holders = owners[entries][np.argsort(codes[entries], kind="stable")]
+    held = np.bincount(codes[entries], minlength=len(counts))
+    lists = np.cumsum(held) - held
+    marks, reached, links = np.zeros(len(counts), np.uint8), np.zeros(len(order), bool), []
     for root in range(len(order)):
         queue = [] if reached[root] else [root]
         reached[root] = True
@@ -140,12 +165,18 @@ def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             high = int(np.searchsorted(sizes, sizes[at] * 100 // percent, "right"))
             if reached[low:high].all():
                 continue
-            own = codes[bounds[at] : bounds[at + 1]]
+            own = codes[starts[at] : starts[at] + sizes[at]]
+            near = np.zeros(len(order), bool)
+            near[holders[_runs(lists[own[: rarest[at]]], held[own[: rarest[at]]])]] = True
+            near = np.flatnonzero(near[low:high] & ~reached[low:high]) + low
+            if not len(near):
+                continue
             marks[own] = 1
-            common = np.add.reduceat(marks[codes[bounds[low] : bounds[high]]], bounds[low:high] - bounds[low], dtype=np.int64)
+            common = np.add.reduceat(
+                marks[codes[_runs(starts[near], sizes[near])]], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64
+            )
             marks[own] = 0
-            similar = 100 * common >= percent * (sizes[at] + sizes[low:high] - common)
-            for new in np.flatnonzero(similar & ~reached[low:high]) + low:
+            for new in near[100 * common >= percent * (sizes[at] + sizes[near] - common)]:
                 reached[new] = True
                 links.append((order[at], order[new]))
                 queue.append(int(new))
@@ -184,8 +215,9 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys
     component; a repeated doc_id gives one row each time. An empty table gives
     an empty result.
 
-    ``keys_of(shingles, percent)`` gives the join keys of a set; similar sets
-    that share none are only found through others. Sets are named by 64-bit hashes: n distinct sets give about n * n / 2**65
+    ``keys_of(shingles, percent)`` gives the join keys of a set as
+    :func:`segment_keys` does; similar sets that share none are only found
+    through others. Sets are named by 64-bit hashes: n distinct sets give about n * n / 2**65
     false matches.
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
@@ -197,10 +229,18 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys
         measured.filter("set_id is not null").groupBy("set_id")
         .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"))
     )
-    by_key = Window.partitionBy("key").orderBy("set_id")
+    same_key = Window.partitionBy("key")
+    common = (
+        texts.mapInArrow(_index(words, percent, keys_of), "key bigint, set_id bigint, spare int")
+        .select("*", F.count("*").over(same_key).alias("n"),
+                F.min("set_id").over(same_key).alias("least"), F.max("set_id").over(same_key).alias("most"))
+        .filter("least != most").select("key", "set_id", "spare", "n").distinct()
+    )
+    most_common_first = Window.partitionBy("set_id", "spare").orderBy(F.desc("n"), "key")
     shared = (
-        texts.mapInArrow(_index(words, percent, keys_of), "key bigint, set_id bigint")
-        .select("set_id", F.first("set_id").over(by_key).alias("first"))
+        common.withColumn("place", F.row_number().over(most_common_first))
+        .filter("place > shiftright(spare, 1)")
+        .select("set_id", F.min("set_id").over(same_key).alias("first"))
         .filter("set_id != first")
         .select(F.col("first").alias("src"), F.col("set_id").alias("dst"))
         .distinct()
@@ -239,7 +279,7 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return similar_text_groups(read_table(spark, folder, "documents", "doc_id", "text"), words=3, percent=90)
 
 
-def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 90) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the row with the smallest doc_id of each group of similar texts.
 
     All columns stay. Rows without doc_id are all kept; of a repeated doc_id

@@ -10,7 +10,7 @@ import numpy as np
 from ledgerline.llm import wordhash
 from ledgerline.llm.decontaminate import contaminated, drop_contaminated
 from ledgerline.llm.minhash import near_duplicates, signature
-from ledgerline.llm.set_join import keep_one_of_each_group, segment_keys, similar_text_groups
+from ledgerline.llm.set_join import forest, keep_one_of_each_group, segment_keys, similar_text_groups
 
 
 def texts(n: int, seed: int) -> list[str | None]:
@@ -57,13 +57,45 @@ def test_groups_of_odd_tables(spark):
     assert similar_text_groups(docs.limit(0)).collect() == []
 
 
+def needed_keys(shingles: np.ndarray, percent: int, common: int) -> set[int]:
+    """Keys of a set without those it can spare; ``common`` picks an order of all keys."""
+    left = set()
+    for keys, spare in segment_keys(shingles, percent):
+        left.update(sorted(np.unique(keys).tolist(), key=lambda k: hash((k, common)))[spare:])
+    return left
+
+
 def test_similar_sets_always_share_a_key():
     rng = np.random.default_rng(1)
     for percent in (80, 90):
         for size in [*range(5, 60), 300, 1000]:
             base = rng.integers(0, 1 << 62, size).astype(np.uint64)
             for gone in range(size * (100 - percent) // 100 + 1):
-                assert np.intersect1d(segment_keys(base, percent), segment_keys(base[gone:], percent)).size
+                # Whatever keys are common, those left when each set drops its most common ones still meet.
+                left = [needed_keys(part, percent, common=gone) for part in (base, base[gone:])]
+                assert left[0] & left[1]
+
+
+def test_forest_connects_what_all_pairs_connect():
+    rng = np.random.default_rng(6)
+    common, sets = rng.integers(0, 1 << 62, 30).astype(np.uint64), []
+    for _ in range(150):
+        new = rng.integers(0, 1 << 62, int(rng.choice([1, 4, 20, 80]))).astype(np.uint64)
+        base = sets[rng.integers(len(sets))] if sets and rng.random() < 0.6 else np.union1d(new, common)
+        sets.append(np.union1d(base[rng.random(len(base)) > 0.05], new[:2]))
+
+    def groups(links):
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        return len(set(label)), [label.index(x) for x in label]
+
+    for percent in (80, 90):
+        pairs = [(a, b) for a in range(len(sets)) for b in range(a)
+                 if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
+        links = forest(sets, percent)
+        assert groups(links) == groups(pairs)
+        assert len(links) == len(sets) - groups(pairs)[0]
 
 
 def test_fingerprints_estimate_similarity():
