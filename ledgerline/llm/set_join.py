@@ -254,9 +254,12 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys
     blocks = clustered.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("n_blocks")
     )
+    # Written out, the few clustered sets have a known size, by which Spark chooses
+    # between sending them to the texts and shuffling all texts.
+    placed = materialize(clustered.join(blocks, "cluster").select("cluster", "n_blocks", "set_id", "id"), "cluster-blocks")
     own, other = F.pmod(F.hash("set_id"), "n_blocks"), F.col("other")
     links = (
-        clustered.join(blocks, "cluster").join(texts, "id")
+        placed.join(texts, "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select("cluster", F.format_string("%d-%d", F.least(own, other), F.greatest(own, other)).alias("blocks"), "set_id", "text")
         .repartition("cluster", "blocks").sortWithinPartitions("cluster", "blocks")
@@ -286,7 +289,7 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -
     that is kept, every row is.
     """
     groups = similar_text_groups(docs.select("doc_id", "text"), words, percent)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    dropped = materialize(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
