@@ -43,6 +43,8 @@ BAND_RATIO = 1.4
 #: Segments per difference that must be survived; leaves room for empty ones
 #: and for common ones that are left out.
 SLACK = 1.4
+#: Keys that a task gathers before it hands them on.
+KEYS_PER_BATCH = 100_000
 #: Shingles of a cluster that one block may hold.
 BLOCK_SHINGLES = 1_000_000
 
@@ -111,22 +113,31 @@ def _measure(size: int):
     return run
 
 
+def _key_batch(parts: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+    sizes = [len(keys) for keys, _, _ in parts]
+    keys = np.concatenate([np.empty(0, np.uint64), *(keys for keys, _, _ in parts)]).view(np.int64)
+    names = np.repeat(np.array([name for _, name, _ in parts], np.int64), sizes)
+    spares = np.repeat(np.array([spare for _, _, spare in parts], np.int32), sizes)
+    return pa.record_batch([pa.array(keys), pa.array(names), pa.array(spares)], ["key", "set_id", "spare"])
+
+
 def _index(size: int, percent: int, keys_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are indexed once
+        parts, waiting = [], 0
         for batch in batches:
-            keys, owners, spares = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
             for found in _sets(batch.column("text"), size):
                 name = _set_id(found)
                 if name is None or name in seen:
                     continue
                 seen.add(name)
-                for band, (own, spare) in enumerate(keys_of(found, percent)):
-                    keys.append(np.unique(own))
-                    owners.append(np.full(len(keys[-1]), name))
-                    spares.append(np.full(len(keys[-1]), 2 * spare + band, np.int32))
-            columns = [np.concatenate(keys).view(np.int64), np.concatenate(owners), np.concatenate(spares)]
-            yield pa.record_batch([pa.array(c) for c in columns], ["key", "set_id", "spare"])
+                for band, (keys, spare) in enumerate(keys_of(found, percent)):
+                    parts.append((np.unique(keys), name, 2 * spare + band))
+                    waiting += len(parts[-1][0])
+                if waiting >= KEYS_PER_BATCH:
+                    yield _key_batch(parts)
+                    parts, waiting = [], 0
+        yield _key_batch(parts)
 
     return run
 
