@@ -1,20 +1,18 @@
 """Find passages of benchmark items in documents.
 
-Every item is compared with document windows of its own length in words. A
-window's fingerprint is the SimHash of its weighted word shingles. A
-multi-index over blocks of the fingerprint's bits yields every item within a
-Hamming radius of it, and the shingles that the two really share decide.
-
-Shingles that occur in few items weigh more. Only windows whose shared
-shingles could reach the needed weight get a fingerprint, so a document
-without benchmark text costs one table look-up per word.
+Every item is compared with all document windows of its own length in words, by
+the weight of the word shingles that the two share. Shingles that occur in few
+items weigh more.
+
+An item can only reach the needed weight in a text that holds one of its
+rarest shingles, so these alone are looked up, and nothing is missed. A
+document without benchmark text costs one table look-up per word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +24,13 @@ from ledgerline.llm.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Fingerprints of 64 bits that differ in at most RADIUS bits are compared in full.
-RADIUS, BLOCK_BITS = 15, 16
 #: Items that one pass over the documents looks for; more items take more passes.
 ITEMS_PER_PASS = 2000
 _FILTER_BITS = 20
 
 
 class BenchmarkIndex:
-    """Shingles, weights and fingerprints of a bounded number of items."""
+    """Shingles and weights of a bounded number of items."""
 
     def __init__(self, texts: list[str | None]) -> None:
         blocks = list(wordhash.words(pa.array(texts, pa.string())))
@@ -42,30 +38,21 @@ class BenchmarkIndex:
         self.items = [i for i, h in enumerate(hashes) if len(h) >= SHINGLE_WORDS]
         found = [np.unique(wordhash.shingles(hashes[i], SHINGLE_WORDS)) for i in self.items]
         self.known, holders = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-        self.new_weight = np.log1p(float(max(1, len(found))))
         self.weights = np.log1p(len(found) / holders) if len(found) else np.empty(0)
         self.found = [np.searchsorted(self.known, f) for f in found]
         self.totals = np.array([self.weights[f].sum() for f in self.found])
         self.sizes = np.array([len(hashes[i]) - SHINGLE_WORDS + 1 for i in self.items], np.int64)
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.known & np.uint64((1 << _FILTER_BITS) - 1)] = True
-        self.prints = np.array([
-            self.fingerprints(wordhash.shingles(hashes[i], SHINGLE_WORDS), np.zeros(1, np.int64), n)[0]
-            for i, n in zip(self.items, self.sizes, strict=True)
-        ], np.uint64)
-        # With four blocks, one block of any two close fingerprints differs in at most RADIUS // 4 bits.
-        near = range(RADIUS * BLOCK_BITS // 64 + 1)
-        masks = np.array([sum(1 << b for b in bits) for k in near for bits in combinations(range(BLOCK_BITS), k)], np.uint64)
-        self.tables = []
-        for shift in range(0, 64, BLOCK_BITS):
-            values = (self._block(self.prints, shift)[:, None] ^ masks).ravel().astype(np.int64)
-            order = np.argsort(values, kind="stable")
-            ends = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))
-            self.tables.append((shift, ends, (order // len(masks)).astype(np.int32)))
-
-    @staticmethod
-    def _block(prints: np.ndarray, shift: int) -> np.ndarray:
-        return (prints >> np.uint64(shift)) & np.uint64((1 << BLOCK_BITS) - 1)
+        # Without any of its rarest shingles, which hold just over the weight that may be missing, an item is not there.
+        rarest = []
+        for places, total in zip(self.found, self.totals, strict=True):
+            order = places[np.argsort(-self.weights[places], kind="stable")]
+            rarest.append(order[: np.searchsorted(np.cumsum(self.weights[order]), (1 - MIN_SIMILARITY + 1e-6) * total) + 1])
+        shingle = np.concatenate([np.empty(0, np.int64), *rarest])
+        order = np.argsort(shingle, kind="stable")
+        self.holders = np.repeat(np.arange(len(rarest)), [len(r) for r in rarest])[order]
+        self.ends = np.searchsorted(shingle[order], np.arange(len(self.known) + 1))
 
     def places(self, shingles: np.ndarray) -> np.ndarray:
         """For each shingle its number in the index, or -1."""
@@ -76,50 +63,53 @@ class BenchmarkIndex:
             out[at] = np.where(self.known[place] == shingles[at], place, -1)
         return out
 
-    def fingerprints(self, shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-        """SimHashes of the windows of ``size`` shingles at ``starts``."""
-        place = self.places(shingles)
-        weight = np.where(place < 0, self.new_weight, self.weights[place] if len(self.weights) else 0)
-        bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1)
-        sums = np.concatenate([np.zeros((1, 64)), np.cumsum(np.where(bits, weight[:, None], -weight[:, None]), axis=0)])
-        return np.packbits(sums[starts + size] > sums[starts], axis=1).view(np.uint64).ravel()
-
-    def near(self, prints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-        """Pairs of a window and an item of its size within the radius."""
-        pairs = set()
-        for shift, ends, items in self.tables:
-            value = self._block(prints, shift).astype(np.int64)
-            counts = ends[value + 1] - ends[value]
-            window = np.repeat(np.arange(len(prints)), counts)
-            item = items[np.repeat(ends[value] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-            close = (np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS) & (self.sizes[item] == size)
-            pairs.update(zip(window[close].tolist(), item[close].tolist(), strict=True))
-        return iter(pairs)
-
-    def search(self, words: np.ndarray, shingles: np.ndarray, place: np.ndarray) -> dict[int, tuple[float, int]]:
+    def best_window(self, item: int, at: np.ndarray, place: np.ndarray, n: int) -> tuple[float, int]:
+        """Largest similarity of ``item`` with a window of a text of ``n`` shingles, and where the first such window starts.
+
+        ``at`` are the positions of known shingles in the text, in order, and ``place`` their numbers in the index.
+        """
+        # A text slightly shorter than the item is one window.
+        span = min(int(self.sizes[item]), n)
+        own = np.isin(place, self.found[item])
+        at, place = at[own], place[own]
+        # A shingle counts in the windows in which it occurs first: those that start after its last occurrence.
+        order = np.lexsort((at, place))
+        again = np.flatnonzero(place[order][1:] == place[order][:-1]) + 1
+        after = np.zeros(len(at), np.int64)
+        after[order[again]] = at[order[again - 1]] + 1
+        first, last = np.maximum(after, at - span + 1), np.minimum(at, n - span)
+        real = first <= last
+        weight = self.weights[place[real]]
+        starts = np.concatenate([first[real], last[real] + 1])
+        order = np.argsort(starts, kind="stable")
+        sums = np.cumsum(np.concatenate([weight, -weight])[order])
+        starts = starts[order]
+        whole = np.append(starts[1:] != starts[:-1], True)
+        starts, sums = starts[whole], sums[whole]
+        start = int(starts[np.argmax(sums >= sums.max() - 1e-9)])
+        both = np.unique(place[(at >= start) & (at < start + span)])
+        return float(self.weights[both].sum() / self.totals[item]), start
+
+    def search(self, place: np.ndarray) -> dict[int, tuple[float, int]]:
         """Items found in one text, each with its best similarity and the word where it starts.
 
-        ``shingles`` are those of the text's ``words`` and ``place`` their numbers in the index.
+        ``place`` has the numbers of the text's shingles in the index.
         """
-        best: dict[int, tuple[float, int]] = {}
-        shared = np.concatenate([[0.0], np.cumsum(np.where(place < 0, 0.0, self.weights[place]))])
-        for size in np.unique(self.sizes).tolist():
-            # A text slightly shorter than the item is one window.
-            span = min(size, len(shingles))
-            need = MIN_SIMILARITY * self.totals[self.sizes == size].min() - 1e-9
-            starts = np.flatnonzero(shared[span:] - shared[:-span] >= need)
-            for i in range(0, len(starts), 4096):
-                some = starts[i : i + 4096]
-                for run in np.split(some, np.flatnonzero(np.diff(some) > span) + 1):
-                    low = int(run[0])
-                    prints = self.fingerprints(shingles[low : int(run[-1]) + span], run - low, span)
-                    for window, item in self.near(prints, size):
-                        start = int(run[window])
-                        both = np.intersect1d(place[start : start + span], self.found[item])
-                        similarity = float(self.weights[both].sum() / self.totals[item])
-                        if similarity >= MIN_SIMILARITY - 1e-9:
-                            best[item] = max(best.get(item, (0.0, 0)), (min(1.0, similarity), -start))
-        return {self.items[item]: (similarity, -start) for item, (similarity, start) in best.items()}
+        at = np.flatnonzero(place >= 0)
+        known = place[at]
+        held = np.unique(known)
+        counts = self.ends[held + 1] - self.ends[held]
+        near = self.holders[np.repeat(self.ends[held] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        out = {}
+        for item in np.unique(near).tolist():
+            need = MIN_SIMILARITY - 1e-9
+            own = self.found[item]
+            at_held = np.minimum(np.searchsorted(held, own), len(held) - 1)
+            if self.weights[own[held[at_held] == own]].sum() >= need * self.totals[item]:
+                similarity, start = self.best_window(item, at, known, len(place))
+                if similarity >= need:
+                    out[self.items[item]] = min(1.0, similarity), start
+        return out
 
     def find(self, column: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """Row, item, similarity and first word of all items found in the texts of a batch."""
@@ -133,7 +123,7 @@ class BenchmarkIndex:
                 low, high = int(block.bounds[i]), int(block.bounds[i + 1])
                 end = high - SHINGLE_WORDS + 1
                 if end > low and (place[low:end] >= 0).any():
-                    for item, (similarity, start) in self.search(block.hashes[low:high], shingles[low:end], place[low:end]).items():
+                    for item, (similarity, start) in self.search(place[low:end]).items():
                         yield block.first + i, item, similarity, start
 
 

@@ -138,3 +138,13 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and {3, 4, 90, 91} <= {r.doc_id for r in clean.collect()} <= {1, 3, 4, 90, 91}
     assert contaminated(docs, benchmark.limit(0)).collect() == contaminated(docs.limit(0), benchmark).collect() == []
+
+
+def test_every_item_with_just_enough_in_common_is_found(spark):
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(9000)}" for _ in range(40)] for _ in range(200)]
+    # Seven of an item's 36 shingles hold one of the two new words.
+    docs = [["before"] * 9 + w[:1] + ["new"] + w[2:20] + ["new"] + w[21:] + ["after"] * 9 for w in items]
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} bigint, text string")
+    found = contaminated(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, round(r.similarity, 6)) for r in found) == [(i, i, round(29 / 36, 6)) for i in range(200)]
