@@ -24,7 +24,11 @@ from ledgerline.llm.tables import read_table
 PROFILE_SIZE = 500
 #: Labelled texts that each language's profile is learned from, at most.
 TEXTS_PER_LANGUAGE = 3000
-#: Texts that share less with the best profile are in none of the languages.
+#: A text is in none of the languages if its score is below this share of what labelled texts of its length typically have ...
+TYPICAL_SHARE = 0.5
+#: ... and below what all but this share of them have, which keeps short texts, whose scores vary.
+LOW_SHARE = 0.01
+#: The least score where no labelled text is held out to learn from.
 MIN_SCORE = 0.1
 UNDETERMINED = "und"
 
@@ -149,14 +153,48 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def learn_limits(labelled: DataFrame, profiles: dict[str, list[int]]) -> dict[int, float]:
+    """Least score of a text in one of the languages, for each bit length of its number of characters.
+
+    ``labelled`` has text and lang, and taught the ``profiles`` nothing. Every text
+    is scored whole and by its beginnings of 1, 2, 4 and so on characters, so
+    lengths that few texts have get a limit too.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = Classifier(profiles)
+        for batch in batches:
+            parts = (text[: 1 << k] for text in batch.column("text").to_pylist() for k in range(len(text).bit_length() + 1))
+            scored = ((len(part).bit_length(), *classifier.predict(part)) for part in parts)
+            found = [(length, score) for length, name, score in scored if name != UNDETERMINED]
+            yield pa.record_batch([pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.float64())], ["length", "score"])
+
+    texts = labelled.filter("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"))
+    typical, low = F.percentile_approx("score", 0.5), F.percentile_approx("score", LOW_SHARE)
+    rows = texts.mapInArrow(run, "length int, score double").groupBy("length").agg(F.least(typical * TYPICAL_SHARE, low).alias("limit")).collect()
+    return {row.length: row.limit for row in rows}
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or in none of the languages of the labels.
 
-    Profiles are learned from ``docs`` itself; ``folder`` is not read. Returns
-    the columns of ``docs``.
+    Profiles are learned from ``docs`` itself, and the least scores from a
+    quarter of it by profiles of the rest; ``folder`` is not read. Returns the
+    columns of ``docs``.
     """
-    found = with_language(docs, learn_profiles(docs))
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE)).select(*docs.columns)
+    limits = learn_limits(docs.filter(held_out()), learn_profiles(docs.filter(~held_out())))
+    profiles, longest = learn_profiles(docs), max(limits, default=0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = Classifier(profiles)
+        for batch in batches:
+            kept = []
+            for text in batch.column("text").to_pylist():
+                name, score = classifier.predict(text)
+                kept.append(name != UNDETERMINED and score >= limits.get(min(len(text).bit_length(), longest), MIN_SCORE))
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

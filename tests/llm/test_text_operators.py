@@ -31,6 +31,23 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark):
     assert keep_known_languages(spark, docs.limit(0), "").collect() == []
 
 
+# Made up for the test: random letters and digits.
+NOISE = [" ".join("".join(random.Random(9 * i + k).choices(symbols, k=7)) for k in range(60)) for i, symbols in enumerate((string.ascii_lowercase, "0123456789abcdef"))]
+FOREIGN = [
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+    "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+]
+
+
+def test_other_languages_and_noise_are_dropped(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    known = ["The end", "Der Hund", "All human beings are born free and equal in dignity and rights.", "Alle Menschen sind frei und gleich an Würde und Rechten geboren."]
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(known + FOREIGN + NOISE)], "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in keep_known_languages(spark, docs.unionByName(added), "").collect()}
+    assert kept == {r.doc_id for r in docs.filter("text rlike '[A-Za-z]'").collect()} | {-1 - i for i in range(len(known))}
+
+
 def test_equal_distances_go_to_the_first_language():
     assert Classifier({"b": [5], "a": [5]}).predict("zzz")[0] == "a"
 
