@@ -1,9 +1,10 @@
 """Extract the main text of web pages by what the pages of a host have in common.
 
-Every page scores its containers by the running text they hold. The pages of a
-host vote with these scores on generalised paths (the last few tags with their
-classes, digits removed), and each page is then read again at the path that
-won, so a page with little text of its own is read as its neighbours are.
+Every page names the lowest container that holds nearly all of its running text,
+with the heading above it. The pages of a host vote with these on generalised
+paths (the last few tags with their classes, digits removed), and each page is
+then read again at the path that won, so a page with little text of its own is
+read as its neighbours are.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from ledgerline.llm.tables import read_table
 
 #: Levels of a generalised path.
 PATH_LEVELS = 3
+#: Share of a page's running text that its main container holds at least.
+NEARLY_ALL = 0.9
 #: Parts that the pages of one host are dealt into, so a large host takes many tasks.
 HOST_PARTS = 32
 
@@ -36,6 +39,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements that can hold a whole article; others hold a paragraph, a list or a table.
+CONTAINERS = frozenset("article center div main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that never hold an article's text.
 LEFT_OUT = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template video audio".split())
 #: Words in a class, id or role that mark what surrounds an article.
@@ -142,28 +148,44 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
-def scores(elements: list[Element], blocks: list[Block]) -> dict[str, float]:
-    """Each container path's share of the page's running text.
+def main_path(elements: list[Element], blocks: list[Block]) -> str | None:
+    """Path of the lowest container that holds nearly all of the page's running text, less what is link text.
 
-    A block counts for the container around its paragraph, less what is link text.
+    A container within an article stands for the whole article, and one below
+    the page's main heading for what holds both, so that headings and leads in
+    containers of their own belong to it. None if the page has no such text.
     """
-    found: dict[str, float] = {}
+    weights, headings = [0] * len(elements), []
     for block in blocks:
-        holder = elements[block.place]
-        if not holder.outside:
-            container = elements[holder.parent] if holder.parent > 0 and holder.tag not in ("article", "main", "body") else holder
-            weight = max(0, len(block.text) - 2 * block.link_chars)
-            found[container.path] = found.get(container.path, 0.0) + weight
-    total = sum(found.values())
-    return {path: weight / total for path, weight in found.items() if weight} if total else {}
+        holder, weight = elements[block.place], len(block.text) - 2 * block.link_chars
+        if weight > 0 and not holder.outside:
+            weights[block.place] += weight
+            if holder.tag in HEADINGS:
+                headings.append((holder.tag, block.place))
+    for i in range(len(elements) - 1, 0, -1):
+        weights[elements[i].parent] += weights[i]
+    if not weights[0]:
+        return None
+
+    def upwards(place: int) -> list[int]:
+        found = [place]
+        while found[-1]:
+            found.append(elements[found[-1]].parent)
+        return found
+
+    # Containers with more than half of the text lie within each other, the lowest last.
+    best = max(i for i, e in enumerate(elements) if weights[i] >= NEARLY_ALL * weights[0] and (not i or e.tag in CONTAINERS))
+    if headings and min(headings)[1] < best:
+        beside = set(upwards(min(headings)[1]))
+        best = next(i for i in upwards(best) if i in beside)
+    return elements[next((i for i in upwards(best) if elements[i].tag == "article"), best)].path
 
 
 def text_at(elements: list[Element], blocks: list[Block], path: str | None) -> str:
     """Text below the containers at ``path``, a line for each block; without
     such a container, below the page's own best one."""
     if not any(e.path == path and not e.outside for e in elements):
-        own = scores(elements, blocks)
-        path = max(sorted(own), key=own.__getitem__) if own else None
+        path = main_path(elements, blocks)
     inside = []
     for element in elements:
         inside.append(not element.outside and (element.path == path or element.parent >= 0 and inside[element.parent]))
@@ -172,12 +194,13 @@ def text_at(elements: list[Element], blocks: list[Block], path: str | None) -> s
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes: dict[tuple[str, str], float] = {}
+        votes: dict[tuple[str, str], int] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            for path, share in scores(*parse(html or "")).items():
-                votes[host, path] = votes.get((host, path), 0.0) + share
+            path = main_path(*parse(html or ""))
+            if path is not None:
+                votes[host, path] = votes.get((host, path), 0) + 1
         yield pa.record_batch(
-            [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()), pa.array(votes.values(), pa.float64())],
+            [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()), pa.array(votes.values(), pa.int64())],
             ["host", "path", "votes"],
         )
 
@@ -198,10 +221,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     read = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
-    votes = read.select("host", "html").mapInArrow(_vote, "host string, path string, votes double")
-    # Rounded sums, so that the order of addition never decides a tie.
+    votes = read.select("host", "html").mapInArrow(_vote, "host string, path string, votes bigint")
     winners = (
-        votes.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
+        votes.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
         .groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     )

@@ -112,6 +112,20 @@ def test_pages_are_read_as_their_host_is(spark):
     assert found[7] == ("", 0) and found[8] == ("Tiny", 4)
 
 
+SPLIT = {
+    "http://a.example/": "<article><h1>Head</h1><div class=lead><p>What it says in short.</p></div><div class=body>{}</div></article>",
+    "http://b.example/": "<div class=post><h2>Head</h2><div class=lead>What it says in short.</div><div class=body>{}</div></div><div class=more>More</div>",
+    "http://c.example/": "<article><h1>Head</h1><p>What it says in short.</p><ul>{}</ul></article>",
+}
+
+
+def test_articles_split_over_containers_are_read_whole(spark):
+    long = [f"Part {n} has many more words than all that stands above it." for n in range(9)]
+    rows = [(n, url, html.format("".join(f"<li>{t}</li>" if "<ul>" in html else f"<p>{t}</p>" for t in long))) for n, (url, html) in enumerate(SPLIT.items())]
+    found = {r.page_id: r.text.split("\n") for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {n: ["Head", "What it says in short.", *long] for n in range(3)}
+
+
 @pytest.mark.parametrize("html", ["<", "<p", "a<b", "<p class='x", "</p></div>", "<!-- open", "<script>x", "<li><li><ul><li>x"])
 def test_broken_markup_is_read(html):
     from ledgerline.llm.html_text import parse, text_at
