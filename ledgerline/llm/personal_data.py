@@ -32,6 +32,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of a bank account number, by its country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?0[0-9]{1,4}\)?(?:[ /-]?[0-9]{2,}){2,5}(?![0-9.-])")
 _IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _CONTEXT = {
@@ -80,6 +91,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         free = max(free, text.rfind("@", 0, at) + 1 if at > 0 else 0)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    at = 0
+    while m := _IBAN.search(text, at):
+        # Words in capitals and numbers may follow the account; a country not listed has all of them checked.
+        length, end = _IBAN_LENGTHS.get(m[0][:2]), m.end()
+        places = [i for i in range(*m.span()) if text[i] != " "]
+        if length and length <= len(places):
+            end = places[length - 1] + 1
+        if (not length or length <= len(places)) and mod_97(text[m.start() : end].replace(" ", "")):
+            yield m.start(), end
+            at = end
+        else:
+            # What only looks like the start of an account may stand before one.
+            at = m.start() + 1
+
+
 def _proposed(text: str) -> Iterator[tuple[int, int, str, float]]:
     for start, end in _emails(text):
         yield start, end, "email", 0.9
@@ -93,9 +120,8 @@ def _proposed(text: str) -> Iterator[tuple[int, int, str, float]]:
     for m in _PHONE.finditer(text):
         if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield *m.span(), "phone", 0.7
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield *m.span(), "iban", 0.9
+    for start, end in _accounts(text):
+        yield start, end, "iban", 0.9
     for m in _LOCAL_PHONE.finditer(text):
         if 9 <= sum(c.isdigit() for c in m[0]) <= 12:
             yield *m.span(), "local_phone", 0.4

@@ -64,6 +64,14 @@ def test_personal_data_needs_its_checks():
     assert personal_spans("a" * 300_000 + "@") == personal_spans("1" * 100_000) == []
 
 
+@pytest.mark.parametrize("text", ["{} BIC COBADEFFXXX", "{} 2024", "REF AB12 {} AND MORE", "{} {}", "{}"])
+def test_accounts_are_found_between_capitals_and_numbers(text):
+    # Account numbers made up for examples, as printed in groups and in one piece.
+    for account in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"):
+        line = text.replace("{}", account)
+        assert [line[s.start : s.end] for s in personal_spans(line) if s.kind == "iban"] == [account] * text.count("{}")
+
+
 def test_personal_data_keeps_every_row(spark):
     docs = spark.createDataFrame([(1, "x@y.example", "en", "f"), (1, "x@y.example", "en", "f"), (None, None, None, None)], ROWS)
     assert sorted(len(r.found) for r in with_personal_data(docs).collect()) == [0, 1, 1]
