@@ -9,7 +9,7 @@ and are the same on every machine, so they may be stored and joined on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,17 +28,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _tables() -> tuple[np.ndarray, np.ndarray]:
-    space = np.zeros(256, bool)
-    space[[32, *range(9, 14)]] = True
-    value = np.arange(1, 257, dtype=np.uint64)
-    value[65:91] = value[97:123]
-    value = mix(value * _BASE)
-    value[space] = 0
-    return space, value
+@dataclass
+class Bytes:
+    """For every byte whether it stands between words, and its value in a hash."""
+
+    between: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def split_at(cls, between: Iterable[int]) -> Bytes:
+        """Words are what the bytes ``between`` leave; A-Z count as a-z."""
+        gap = np.zeros(256, bool)
+        gap[list(between)] = True
+        value = np.arange(1, 257, dtype=np.uint64)
+        value[65:91] = value[97:123]
+        value = mix(value * _BASE)
+        value[gap] = 0
+        return cls(gap, value)
 
 
-IS_SPACE, BYTE_VALUE = _tables()
+WHITE_SPACE = Bytes.split_at([32, *range(9, 14)])
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -89,7 +98,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), at
 
 
-def words(column: pa.Array) -> Iterator[Words]:
+def words(column: pa.Array, kinds: Bytes = WHITE_SPACE) -> Iterator[Words]:
     """Hash the words of all rows, a block of rows at a time."""
     data, offsets = utf8(column)
     powers, first = _Powers(), 0
@@ -97,7 +106,7 @@ def words(column: pa.Array) -> Iterator[Words]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
         low, high = int(offsets[first]), int(offsets[last])
         inside = np.zeros(high - low + 2, np.int8)
-        inside[1:-1] = ~IS_SPACE[data[low:high]]
+        inside[1:-1] = ~kinds.between[data[low:high]]
         begins = np.diff(inside) == 1
         finishes = np.diff(inside) == -1
         # A word also ends where its row does.
@@ -106,20 +115,20 @@ def words(column: pa.Array) -> Iterator[Words]:
         begins[cuts] = finishes[cuts] = True
         starts, ends = np.flatnonzero(begins) + low, np.flatnonzero(finishes) + low
         yield Words(
-            first, last, _hash_words(data, starts, ends, powers),
+            first, last, _hash_words(data, starts, ends, powers, kinds.value),
             np.searchsorted(starts, offsets[first : last + 1]), data, starts, ends,
         )
         first = last
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers, value: np.ndarray) -> np.ndarray:
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + BLOCK_BYTES, "right")))
         low, high = int(starts[i]), int(ends[j - 1])
         up, down = powers.upto(high - low)
         at = starts[i:j] - low
-        out[i:j] = np.add.reduceat(BYTE_VALUE[data[low:high]] * up, at) * down[at]
+        out[i:j] = np.add.reduceat(value[data[low:high]] * up, at) * down[at]
         i = j
     return mix(out)
 
