@@ -34,6 +34,8 @@ PASS_BYTES = 1 << 21
 GROUP, SEGMENT_VALUES = 256, 1 << 22
 #: Documents of a segment, at most, and of a block.
 SEGMENT_ROWS, BLOCK = 4096, 16
+#: Random directions by which similar documents are told from others.
+SIGNS = 12
 #: What a term's first occurrence and a document's length count for.
 SCALE, SATURATION = 1_000_000_000, 8
 
@@ -85,12 +87,17 @@ def _holders(known: np.ndarray):
 class Segment:
     """Values of a group's terms in some documents, and the blocks of each term's list."""
 
-    def __init__(self, values: np.ndarray) -> None:
+    def __init__(self, n_terms: int, n_docs: int, term: np.ndarray, doc: np.ndarray, value: np.ndarray) -> None:
         # Documents whose values point the same way come together.
-        signs = (wordhash.mix(np.arange(1, len(values) + 1, dtype=np.uint64))[:, None] >> np.arange(16, dtype=np.uint64)) & np.uint64(1)
-        projected = (signs.astype(np.float32) * 2 - 1).T @ values.astype(np.float32)
-        self.order = np.argsort((projected > np.median(projected, axis=1, keepdims=True)).T @ (1 << np.arange(16)), kind="stable")
-        self.values = np.ascontiguousarray(values[:, self.order])
+        signs, side = wordhash.mix(term.astype(np.uint64) + np.uint64(1)), np.zeros(n_docs, np.int64)
+        for bit in range(SIGNS):
+            along = np.bincount(doc, value * (((signs >> np.uint64(bit)) & np.uint64(1)) * 2.0 - 1), n_docs)
+            side = side * 2 + (along > np.median(along))
+        self.order = np.argsort(side, kind="stable")
+        place = np.empty(n_docs, np.int64)
+        place[self.order] = np.arange(n_docs)
+        self.values = np.zeros((n_terms, n_docs), np.int64)
+        self.values[term, place[doc]] = value
         self.most = self.values.max(axis=1, initial=0)
         self.blocks: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
@@ -148,9 +155,7 @@ def _search(known: np.ndarray, weights: np.ndarray, queries: list[np.ndarray], a
                         here = (place >= 0) & (row >= low) & (row < low + step)
                         if not here.any():
                             continue
-                        values = np.zeros((len(own), min(step, len(n) - low)), np.int64)
-                        values[place[here], row[here] - low] = value[here]
-                        segment = Segment(values)
+                        segment = Segment(len(own), min(step, len(n) - low), place[here], row[here] - low, value[here])
                         for i, query in enumerate(parts, start):
                             needed = best[i][-1][0] if len(best[i]) == k else 1
                             docs, scores = segment.search(query, needed)
