@@ -13,6 +13,9 @@ fragments are then joined level by level.
 How many texts link a pair of tokens is counted over the whole corpus. Texts are
 kept in blocks that name each of their pairs once, so pairs that every text
 has are counted and looked up once for each block.
+
+Both tokenizers begin a token at a blank after another character. So what
+stands between such blanks is aligned once and then remembered.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import os
 import re
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +36,14 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.packing import byte_letters
 from ledgerline.llm.tables import materialize, read_table
+from ledgerline.llm.token_counts import BETWEEN, PartEncoder
 
 #: Bytes of a range of a long text; shorter texts are one range.
 RANGE_BYTES = 1 << 16
 #: Fragments joined by one task on each level.
 FAN = 16
-#: Bytes of text in a block of texts, and texts encoded at a time.
-BLOCK_BYTES, ROWS = 1 << 24, 256
+#: Bytes of text in a block of texts, texts encoded at a time, and characters of the parts that a task remembers.
+BLOCK_BYTES, ROWS, KNOWN_CHARS = 1 << 23, 256, 1 << 24
 #: Links spelled out at a time; bounds the memory of a task.
 LINKS = 1 << 22
 #: A blank after a character that is surely none. Neither tokenizer has a token that goes on across it.
@@ -69,6 +73,17 @@ def joined(parts: list[Fragment]) -> Fragment:
     return Fragment(np.concatenate([p.a for p in parts]), np.concatenate([p.b for p in parts]), np.concatenate(sizes))
 
 
+class Tokens(NamedTuple):
+    """Ids of many texts, one after the other, and how many each has."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+
+    def of(self, texts: np.ndarray) -> Tokens:
+        """Only those of the texts that are marked."""
+        return Tokens(self.ids[np.repeat(texts, self.sizes)], self.sizes[texts])
+
+
 class Tokenizers:
     """Both tokenizers and the bytes that their tokens stand for."""
 
@@ -76,6 +91,7 @@ class Tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
         self.a.encode_special_tokens = True
+        self.encode_parts = PartEncoder(self.a)
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         self.bytes_a = [bytes(byte_of.get(c, 0) for c in name) for name in names]
@@ -83,17 +99,17 @@ class Tokenizers:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in table], np.int64) for table in (self.bytes_a, self.bytes_b))
 
-    def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """Ids of each text by both tokenizers; None where either spells other bytes. Each text starts with a blank."""
-        whole = [text.decode() for text in texts]
-        ids_a = [found.ids for found in self.a.encode_batch_fast(whole, add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> tuple[Tokens, Tokens, np.ndarray]:
+        """Ids of all texts by both tokenizers, and whether both spell each text, which gets a blank before it."""
+        found = self.encode_parts([" " + text for text in texts]), self.b.encode(texts, num_threads=1)
         # The second tokenizer adds the blank itself.
-        ids_b = self.b.encode([text[1:] for text in whole], num_threads=1)
-        out: list[tuple[np.ndarray, np.ndarray] | None] = []
-        for text, a, b in zip(texts, ids_a, ids_b, strict=True):
-            same = b"".join(map(self.bytes_a.__getitem__, a)) == text == b"".join(map(self.bytes_b.__getitem__, b))
-            out.append((np.array(a, np.int64), np.array(b, np.int64)) if same else None)
-        return out
+        out = [Tokens(np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))) for ids in found]
+        whole = " ".join(["", *texts]).encode()
+        same = np.ones(len(texts), bool)
+        if any(b"".join(map(table.__getitem__, side.ids.tolist())) != whole for table, side in zip((self.bytes_a, self.bytes_b), out, strict=True)):
+            for i, text in enumerate(texts):
+                same[i] = all(b"".join(map(table.__getitem__, ids[i])) == b" " + text.encode() for table, ids in zip((self.bytes_a, self.bytes_b), found, strict=True))
+        return out[0], out[1], same
 
     def fragment(self, a: np.ndarray, b: np.ndarray, skip: int, length: int) -> Fragment:
         """The fragment of ``length`` bytes after the first ``skip``: of all tokens that start there."""
@@ -122,6 +138,49 @@ def ranges(text: bytes, size: int) -> Iterator[tuple[int, int, int, int]]:
         yield low, high, start, end
 
 
+def _added_up(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sum of the times of each."""
+    if not len(codes):
+        return codes, times
+    order = np.argsort(codes, kind="stable")
+    codes, times = codes[order], times[order]
+    new = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[new], np.add.reduceat(times, new)
+
+
+def link_counts_of_parts(text: Fragment, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct linked pairs of each part, how often each occurs, and its part; ``part`` has the part of each group."""
+    out = []
+    links = text.sizes[:, 0] * text.sizes[:, 1]
+    ends = np.cumsum(text.sizes, axis=0)
+    bounds = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    small = np.add.reduceat(links, bounds) <= 64
+    # Most parts have few links: spell them out for many parts at once.
+    at = np.flatnonzero(small[np.searchsorted(bounds, np.arange(len(part)), "right") - 1])
+    if len(at):
+        sizes, first = text.sizes[at], ends[at] - text.sizes[at]
+        a = _runs(first[:, 0], sizes[:, 0])
+        partners, starts, own = (np.repeat(x, sizes[:, 0]) for x in (sizes[:, 1], first[:, 1], part[at]))
+        codes, held = np.repeat(text.a[a], partners) << 32 | text.b[_runs(starts, partners)], np.repeat(own, partners)
+        order = np.lexsort((codes, held))
+        codes, held = codes[order], held[order]
+        new = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (held[1:] != held[:-1])))
+        out.append((codes[new], np.diff(np.append(new, len(codes))), held[new]))
+    for i in np.flatnonzero(~small).tolist():
+        low, high = bounds[i], int(np.searchsorted(part, part[bounds[i]], "right"))
+        first, last = ends[low] - text.sizes[low], ends[high - 1]
+        codes, times = link_counts(text.a[first[0] : last[0]], text.b[first[1] : last[1]], text.sizes[low:high])
+        out.append((codes, times, np.full(len(codes), part[low])))
+    codes, times, held = map(np.concatenate, zip(*out, strict=True))
+    order = np.argsort(held, kind="stable")
+    return codes[order], times[order], held[order]
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``lengths`` of them, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def link_counts(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct linked pairs of a text, as a << 32 | b, and how often each occurs."""
     codes, times = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -139,37 +198,110 @@ def link_counts(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> tuple[np.nda
             own = sizes[group:last]
             partners = np.repeat(own[:, 1], own[:, 0])
             first = np.repeat(ends[group:last, 1] - own[:, 1], own[:, 0])
-            at = np.arange(partners.sum()) + np.repeat(first - np.cumsum(partners) + partners, partners)
-            found = np.unique(np.repeat(a[low[0] : high[0]], partners) << 32 | b[at], return_counts=True)
+            found = np.unique(np.repeat(a[low[0] : high[0]], partners) << 32 | b[_runs(first, partners)], return_counts=True)
             codes.append(found[0])
             times.append(found[1])
         group = last
     if len(codes) == 2:
         return codes[1], times[1]
-    known, at = np.unique(np.concatenate(codes), return_inverse=True)
-    total = np.zeros(len(known), np.int64)
-    np.add.at(total, at, np.concatenate(times))
-    return known, total
+    return _added_up(np.concatenate(codes), np.concatenate(times))
 
 
 class Speller:
     """Writes groups as text: ids in order, ``,`` within a side, ``|`` between sides and ``;`` between groups."""
 
     def __init__(self, ids: int) -> None:
-        self.parts = np.array([b"%d%s" % (i, end) for end in (b",", b"|", b";") for i in range(ids)], object)
+        self.parts = np.array([b"%d%s" % (i, end) for end in (b",", b"|", b";", b"\n") for i in range(ids)], object)
         self.ids = ids
 
-    def __call__(self, text: Fragment) -> bytes:
+    def __call__(self, text: Fragment, last: np.ndarray) -> list[bytes]:
+        """The texts whose groups follow one another in ``text``; ``last`` has the last group of each."""
         ends = np.cumsum(text.sizes, axis=0)
         group_a, group_b = (np.repeat(np.arange(len(ends)), text.sizes[:, side]) for side in (0, 1))
         spelled = np.empty(len(text.a) + len(text.b), np.int64)
         mark_a, mark_b = text.a.copy(), text.b.copy()
         mark_a[ends[:, 0] - 1] += self.ids
         mark_b[ends[:, 1] - 1] += 2 * self.ids
+        mark_b[ends[last, 1] - 1] += self.ids
         # Before a token stand all those of earlier groups on the other side, and for the second side those of its own group.
         spelled[np.arange(len(text.a)) + (ends - text.sizes)[group_a, 1]] = mark_a
         spelled[np.arange(len(text.b)) + ends[group_b, 0]] = mark_b
-        return b"".join(self.parts[spelled].tolist())[:-1]
+        return b"".join(self.parts[spelled].tolist()).split(b"\n")[:-1]
+
+
+class Aligned(NamedTuple):
+    """What is kept of an aligned text."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups_sha256: str
+    pairs: np.ndarray
+    times: np.ndarray
+
+
+NOTHING = Aligned(0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64))
+
+
+def summary(text: Fragment, speller: Speller) -> Aligned:
+    """Close the last group of a whole text and describe it."""
+    if not len(text.a):
+        return NOTHING
+    text = text._replace(sizes=text.sizes[1:])
+    digest = sha256(speller(text, np.array([len(text.sizes) - 1]))[0]).hexdigest()
+    return Aligned(len(text.a), len(text.b), len(text.sizes), digest, *link_counts(*text))
+
+
+class PartAligner:
+    """Aligns texts by their parts between blanks."""
+
+    def __init__(self, both: Tokenizers) -> None:
+        self.both, self.speller = both, Speller(max(len(both.bytes_a), len(both.bytes_b)))
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew; part 0 stands for all that the tokenizers spell differently."""
+        self.known: dict[str, int] = {}
+        self.spelled, self.chars = [b""], 0
+        self.numbers = np.zeros((1, 3), np.int64)  # tokens of both sides and groups
+        self.pairs, self.times, self.ends = np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64)
+
+    def learn(self, new: list[str]) -> None:
+        """Align parts that were not seen before, all in one go: one after the other they are a text, too."""
+        if not new:
+            return
+        a, b, same = self.both.encode(new)
+        a, b = a.of(same), b.of(same)
+        self.known.update(zip(new, np.where(same, len(self.spelled) + np.cumsum(same) - 1, 0).tolist(), strict=True))
+        self.chars += sum(map(len, new)) + 64 * len(new)
+        if not len(a.sizes):
+            return
+        text = self.both.fragment(a.ids, b.ids, 0, int(self.both.sizes_a[a.ids].sum()))
+        text = text._replace(sizes=text.sizes[1:])
+        last = np.searchsorted(np.cumsum(text.sizes[:, 0]), np.cumsum(a.sizes))
+        self.spelled += self.speller(text, last)
+        groups = np.diff(np.append(-1, last))
+        self.numbers = np.concatenate([self.numbers, np.stack([a.sizes, b.sizes, groups], axis=1)])
+        pairs, times, held = link_counts_of_parts(text, np.repeat(np.arange(len(groups)), groups))
+        self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(held, minlength=len(groups)))])
+
+    def __call__(self, texts: list[str]) -> Iterator[Aligned]:
+        if self.chars > KNOWN_CHARS:
+            self.forget()
+        split = [BETWEEN.split(text) if text else [] for text in texts]
+        self.learn(list({part for parts in split for part in parts}.difference(self.known)))
+        for parts in split:
+            at = list(map(self.known.__getitem__, parts))
+            if not at or 0 in at:
+                yield NOTHING
+                continue
+            digest = sha256(b";".join(map(self.spelled.__getitem__, at))).hexdigest()
+            different, often = np.unique(at, return_counts=True)
+            n_a, n_b, groups = (often @ self.numbers[different]).tolist()
+            sizes = self.ends[different] - self.ends[different - 1]
+            places = _runs(self.ends[different - 1], sizes)
+            yield Aligned(n_a, n_b, groups, digest, *_added_up(self.pairs[places], self.times[places] * np.repeat(often, sizes)))
 
 
 _BLOCK = {
@@ -182,25 +314,18 @@ _FRAGMENT = "row bigint, part bigint, whole boolean, a binary, b binary, sizes b
 class Block:
     """Gathers aligned texts until they are handed on as one row."""
 
-    def __init__(self, id_type: pa.DataType, speller: Speller) -> None:
-        self.id_type, self.speller = id_type, speller
+    def __init__(self) -> None:
         self.rows: list[tuple] = []
         self.pairs: list[np.ndarray] = []
         self.times: list[np.ndarray] = []
         self.bytes = 0
 
-    def add(self, name: pa.Scalar, text: Fragment | None, size: int) -> None:
+    def add(self, name: pa.Scalar, text: Aligned, size: int) -> None:
         self.bytes += size + 64
-        if text is None or not len(text.a):
-            self.rows.append((name.as_py(), 0, 0, 0, 0, "", 0))
-            return
-        # The text begins and ends with a group.
-        text = text._replace(sizes=text.sizes[1:])
-        pairs, times = link_counts(*text)
-        self.pairs.append(pairs)
-        self.times.append(times)
-        digest = sha256(self.speller(text)).hexdigest()
-        self.rows.append((name.as_py(), len(text.a), len(text.b), len(text.sizes), int(times.sum()), digest, len(pairs)))
+        self.id_type = name.type
+        self.pairs.append(text.pairs)
+        self.times.append(text.times)
+        self.rows.append((name.as_py(), text.n_a, text.n_b, text.n_groups, int(text.times.sum()), text.groups_sha256, len(text.pairs)))
 
     def take(self) -> pa.RecordBatch:
         known, at, texts = np.unique(np.concatenate([np.empty(0, np.int64), *self.pairs]), return_inverse=True, return_counts=True)
@@ -222,16 +347,14 @@ def _blocks(paths: tuple[str, str]):
     """Blocks of whole texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, block = Tokenizers(*paths), None
-        speller = Speller(max(len(both.bytes_a), len(both.bytes_b)))
+        align_parts, block = PartAligner(Tokenizers(*paths)), Block()
         for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
-            block = block or Block(batch.column("id").type, speller)
-            texts = [b" " + (text.as_py() or "").encode() for text in batch.column("text")]
-            for name, text, ids in zip(batch.column("id"), texts, both.encode(texts), strict=True):
-                block.add(name, ids and len(text) > 1 and both.fragment(*ids, 0, len(text)) or None, len(text))
+            texts = batch.column("text").to_pylist()
+            for name, text, found in zip(batch.column("id"), texts, align_parts(texts), strict=True):
+                block.add(name, found, len(text))
             if block.bytes > BLOCK_BYTES:
                 yield block.take()
-        if block and block.rows:
+        if block.rows:
             yield block.take()
 
     return run
@@ -267,8 +390,8 @@ def _fragments(paths: tuple[str, str]):
         both = Tokenizers(*paths)
         for batch in batches:
             for row, part, skip, length, words in zip(*(batch.column(c) for c in ("row", "part", "skip", "length", "words")), strict=True):
-                ids = both.encode([words.as_py()])[0]
-                yield _fragment_batch(row.as_py(), part.as_py(), ids and both.fragment(*ids, skip.as_py(), length.as_py()))
+                a, b, same = both.encode([words.as_py().decode()[1:]])
+                yield _fragment_batch(row.as_py(), part.as_py(), both.fragment(a.ids, b.ids, skip.as_py(), length.as_py()) if same[0] else None)
 
     return run
 
@@ -290,11 +413,9 @@ def _long_blocks(path_a: str, path_b: str):
         speller = None
         for batch in batches:
             for i, name in enumerate(batch.column("id")):
-                if speller is None:
-                    speller = Speller(max(Tokenizer.from_file(path_a).get_vocab_size(), SentencePieceProcessor(model_file=path_b).get_piece_size()))
-                block = Block(name.type, speller)
-                row = {c: batch.column(c)[i] for c in ("a", "b", "sizes")}
-                block.add(name, _read_fragment(row) if batch.column("whole")[i].as_py() else None, 0)
+                speller = speller or Speller(max(Tokenizer.from_file(path_a).get_vocab_size(), SentencePieceProcessor(model_file=path_b).get_piece_size()))
+                row, block = {c: batch.column(c)[i] for c in ("a", "b", "sizes")}, Block()
+                block.add(name, summary(_read_fragment(row), speller) if batch.column("whole")[i].as_py() else NOTHING, 0)
                 yield block.take()
 
     return run

@@ -31,7 +31,7 @@ TERM_BYTES = wordhash.Bytes.split_at(b for b in range(128) if not chr(b).isalnum
 #: Bytes of query text that one pass over the documents searches for, on average.
 PASS_BYTES = 1 << 21
 #: Queries searched together within a task, and the values of a segment's table of terms and documents.
-GROUP, SEGMENT_VALUES = 256, 1 << 22
+GROUP, SEGMENT_VALUES = 64, 1 << 23
 #: Documents of a segment, at most, and of a block.
 SEGMENT_ROWS, BLOCK = 4096, 16
 #: Random directions by which similar documents are told from others.
@@ -99,6 +99,7 @@ class Segment:
         self.values = np.zeros((n_terms, n_docs), np.int64)
         self.values[term, place[doc]] = value
         self.most = self.values.max(axis=1, initial=0)
+        self.held = np.bincount(term, minlength=n_terms)
         self.blocks: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def blocks_of(self, term: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,9 +114,11 @@ class Segment:
         """Documents that score ``needed`` or more for the terms ``query``, and their scores."""
         query = query[np.argsort(self.most[query], kind="stable")]
         light = int(np.searchsorted(np.cumsum(self.most[query]), needed))
+        if light == len(query):
+            return self.order[:0], self.order[:0]
         near = np.zeros(len(self.order), bool)
         lists = query[light:]
-        if (self.values[lists] > 0).sum() > len(near) // 2:
+        if self.held[lists].sum() > len(near) // 2:
             near[:] = True  # most documents are in the lists, so each is scored
         else:
             for term in lists.tolist():
@@ -143,28 +146,35 @@ def _search(known: np.ndarray, weights: np.ndarray, queries: list[np.ndarray], a
             groups.append((low, own, [np.searchsorted(own, q) for q in queries[low : low + GROUP]]))
         for batch in batches:
             id_type = batch.column("id").type
+            rows, places, values = [], [], []
             for first, row, found, times, n in terms(batch.column("text")):
                 at = _positions(known, found)
                 row, at, times = row[at >= 0], at[at >= 0], times[at >= 0]
                 length = 10 + 90 * n * filled // max(all_terms, 1)
-                value = weights[at] * (SCALE * times // (1000 * times + SATURATION * length[row]))
-                for start, own, parts in groups:
-                    place = _positions(own, at)
-                    step = min(SEGMENT_ROWS, max(1, SEGMENT_VALUES // max(1, len(own))))
-                    for low in range(0, len(n), step):
-                        here = (place >= 0) & (row >= low) & (row < low + step)
-                        if not here.any():
-                            continue
-                        segment = Segment(len(own), min(step, len(n) - low), place[here], row[here] - low, value[here])
-                        for i, query in enumerate(parts, start):
-                            needed = best[i][-1][0] if len(best[i]) == k else 1
-                            docs, scores = segment.search(query, needed)
-                            if len(docs) > 4 * k:  # all that may be among the best, ties included
-                                top = scores >= np.partition(scores, -k)[-k]
-                                docs, scores = docs[top], scores[top]
-                            if len(docs):
-                                names = batch.column("id").take(pa.array(docs + (first + low))).to_pylist()
-                                best[i] = _best([*best[i], *zip(scores.tolist(), names, strict=True)], k)
+                rows.append(row + first)
+                places.append(at)
+                values.append(weights[at] * (SCALE * times // (1000 * times + SATURATION * length[row])))
+            if not rows:
+                continue
+            row, at, value = map(np.concatenate, (rows, places, values))
+            for start, own, parts in groups:
+                place = _positions(own, at)
+                step = min(SEGMENT_ROWS, max(1, SEGMENT_VALUES // max(1, len(own))))
+                for low in range(0, batch.num_rows, step):
+                    here = slice(*np.searchsorted(row, [low, low + step]))
+                    here = np.flatnonzero(place[here] >= 0) + here.start
+                    if not len(here):
+                        continue
+                    segment = Segment(len(own), min(step, batch.num_rows - low), place[here], row[here] - low, value[here])
+                    for i, query in enumerate(parts, start):
+                        needed = best[i][-1][0] if len(best[i]) == k else 1
+                        docs, scores = segment.search(query, needed)
+                        if len(docs) > 4 * k:  # all that may be among the best, ties included
+                            top = scores >= np.partition(scores, -k)[-k]
+                            docs, scores = docs[top], scores[top]
+                        if len(docs):
+                            names = batch.column("id").take(pa.array(docs + low)).to_pylist()
+                            best[i] = _best([*best[i], *zip(scores.tolist(), names, strict=True)], k)
         rows = [(i, name, score) for i, found in enumerate(best) for score, name in found]
         yield pa.record_batch(
             [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], id_type), pa.array([r[2] for r in rows], pa.int64())], ["query", "doc_id", "score"]

@@ -6,31 +6,41 @@ right goes on from the end of a word without looking back. So where a word
 starts in two neighbouring chunks, both encodings are the same from there on,
 and the count changes over from one to the other. Chunks without such a place
 in their overlap are encoded again with wider ones.
+
+No word goes on across a blank after another character, so the tokens of what
+stands between such blanks are remembered: most of it has been seen before.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerline.llm.packing import byte_letters
 from ledgerline.llm.tables import materialize, read_table
 
 #: Code points of a chunk, and of the overlap of two chunks at first.
-CHUNK, OVERLAP = 1 << 15, 1 << 9
-#: Texts encoded at a time; bounds the memory of a task.
-ROWS = 64
+CHUNK, OVERLAP = 1 << 17, 1 << 9
+#: Texts encoded at a time, and characters of the parts that a task remembers; both bound its memory.
+ROWS, KNOWN_CHARS = 256, 1 << 24
 #: Tokens that a model reads at most.
 CONTEXT_TOKENS = 512
 
 
+#: A blank after a character that is none, where words always end, and before more text.
+BETWEEN = re.compile(r" (?<=[^\s\u2581] )(?!\Z)")
+
+
 def words_from_left(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer takes text as it is and splits it by one scan from the left."""
     settings = json.loads(tokenizer.to_str())
@@ -46,6 +56,38 @@ def unsure_end(tokenizer: Tokenizer) -> int:
     return max([4, *(len(token.content) for token in tokenizer.get_added_tokens_decoder().values())])
 
 
+class PartEncoder:
+    """Encodes many short strings with a tokenizer that splits words from the left.
+
+    A second library merges the same vocabulary in a fraction of the time. It
+    gets what the two surely split alike: strings of printable ASCII and
+    Latin letters that hold no special token.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        model = json.loads(tokenizer.to_str())["model"]
+        special = tokenizer.get_added_tokens_decoder()
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
+        names = [name for i, name in sorted((i, name) for name, i in model["vocab"].items()) if i not in special]
+        merged = ["".join(pair) if isinstance(pair, list) else pair.replace(" ", "") for pair in model["merges"]]
+        self.merge = None
+        # The other library takes ids for the order of merging.
+        if names[-len(merged) :] == merged and set(byte_of) == set(names[: -len(merged)]):
+            ranks = {bytes(map(byte_of.__getitem__, name)): model["vocab"][name] for name in names}
+            words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+            self.merge = tiktoken.Encoding("parts", pat_str=words, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        first = re.escape("".join({token.content[0] for token in special.values()}))
+        self.plain = re.compile(rf"(?:[\n\x20-\x7e\u00c0-\u024f]{f'(?<![{first}])' if first else ''})*\Z")
+
+    def __call__(self, parts: list[str]) -> list[list[int]]:
+        out = [self.merge(part) if self.merge and self.plain.match(part) else None for part in parts]
+        other = [i for i, ids in enumerate(out) if ids is None]
+        for i, found in zip(other, self.tokenizer.encode_batch_fast([parts[i] for i in other], add_special_tokens=False), strict=True):
+            out[i] = found.ids
+        return out
+
+
 def _load(path: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(path)
@@ -54,13 +96,33 @@ def _load(path: str) -> Tokenizer:
     return tokenizer
 
 
-def _count(path: str):
+class Counter:
+    """Counts tokens by the parts of texts between blanks."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.encode = PartEncoder(tokenizer)
+        self.known: dict[str, int] = {}
+        self.chars = 0
+
+    def __call__(self, texts: list[str]) -> list[int]:
+        # All parts but the first have the blank before them.
+        parts = [BETWEEN.split(text) for text in texts]
+        first = map(len, self.encode([p[0] for p in parts]))
+        if self.chars > KNOWN_CHARS:
+            self.known, self.chars = {}, 0
+        new = list({part for p in parts for part in p[1:]}.difference(self.known))
+        self.known.update(zip(new, map(len, self.encode([" " + part for part in new])), strict=True))
+        self.chars += sum(map(len, new)) + 32 * len(new)
+        return [n + sum(map(self.known.__getitem__, p[1:])) for n, p in zip(first, parts, strict=True)]
+
+
+def _count(path: str, by_parts: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _load(path)
+        count = Counter(tokenizer) if by_parts else lambda texts: map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
-            found = tokenizer.encode_batch_fast(batch.column("text").to_pylist(), add_special_tokens=False)
             yield pa.record_batch(
-                [batch.column("id"), batch.column("n_bytes"), pa.array(map(len, found), pa.int64())], ["id", "n_bytes", "n_tokens"]
+                [batch.column("id"), batch.column("n_bytes"), pa.array(count(batch.column("text").to_pylist()), pa.int64())], ["id", "n_bytes", "n_tokens"]
             )
 
     return run
@@ -145,16 +207,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, chunk: int
     texts = docs.select(F.col("doc_id").alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
+    by_parts = words_from_left(Tokenizer.from_file(path))
+
     def whole(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(_count(path), f"id {id_type}, n_bytes bigint, n_tokens bigint")
+        return rows.mapInArrow(_count(path, by_parts), f"id {id_type}, n_bytes bigint, n_tokens bigint")
 
-    if not words_from_left(Tokenizer.from_file(path)):
+    if not by_parts:
         return whole(texts).withColumnRenamed("id", "doc_id")
     huge = materialize(texts.filter(F.char_length("text") > chunk).withColumn("row", F.monotonically_increasing_id()), "huge-texts")
     done, left = [whole(texts.filter(F.char_length("text") <= chunk))], huge
     while not left.isEmpty():
         cut = left.select("row", "text").mapInArrow(_cut(chunk, overlap), "row bigint, chunk bigint, start bigint, last boolean, piece string")
-        counted = materialize(spliced(cut.repartition("row", "chunk").mapInArrow(_edges(path, chunk, overlap), _EDGES)), "spliced")
+        edges = materialize(cut.repartition("row", "chunk").mapInArrow(_edges(path, chunk, overlap), _EDGES), "edges")
+        counted = materialize(spliced(edges), "spliced")
         done.append(huge.select("id", "n_bytes", "row").join(counted.filter("n_tokens is not null"), "row").select("id", "n_bytes", "n_tokens"))
         left = left.join(counted.filter("n_tokens is null").select("row"), "row", "left_semi")
         # Once a chunk holds a whole text there is nothing left to align.
