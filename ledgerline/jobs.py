@@ -399,6 +399,11 @@ def occurrence_counts_by_run(spark: SparkSession, base: str) -> DataFrame:
     return RUNS.counts_by_run(_ingest_all_runs(spark, base))
 
 
+def ledger_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """The duplicates table after every run, each row with the runs that kept it."""
+    return RUNS.ledger_by_run(_ingest_all_runs(spark, base))
+
+
 def merge_unique_by_run(spark: SparkSession, base: str) -> DataFrame:
     """The unique table built run by run, with the inserting run."""
     return RUNS.unique_by_run(_ingest_all_runs(spark, base))
@@ -453,47 +458,46 @@ def ingest_topic_batch(spark: SparkSession, base: str) -> DataFrame:
 REPLAY_BATCHES = 8
 
 
-def _replay(spark: SparkSession, base: str, job: str) -> tuple:
-    """A replay folder of the topic, one file per run, and the job folder."""
-    folder = new_job_folder(spark, job)
+def _replay(spark: SparkSession, base: str) -> tuple[str, int]:
+    """The data folder's lasting streams folder, its replay brought up to date, and the files for each micro-batch."""
+    folder = f"{store_folder(spark, base)}/streams"
     runs = REPLAY.write_replay(_envelopes(spark, base), _run_offsets(spark, base), f"{folder}/replay")
-    return folder, runs
+    return folder, max(1, -(-runs // REPLAY_BATCHES))
 
 
-def _stream_once(spark: SparkSession, base: str, job: str, outputs) -> STREAM.StreamStore:
-    folder, runs = _replay(spark, base, job)
-    per_trigger = max(1, -(-runs // REPLAY_BATCHES))
-    stream = REPLAY.read_replay(spark, f"{folder}/replay", per_trigger)
-    return STREAM.run_stream(stream, f"{folder}/store", f"{folder}/checkpoint", outputs)
+def _stream_once(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Bring one of the streaming tables up to date; a later session goes on after it."""
+    folder, per_trigger = _replay(spark, base)
+    return STREAM.run_stream(REPLAY.read_replay(spark, f"{folder}/replay", per_trigger), table, folder)
 
 
 def streaming_ledger(spark: SparkSession, base: str) -> DataFrame:
     """The duplicate ledger kept up to date from the topic read as a stream."""
-    return STREAM.published_ledger(_stream_once(spark, base, "streaming-ledger", ("ledger",)))
+    return STREAM.published_ledger(_stream_once(spark, base, "counts"))
 
 
 def streaming_land_raw(spark: SparkSession, base: str) -> DataFrame:
     """Valid records landed from the stream, once per message."""
-    return STREAM.raw_table(_stream_once(spark, base, "streaming-raw", ()))
+    return STREAM.raw_table(_stream_once(spark, base, "landed"))
 
 
 def streaming_latest_by_uid(spark: SparkSession, base: str) -> DataFrame:
     """Each id's latest record kept up to date from the stream."""
-    return STREAM.latest_by_id(_stream_once(spark, base, "streaming-latest", ("latest",)))
+    return STREAM.latest_by_id(_stream_once(spark, base, "latest"))
 
 
 def forward_unique_to_topic(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct record forwarded once to a clean topic, from the stream."""
-    return STREAM.forwarded(_stream_once(spark, base, "streaming-forward", ("forwarded",)))
+    return _stream_once(spark, base, "forwarded").select(*RECORD_COLS, "value")
 
 
 def streaming_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid messages and distinct records per hour of producer time, from a
     stream whose micro-batches are the scheduled runs; late messages dropped
     by the watermark."""
-    folder, _ = _replay(spark, base, "streaming-windows")
-    stream = REPLAY.read_replay(spark, f"{folder}/replay", 1)
-    store = WIN.run_window_counts(stream, f"{folder}/windows", f"{folder}/checkpoint")
+    folder, _ = _replay(spark, base)
+    stream = REPLAY.read_replay(spark, f"{folder}/replay", 1, only_runs=True)
+    store = WIN.run_window_counts(stream, f"{folder}/windows", f"{folder}/windows-checkpoint")
     return WIN.final_counts(store)
 
 
@@ -501,8 +505,10 @@ def probabilistic_seen_filter(spark: SparkSession, base: str) -> DataFrame:
     """First copies of records forwarded from the stream, repeats dropped by a
     Bloom filter with room for a record per message: position and record of
     each kept message."""
-    folder, runs = _replay(spark, base, "seen-filter")
-    per_trigger = max(1, -(-runs // REPLAY_BATCHES))
-    store = SEEN.SeenStore(spark, f"{folder}/store", _envelopes(spark, base).count())
-    SEEN.run_seen_filter(REPLAY.read_replay(spark, f"{folder}/replay", per_trigger), store, f"{folder}/checkpoint")
+    folder, per_trigger = _replay(spark, base)
+    expected = _envelopes(spark, base).count()
+    # A filter keeps the size it was made with, so a topic that outgrows it starts a new one.
+    seen = f"{folder}/seen-{max(expected, 1).bit_length()}"
+    store = SEEN.SeenStore(spark, seen, 1 << max(expected, 1).bit_length())
+    SEEN.run_seen_filter(REPLAY.read_replay(spark, f"{folder}/replay", per_trigger), store, f"{seen}-checkpoint")
     return store.kept().select(*POSITION_COLS, *RECORD_COLS)

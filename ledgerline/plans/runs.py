@@ -1,35 +1,37 @@
 """Run-by-run ingest: each scheduled run reads only its offset ranges.
 
-One store folder holds everything the runs keep::
-
-    landed/run_id=k                 decoded messages of run k: positions, time,
-                                    record fields, reason, value of rejects;
-                                    the raw table is its valid rows and the
-                                    quarantine its rejected rows
-    counts/v=k/ledger=L/touched=T   occurrence counts after run k, with each
-                                    record's count before the run and in it;
-                                    ledger=1 holds the duplicate ledger of the
-                                    version, touched=1 the records run k read
-    latest/v=k                      each id's latest record after run k
-    _commits/run_id=k               run statistics, written last
-
-Run k writes only paths of its own and reads only version k - 1, so a run
-that stopped half-way, or a finished run that is repeated, rewrites the same
-outputs from the same inputs: every table ends up the same. A restart resumes
-after the last committed run. Each run costs four Spark jobs whatever the
-number of tables it maintains.
+Runs write what they change, not whole tables. One store folder holds::
+
+    landed/run_id=k   decoded messages of run k: positions, time, record
+                      fields, reason, value of rejects; the raw table is its
+                      valid rows and the quarantine its rejected rows
+    changes/run_id=k  the records run k read, each with its messages in the
+                      run, before it and in total
+    latest/run_id=k   the latest record in run k of each id it read
+    base/run_id=k     totals and latest records after run k, written now and
+                      then so that readers need few changes
+    _commits/run_id=k statistics of run k, written last
+
+A table after run k is the newest base up to k with the changes since. Run k
+reads what came before it and writes only its own folders, so a run that
+stopped half-way, or is repeated, rewrites the same rows. A restart goes on with
+the runs not committed. Any number of runs is caught up with in one pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_messages
+from ledgerline.operators.counts import ledger_from_counts
+from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_columns
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
-from ledgerline.sources.topic import in_offset_ranges
-from ledgerline.storage import path_exists, read_or_empty
+from ledgerline.sources.topic import in_offset_ranges, within_offsets
+from ledgerline.storage import list_names, path_exists, read_or_empty
 
 _STR = T.StringType()
 LANDED_SCHEMA = T.StructType(
@@ -41,170 +43,164 @@ LANDED_SCHEMA = T.StructType(
         *[T.StructField(c, _STR) for c in RECORD_COLS],
         T.StructField("reason", _STR),
         T.StructField("value", T.BinaryType()),
+        T.StructField("run_id", T.LongType()),
     ]
 )
-COUNTS_SCHEMA = T.StructType(
-    [T.StructField(c, _STR) for c in RECORD_COLS]
-    + [T.StructField(c, T.LongType()) for c in ("previous", "run_messages", "occurrences")]
-    + [T.StructField("ledger", T.IntegerType()), T.StructField("touched", T.IntegerType())]
-)
-LATEST_SCHEMA = T.StructType(
-    [T.StructField(c, _STR) for c in RECORD_COLS]
-    + [
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
+_RECORD = ", ".join(f"{c} string" for c in RECORD_COLS)
+CHANGES_SCHEMA = f"{_RECORD}, previous bigint, run_messages bigint, total bigint, run_id bigint"
+LATEST_SCHEMA = f"{_RECORD}, timestamp timestamp, partition int, offset bigint, run_id bigint"
+STATS_SCHEMA = (
+    "messages bigint, valid bigint, new_records bigint, surplus bigint, ledger_rows bigint, within_run bigint, "
+    "across_runs bigint, touched bigint, run_id bigint"
 )
-RUN_STATS_COLS = ("messages", "valid", "new_records", "surplus", "ledger_rows", "within_run", "across_runs")
-STATS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in RUN_STATS_COLS])
-
-
-def _with_run(schema: T.StructType, name: str = "run_id") -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(name, T.LongType())])
 
 
 class RunStore:
-    """Paths and committed runs of one run-by-run ingest store."""
+    """Tables and committed runs of one run-by-run ingest store."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str, run_id: int | None = None, version: bool = False) -> str:
-        if run_id is None:
-            return f"{self.root}/{table}"
-        return f"{self.root}/{table}/{'v' if version else 'run_id'}={run_id}"
-
-    def committed_runs(self) -> list:
-        """Run ids whose statistics were written completely, in order. A run
-        stopped while it committed is not among them and is processed again."""
-        root = self.path("_commits")
-        if not path_exists(self.spark, root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(root)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(p)]
-        return sorted(
-            int(n.split("=", 1)[1])
-            for n in names
-            if n.startswith("run_id=") and path_exists(self.spark, f"{root}/{n}/_SUCCESS")
-        )
-
-    def landed(self, run_id: int | None = None) -> DataFrame:
-        if run_id is None:
-            return read_or_empty(self.spark, _with_run(LANDED_SCHEMA), self.path("landed"))
-        return read_or_empty(self.spark, LANDED_SCHEMA, self.path("landed", run_id))
-
-    def counts(self, run_id: int | None = None) -> DataFrame:
-        """Occurrence counts after run ``run_id``, or all versions (with v)."""
-        if run_id is None:
-            return read_or_empty(self.spark, _with_run(COUNTS_SCHEMA, "v"), self.path("counts"))
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.path("counts", run_id, version=True))
-
-    def ledger(self, run_id: int) -> DataFrame:
-        """The duplicate ledger after run ``run_id``: its ledger=1 folder."""
-        rows = self.counts(run_id).filter(F.col("ledger") == 1)
-        return rows.select(*RECORD_COLS, (F.col("occurrences") - 1).alias("dup_count"))
-
-    def latest(self, run_id: int) -> DataFrame:
-        return self.spark.read.schema(LATEST_SCHEMA).parquet(self.path("latest", run_id, version=True))
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def read(self, table: str, schema: str | T.StructType) -> DataFrame:
+        """All runs of a table, with run_id."""
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return read_or_empty(self.spark, schema, self.path(table))
+
+    def _runs_of(self, table: str) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path(table)) if n.startswith("run_id="))
+
+    def committed_runs(self) -> list[int]:
+        """Runs whose statistics were written, in order; all others are processed again."""
+        return self._runs_of("_commits")
+
+    def last_base(self, before: int | None = None) -> int | None:
+        """The newest run before ``before`` with complete base tables."""
+        done = [r for r in self._runs_of("base/latest") if path_exists(self.spark, f"{self.path('base/latest')}/run_id={r}/_SUCCESS")]
+        return max((r for r in done if before is None or r < before), default=None)
+
+    def _since_base(self, table: str, schema: str, before: int | None) -> DataFrame:
+        """Stored rows of a table that tell its state before run ``before``: of a base and the changes since."""
+        base, rows = self.last_base(before), self.read(table, schema)
+        rows = rows if before is None else rows.filter(F.col("run_id") < before)
+        if base is None:
+            return rows
+        return rows.filter(F.col("run_id") > base).unionByName(self.read(f"base/{table}", schema).filter(F.col("run_id") == base))
+
+    def stored_totals(self, before: int | None = None) -> DataFrame:
+        """Records read before run ``before`` with their totals, which may be on several rows; the largest counts."""
+        return self._since_base("changes", CHANGES_SCHEMA, before).select(*RECORD_COLS, "total")
+
+    def occurrence_counts(self, before: int | None = None) -> DataFrame:
+        """Occurrence counts before run ``before``, by default after the last run."""
+        return self.stored_totals(before).groupBy(*RECORD_COLS).agg(F.max("total").alias("occurrences"))
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """Each id's latest record before run ``before``, by default after the last run."""
+        return latest_records(self._since_base("latest", LATEST_SCHEMA, before))
 
     def stats(self) -> DataFrame:
-        return read_or_empty(self.spark, _with_run(STATS_SCHEMA), self.path("_commits"))
+        return self.read("_commits", STATS_SCHEMA)
 
 
-def _latest_candidates(valid: DataFrame) -> DataFrame:
-    """Per id, the record of its latest message by (timestamp, partition, offset)."""
-    order = F.struct("timestamp", "partition", "offset")
-    rec = F.struct(*[F.col(c) for c in RECORD_COLS[1:]], "timestamp", "partition", "offset")
-    return valid.groupBy("id").agg(F.max_by(rec, order).alias("_r")).select(
-        "id", *[F.col("_r")[c].alias(c) for c in (*RECORD_COLS[1:], "timestamp", "partition", "offset")]
-    )
+def latest_records(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per id (and ``keys``), the record of its latest message by (timestamp, partition, offset)."""
+    kept = (*RECORD_COLS[1:], "timestamp", "partition", "offset")
+    newest = rows.groupBy("id", *keys).agg(F.max_by(F.struct(*kept), F.struct("timestamp", "partition", "offset")).alias("_r"))
+    return newest.select("id", *keys, *[F.col("_r")[c].alias(c) for c in kept])
+
+
+def same_record(left: DataFrame, right: DataFrame) -> F.Column:
+    """Whether two records are equal in all fields, NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in RECORD_COLS])
+
 
+def _write_runs(rows: DataFrame, path: str) -> None:
+    """Write rows to the folders of their runs, replacing exactly those."""
+    rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("run_id").parquet(path)
 
-def land_runs(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_ids: list) -> None:
-    """Land the given runs in one pass over the topic.
 
-    Each message is tagged with the run whose offset range holds it (an
-    equi-join on offset buckets, see ``in_offset_ranges``), decoded once, and
-    written to its run's partition of ``landed``. Dynamic partition overwrite
-    replaces exactly those runs' partitions, so landing a run again rewrites
-    the same rows and other runs are untouched.
+def land_runs(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_ids: list[int]) -> None:
+    """Land the messages of the given runs in one pass over the topic.
+
+    Only offsets that one of these runs reads are scanned. A message that
+    several runs read belongs to the first of them.
     """
-    if not run_ids:
-        return
-    ranges = run_offsets.filter(F.col("run_id").isin(list(run_ids)))
-    tagged = in_offset_ranges(envelopes, ranges)
-    decoded = decode_messages(tagged, keep=("timestamp", "value", "run_id"))
-    decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    (
-        decoded.select(*LANDED_SCHEMA.fieldNames(), "run_id")
-        .hint("rebalance", "run_id")  # a large run is split over several tasks
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("run_id")
-        .parquet(store.path("landed"))
-    )
+    wanted = run_offsets.filter(F.col("run_id").isin(run_ids)).groupBy("partition")
+    bounds = wanted.agg(F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset")).collect()
+    tagged = in_offset_ranges(within_offsets(envelopes, bounds), run_offsets)
+    decoded = decode_columns(tagged, keep=("timestamp", "value", "run_id")).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    rest = [c for c in LANDED_SCHEMA.fieldNames() if c not in POSITION_COLS]
+    first = decoded.groupBy(*POSITION_COLS).agg(F.min_by(F.struct(*rest), "run_id").alias("_m")).select(*POSITION_COLS, "_m.*")
+    # A large run is split over several tasks.
+    _write_runs(first.filter(F.col("run_id").isin(run_ids)).hint("rebalance", "run_id"), store.path("landed"))
 
 
-def merge_run(store: RunStore, run_id: int, previous: int | None) -> None:
-    """Merge landed run ``run_id`` into the counts and latest records of the
-    previous version, then commit the run with its statistics."""
-    batch = store.landed(run_id)
-    valid = batch.filter(F.col("reason").isNull())
-
-    # One aggregate over stored counts and new messages, NULL-safe on all
-    # five fields; partial aggregation absorbs records with many copies.
-    fresh = valid.select(*RECORD_COLS, F.lit(0).cast("long").alias("_prev"), F.lit(1).cast("long").alias("_run"))
-    if previous is not None:
-        prior = store.counts(previous).select(
-            *RECORD_COLS, F.col("occurrences").alias("_prev"), F.lit(0).cast("long").alias("_run")
-        )
-        fresh = prior.unionByName(fresh)
-    merged = fresh.groupBy(*RECORD_COLS).agg(F.sum("_prev").alias("previous"), F.sum("_run").alias("run_messages"))
-    merged = merged.withColumn("occurrences", F.col("previous") + F.col("run_messages")).select(
-        *RECORD_COLS,
-        "previous",
-        "run_messages",
-        "occurrences",
-        (F.col("occurrences") > 1).cast("int").alias("ledger"),
-        (F.col("run_messages") > 0).cast("int").alias("touched"),
-    )
-    merged.write.mode("overwrite").partitionBy("ledger", "touched").parquet(store.path("counts", run_id, version=True))
-    counts = store.counts(run_id)
-
-    cand = _latest_candidates(valid)
-    if previous is not None:
-        cand = store.latest(previous).unionByName(cand)
-    _latest_candidates(cand).write.mode("overwrite").parquet(store.path("latest", run_id, version=True))
-
-    msg_stats = batch.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid"))
-    cnt_stats = counts.agg(
-        F.count_if((F.col("touched") == 1) & (F.col("previous") == 0)).alias("new_records"),
-        F.count_if(F.col("ledger") == 1).alias("ledger_rows"),
-        F.coalesce(
-            F.sum(F.when(F.col("previous") == 0, F.greatest(F.col("run_messages") - 1, F.lit(0)))), F.lit(0)
-        ).alias("within_run"),
-        F.coalesce(F.sum(F.when(F.col("previous") > 0, F.col("run_messages"))), F.lit(0)).alias("across_runs"),
-    )
-    # Both sides are single rows; stack them and take each column's one value.
-    both = msg_stats.unionByName(cnt_stats, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("messages", "valid", "new_records", "ledger_rows", "within_run", "across_runs")]
+def merge_runs(store: RunStore, run_ids: list[int]) -> None:
+    """Add up landed runs that follow one another, and commit them.
+
+    Each record's counts are summed up over the runs, on top of what was
+    stored before them. Of the stored records only those read again take part.
+    """
+    first = run_ids[0]
+    landed = store.read("landed", LANDED_SCHEMA).filter(F.col("run_id").isin(run_ids))
+    valid = landed.filter(F.col("reason").isNull())
+    counted = valid.groupBy("run_id", *RECORD_COLS).agg(F.count(F.lit(1)).alias("run_messages"))
+    stored = store.stored_totals(before=first)
+    read = valid.select(*RECORD_COLS).distinct()
+    stored = stored.join(read, same_record(stored, read), "left_semi").groupBy(*RECORD_COLS).agg(F.max("total").alias("run_messages"))
+    in_order = Window.partitionBy(*RECORD_COLS).orderBy(F.asc_nulls_first("run_id"))
+    changes = (
+        counted.unionByName(stored, allowMissingColumns=True)
+        .withColumn("total", F.sum("run_messages").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .filter("run_id is not null")
+        .select(*RECORD_COLS, (F.col("total") - F.col("run_messages")).alias("previous"), "run_messages", "total", "run_id")
     )
-    stats = both.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("messages", "valid", "new_records")],
-        (F.coalesce(F.col("valid"), F.lit(0)) - F.coalesce(F.col("new_records"), F.lit(0))).cast("long").alias("surplus"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("ledger_rows", "within_run", "across_runs")],
+    _write_runs(changes, store.path("changes"))
+    _write_runs(latest_records(valid, "run_id"), store.path("latest"))
+
+    changes = store.read("changes", CHANGES_SCHEMA).filter(F.col("run_id").isin(run_ids))
+    is_new = F.col("previous") == 0
+    by_record = changes.groupBy("run_id").agg(
+        F.count_if(is_new).alias("new_records"),
+        F.count_if((F.col("previous") < 2) & (F.col("total") > 1)).alias("ledger_rows"),
+        F.sum(F.when(is_new, F.col("run_messages") - 1)).alias("within_run"),
+        F.sum(F.when(~is_new, F.col("run_messages"))).alias("across_runs"),
+        F.count(F.lit(1)).alias("touched"),
     )
-    stats.coalesce(1).write.mode("overwrite").parquet(store.path("_commits", run_id))
+    by_message = landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid"))
+    runs = store.spark.createDataFrame([(r,) for r in run_ids], "run_id bigint")
+    stats = runs.join(by_message, "run_id", "left").join(by_record, "run_id", "left").fillna(0)
+    before = store.stats().filter(F.col("run_id") < first).agg(F.coalesce(F.max_by("ledger_rows", "run_id"), F.lit(0))).first()[0]
+    # One row for each run: the ledger has the rows added by all runs so far.
+    so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
+    stats = stats.withColumn("ledger_rows", F.sum("ledger_rows").over(so_far) + before).withColumn("surplus", F.col("valid") - F.col("new_records"))
+    _write_runs(stats.select(*T.StructType.fromDDL(STATS_SCHEMA).fieldNames()).coalesce(1), store.path("_commits"))
 
 
-def run_once(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_id: int, previous: int | None) -> None:
-    """Process one scheduled run: land its offset ranges, merge, commit."""
-    land_runs(store, envelopes, run_offsets, [run_id])
-    merge_run(store, run_id, previous)
+def compact(store: RunStore) -> bool:
+    """Write new base tables once the changes since the last ones have as many rows; returns whether it did.
+
+    What is written for bases thus stays in proportion to what runs write.
+    """
+    base, done = store.last_base(), store.committed_runs()
+    stats = store.stats()
+    sizes = stats.agg(
+        F.sum(F.when(F.col("run_id") <= (base or 0), F.col("new_records"))).alias("base"),
+        F.sum(F.when(F.col("run_id") > (base or 0), F.col("touched"))).alias("since"),
+    ).first() if base is not None else stats.agg(F.lit(0).alias("base"), F.sum("touched").alias("since")).first()
+    if not done or not sizes.since or sizes.since <= (sizes.base or 0):
+        return False
+    counts = store.occurrence_counts().withColumn("total", F.col("occurrences"))
+    nothing = F.lit(0).cast("bigint")
+    counts.select(*RECORD_COLS, F.col("total").alias("previous"), nothing.alias("run_messages"), "total").write.mode("overwrite").parquet(
+        f"{store.path('base/changes')}/run_id={done[-1]}"
+    )
+    store.latest().write.mode("overwrite").parquet(f"{store.path('base/latest')}/run_id={done[-1]}")
+    return True
 
 
 def ingest_runs(
@@ -215,25 +211,24 @@ def ingest_runs(
     until: int | None = None,
     repeat: bool = False,
 ) -> RunStore:
-    """Process runs in run_id order, resuming after the last committed run.
+    """Process the runs that are not committed yet, in run_id order.
 
-    The runs still to do are landed together in one pass over the topic and
-    then merged one by one. ``until`` stops after that run (to schedule runs
-    one at a time); with ``repeat`` committed runs are processed again, which
-    leaves every table unchanged.
+    ``until`` stops after that run (to schedule runs one at a time); with
+    ``repeat`` committed runs are processed again, which leaves every table
+    unchanged.
     """
     store = RunStore(spark, store_root)
-    done = set(store.committed_runs())
+    done = set() if repeat else set(store.committed_runs())
     run_ids = sorted(r["run_id"] for r in run_offsets.select("run_id").distinct().collect())
-    if until is not None:
-        run_ids = [r for r in run_ids if r <= until]
-    todo = [r for r in run_ids if repeat or r not in done]
-    land_runs(store, envelopes, run_offsets, todo)
-    previous = None
-    for run_id in run_ids:
-        if run_id in todo:
-            merge_run(store, run_id, previous)
-        previous = run_id
+    run_ids = [r for r in run_ids if until is None or r <= until]
+    todo = [r for r in run_ids if r not in done]
+    if todo:
+        land_runs(store, envelopes, run_offsets, todo)
+    for pending, group in groupby(run_ids, key=lambda r: r not in done):
+        if pending:
+            merge_runs(store, list(group))
+    if todo:
+        compact(store)
     return store
 
 
@@ -249,29 +244,23 @@ def cross_run_breakdown(store: RunStore) -> DataFrame:
 
 def counts_by_run(store: RunStore) -> DataFrame:
     """Per run and touched record: run_messages and total so far."""
-    return store.counts().filter(F.col("touched") == 1).select(
-        F.col("v").alias("run_id"), *RECORD_COLS, "run_messages", F.col("occurrences").alias("total")
-    )
+    return store.read("changes", CHANGES_SCHEMA).select("run_id", *RECORD_COLS, "run_messages", "total")
 
 
 def unique_by_run(store: RunStore) -> DataFrame:
     """The unique table built by inserting each run's unseen records."""
-    return store.counts().filter((F.col("touched") == 1) & (F.col("previous") == 0)).select(
-        *RECORD_COLS, F.col("v").alias("first_run")
-    )
+    return store.read("changes", CHANGES_SCHEMA).filter("previous = 0").select(*RECORD_COLS, F.col("run_id").alias("first_run"))
 
 
 def latest_by_uid(store: RunStore) -> DataFrame:
     """Each id's latest record after the last committed run."""
-    done = store.committed_runs()
-    rows = store.latest(done[-1]) if done else store.spark.createDataFrame([], LATEST_SCHEMA)
-    return rows.select(*RECORD_COLS, F.col("timestamp").alias("updated_at"))
+    return store.latest().select(*RECORD_COLS, F.col("timestamp").alias("updated_at"))
 
 
 def rejects_by_run(store: RunStore) -> DataFrame:
     """Rejected messages per run and reason."""
     return (
-        store.landed()
+        store.read("landed", LANDED_SCHEMA)
         .filter(F.col("reason").isNotNull())
         .groupBy("run_id", "reason")
         .agg(F.count(F.lit(1)).alias("messages"))
@@ -280,19 +269,35 @@ def rejects_by_run(store: RunStore) -> DataFrame:
 
 def raw_by_run(store: RunStore) -> DataFrame:
     """The raw table as appended run by run, with each row's run_id."""
-    return store.landed().filter(F.col("reason").isNull()).select("run_id", *RECORD_COLS)
+    return store.read("landed", LANDED_SCHEMA).filter(F.col("reason").isNull()).select("run_id", *RECORD_COLS)
 
 
 def quarantine_by_run(store: RunStore) -> DataFrame:
     """Rejected messages with reason and original bytes, with each row's run_id."""
-    return store.landed().filter(F.col("reason").isNotNull()).select(
+    return store.read("landed", LANDED_SCHEMA).filter(F.col("reason").isNotNull()).select(
         "run_id", *POSITION_COLS, "timestamp", "reason", "value"
     )
 
 
 def ledger_after_last_run(store: RunStore) -> DataFrame:
-    """The duplicates table as replaced by the last committed run."""
-    return store.ledger(store.committed_runs()[-1])
+    """The duplicates table as the last committed run left it."""
+    return ledger_from_counts(store.occurrence_counts())
+
+
+def ledger_by_run(store: RunStore) -> DataFrame:
+    """The duplicates table as it stood after every run, unchanged rows once.
+
+    Each record has a row for each dup_count it had: its five fields,
+    dup_count, and the first and last run after which the table had it;
+    last_run is NULL if it still has. The table after run k is the rows with
+    first_run <= k and last_run >= k or NULL.
+    """
+    runs = store.stats().select(F.lead("run_id").over(Window.orderBy("run_id")).alias("_next"), F.col("run_id").alias("last_run"))
+    in_order = Window.partitionBy(*RECORD_COLS).orderBy("run_id")
+    kept = store.read("changes", CHANGES_SCHEMA).withColumn("_next", F.lead("run_id").over(in_order)).filter("total > 1")
+    return kept.join(runs.filter("_next is not null"), "_next", "left").select(
+        *RECORD_COLS, (F.col("total") - 1).alias("dup_count"), F.col("run_id").alias("first_run"), "last_run"
+    )
 
 
 def run_freshness(envelopes: DataFrame, run_offsets: DataFrame) -> DataFrame:
@@ -342,6 +347,15 @@ hist AS (
 runs AS (SELECT DISTINCT run_id FROM run_offsets)
 """
 
+LEDGER_BY_RUN_SQL = _RUN_MESSAGES_CTE + """,
+seq AS (SELECT run_id, lead(run_id) OVER (ORDER BY run_id) AS next_run FROM runs),
+versions AS (
+  SELECT *, lead(run_id) OVER (PARTITION BY id, address1, city, postcode, decision ORDER BY run_id) AS changed_in FROM hist
+)
+SELECT id, address1, city, postcode, decision, CAST(total - 1 AS BIGINT) AS dup_count, v.run_id AS first_run, s.run_id AS last_run
+FROM versions v LEFT JOIN seq s ON s.next_run = v.changed_in WHERE total > 1
+"""
+
 INCREMENTAL_INGEST_RUNS_SQL = _RUN_MESSAGES_CTE + """
 SELECT runs.run_id,
        (SELECT count(*) FROM tagged t WHERE t.run_id = runs.run_id) AS messages,

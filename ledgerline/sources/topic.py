@@ -10,6 +10,7 @@ Parquet works the same way.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,19 @@ def read_topic_stream(spark: SparkSession, brokers: str, topic: str = TOPIC, max
     return spark.readStream.format("kafka").options(**options).load().select(*ENVELOPE_COLS)
 
 
+def within_offsets(envelopes: DataFrame, ranges: list) -> DataFrame:
+    """Messages in one offset range for each partition, given as rows with
+    partition, start_offset (inclusive) and end_offset (exclusive).
+
+    The bounds are part of the filter, so files and row groups whose statistics
+    lie outside are not read.
+    """
+    held = [
+        (F.col("partition") == r["partition"]) & (F.col("offset") >= r["start_offset"]) & (F.col("offset") < r["end_offset"])
+        for r in ranges if r["end_offset"] > r["start_offset"]
+    ]
+    return envelopes.filter(reduce(lambda a, b: a | b, held, F.lit(False)))
+
 
 def in_offset_ranges(envelopes: DataFrame, ranges: DataFrame, bucket: int = RANGE_BUCKET) -> DataFrame:
     """Envelopes inside the given offset ranges, tagged with the range's run_id.
@@ -98,5 +112,5 @@ def in_offset_ranges(envelopes: DataFrame, ranges: DataFrame, bucket: int = RANG
 def offset_range_scan(envelopes: DataFrame, run_offsets: DataFrame, run_id: int) -> DataFrame:
     """Exactly the messages run ``run_id`` covers, one row per position, with
     all seven envelope columns unchanged."""
-    ranges = run_offsets.filter(F.col("run_id") == run_id)
-    return in_offset_ranges(envelopes, ranges).dropDuplicates(list(POSITION_COLS)).select(*ENVELOPE_COLS)
+    ranges = run_offsets.filter(F.col("run_id") == run_id).collect()  # one row for each partition
+    return within_offsets(envelopes, ranges).dropDuplicates(list(POSITION_COLS)).select(*ENVELOPE_COLS)

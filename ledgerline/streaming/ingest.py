@@ -1,24 +1,15 @@
-"""Continuous ingest of the topic with ``foreachBatch``, exactly once.
-
-Each micro-batch ``k`` writes only outputs named after ``k`` and reads only
-outputs of earlier batches, so when Spark replays a batch after a failure or
-a restart (the checkpoint holds its offsets) the batch rewrites the same
-files from the same inputs. Nothing is lost or counted twice.
-
-One store folder holds::
-
-    landed/batch_id=k    decoded messages new in batch k: positions, producer
-                         time, record fields, reason (value kept for rejects)
-    counts/v=k           occurrence counts after batch k, with each record's
-                         count before the batch (``previous``) and in it
-    ledger/v=k           the duplicate ledger published after batch k
-    latest/v=k           each id's latest record after batch k
-    forwarded/batch_id=k records first seen in batch k, as clean messages
-    _commits/batch_id=k  marker written last, when batch k is complete
-
-A message is new in batch k when its (topic, partition, offset) is not
-landed by an earlier batch. The check reads only the landed positions of the
-partitions and offset ranges the batch touches.
+"""Continuous ingest of the topic, with its memory in Spark's state store.
+
+Each job is a streaming query of its own. What it must remember (positions
+already read, counts, latest records) is keyed state, which Spark keeps in
+RocksDB and saves with the offsets in the query's checkpoint. A micro-batch looks
+up only the keys it holds, and writes only the rows that it changes::
+
+    <table>/batch_id=k   rows that micro-batch k added or changed
+
+A restarted query resumes after its last finished micro-batch. If it stopped
+within one, Spark runs the same messages against the same state again, which
+rewrites the same folder. So nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -27,169 +18,110 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import encode_record
-from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_messages
-from ledgerline.schema import ENVELOPE_SCHEMA, POSITION_COLS, RECORD_COLS
-from ledgerline.storage import path_exists
-
-OUTPUTS = ("ledger", "latest", "forwarded")
-
-
-class StreamStore:
-    """Paths and committed versions of one continuous ingest."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, table: str, batch_id: int | None = None, version: bool = False) -> str:
-        if batch_id is None:
-            return f"{self.root}/{table}"
-        return f"{self.root}/{table}/{'v' if version else 'batch_id'}={batch_id}"
-
-    def committed(self) -> list:
-        """Committed batch ids, in order (read from the folder names)."""
-        root = self.path("_commits")
-        if not path_exists(self.spark, root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(root)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        ids = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("batch_id="):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def previous(self, batch_id: int) -> int | None:
-        """The last committed batch before ``batch_id``."""
-        earlier = [b for b in self.committed() if b < batch_id]
-        return earlier[-1] if earlier else None
-
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
-
-    def read_version(self, table: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(table, batch_id, version=True))
-
-    def latest_version(self, table: str) -> DataFrame | None:
-        done = self.committed()
-        return self.read_version(table, done[-1]) if done else None
-
-
-def _land(store: StreamStore, envelopes: DataFrame, batch_id: int, previous: int | None) -> DataFrame:
-    spark = store.spark
-    decoded = decode_messages(envelopes, keep=("timestamp", "value"))
-    decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    if previous is not None:
-        bounds = decoded.groupBy("topic", "partition").agg(
-            F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
-        )
-        landed = spark.read.parquet(store.path("landed")).filter(F.col("batch_id") < batch_id)
-        seen = landed.select(*POSITION_COLS).join(bounds, on=["topic", "partition"])
-        seen = seen.filter(F.col("offset").between(F.col("_lo"), F.col("_hi"))).select(*POSITION_COLS)
-        decoded = decoded.join(seen, on=list(POSITION_COLS), how="left_anti")
-    decoded.write.mode("overwrite").parquet(store.path("landed", batch_id))
-    return spark.read.parquet(store.path("landed", batch_id))
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    order = F.struct("timestamp", "partition", "offset")
-    rec = F.struct(*[F.col(c) for c in RECORD_COLS[1:]], "timestamp", "partition", "offset")
-    return rows.groupBy("id").agg(F.max_by(rec, order).alias("_r")).select(
-        "id", *[F.col("_r")[c].alias(c) for c in (*RECORD_COLS[1:], "timestamp", "partition", "offset")]
-    )
-
-
-def process_batch(store: StreamStore, envelopes: DataFrame, batch_id: int, outputs=OUTPUTS) -> None:
-    """Land one micro-batch and update the requested outputs."""
-    spark = store.spark
-    previous = store.previous(batch_id)
-    landed = _land(store, envelopes, batch_id, previous)
-    valid = landed.filter(F.col("reason").isNull())
-
-    if {"ledger", "forwarded"} & set(outputs):
-        fresh = valid.select(*RECORD_COLS, F.lit(0).cast("long").alias("_prev"), F.lit(1).cast("long").alias("_now"))
-        if previous is not None:
-            prior = store.read_version("counts", previous).select(
-                *RECORD_COLS, F.col("occurrences").alias("_prev"), F.lit(0).cast("long").alias("_now")
-            )
-            fresh = prior.unionByName(fresh)
-        counts = fresh.groupBy(*RECORD_COLS).agg(
-            F.sum("_prev").alias("previous"), F.sum("_now").alias("in_batch")
-        ).withColumn("occurrences", F.col("previous") + F.col("in_batch"))
-        counts.write.mode("overwrite").parquet(store.path("counts", batch_id, version=True))
-        counts = store.read_version("counts", batch_id)
-        if "ledger" in outputs:
-            counts.filter(F.col("occurrences") > 1).select(
-                *RECORD_COLS, (F.col("occurrences") - 1).alias("dup_count")
-            ).write.mode("overwrite").parquet(store.path("ledger", batch_id, version=True))
-        if "forwarded" in outputs:
-            first = counts.filter((F.col("previous") == 0) & (F.col("in_batch") > 0))
-            first.select(*RECORD_COLS, encode_record().alias("value")).write.mode("overwrite").parquet(
-                store.path("forwarded", batch_id)
-            )
-
-    if "latest" in outputs:
-        cand = _latest(valid)
-        if previous is not None:
-            cand = store.read_version("latest", previous).unionByName(cand)
-        _latest(cand).write.mode("overwrite").parquet(store.path("latest", batch_id, version=True))
-
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-        store.path("_commits", batch_id)
-    )
-
-
-def run_stream(
-    stream: DataFrame, store_root: str, checkpoint: str, outputs=OUTPUTS, query_name: str | None = None
-) -> StreamStore:
-    """Consume everything available now from ``stream`` and stop.
-
-    The checkpoint folder keeps the source offsets, so running again resumes
-    after the last finished micro-batch.
+from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_columns
+from ledgerline.schema import POSITION_COLS, RECORD_COLS
+from ledgerline.storage import read_or_empty
+
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_RECORD = ", ".join(f"{c} string" for c in RECORD_COLS)
+#: Columns of the table that each job keeps.
+SCHEMAS = {
+    "landed": f"topic string, partition int, offset bigint, timestamp timestamp, {_RECORD}, reason string, value binary",
+    "counts": f"{_RECORD}, occurrences bigint",
+    "latest": f"{_RECORD}, updated_at timestamp, partition int, offset bigint",
+    "forwarded": f"{_RECORD}, value binary",
+}
+
+
+def _messages(stream: DataFrame, *keep: str) -> DataFrame:
+    """Decoded messages, each position once, however often and late it comes again."""
+    return decode_columns(stream, keep=keep).dropDuplicates(list(POSITION_COLS))
+
+
+def landed_messages(stream: DataFrame) -> DataFrame:
+    """All messages; rejected ones keep their original bytes."""
+    return _messages(stream, "timestamp", "value").withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
+def changed_counts(stream: DataFrame) -> DataFrame:
+    """Records that a micro-batch holds, with their valid messages so far."""
+    return _messages(stream).filter("reason is null").groupBy(*RECORD_COLS).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def changed_latest(stream: DataFrame) -> DataFrame:
+    """Ids that a micro-batch holds, with their latest record so far; a message read twice changes nothing."""
+    order = F.struct(F.col("timestamp").alias("updated_at"), "partition", "offset")
+    newest = F.max_by(F.struct(*RECORD_COLS[1:], order.alias("at")), order)
+    valid = decode_columns(stream, keep=("timestamp",)).filter("reason is null")
+    return valid.groupBy("id").agg(newest.alias("r")).select("id", *[f"r.{c}" for c in RECORD_COLS[1:]], "r.at.*")
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct record when it is first seen, as a clean message."""
+    valid = decode_columns(stream, keep=()).filter("reason is null")
+    return valid.dropDuplicates(list(RECORD_COLS)).select(*RECORD_COLS, encode_record().alias("value"))
+
+
+#: For each table the rows that a stream adds or changes, and in which way Spark hands them on.
+TABLES = {
+    "landed": (landed_messages, "append"),
+    "counts": (changed_counts, "update"),
+    "latest": (changed_latest, "update"),
+    "forwarded": (first_copies, "append"),
+}
+
+
+def run_stream(stream: DataFrame, table: str, folder: str) -> DataFrame:
+    """Bring a table up to date with everything that ``stream`` has now.
+
+    The table and the query's checkpoint lie in ``folder``, where a later run
+    resumes. Returns all rows written so far.
     """
     spark = stream.sparkSession
-    store = StreamStore(spark, store_root)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(store, df, batch_id, outputs))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.start()
-    query.awaitTermination()
-    if not store.committed():  # nothing came: leave empty tables
-        process_batch(store, spark.createDataFrame([], ENVELOPE_SCHEMA), -1, outputs)
-    return store
-
-
-def raw_table(store: StreamStore) -> DataFrame:
-    """Every landed valid message: position and record fields."""
-    return store.read("landed").filter(F.col("reason").isNull()).select(*POSITION_COLS, *RECORD_COLS)
+    rows, mode = TABLES[table]
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/{table}/batch_id={batch_id}")
+
+    provider = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKS_DB)  # a query keeps the setting it starts with
+    try:
+        query = (
+            rows(stream).writeStream.outputMode(mode).foreachBatch(write)
+            .option("checkpointLocation", f"{folder}/{table}-checkpoint").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(PROVIDER, provider)
+    return read_table(spark, table, folder)
 
-def quarantine(store: StreamStore) -> DataFrame:
-    """Every landed rejected message with its reason and original bytes."""
-    return store.read("landed").filter(F.col("reason").isNotNull()).select(
-        *POSITION_COLS, "timestamp", "reason", "value"
-    )
 
+def read_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """All rows that the micro-batches of a job wrote."""
+    return read_or_empty(spark, SCHEMAS[table], f"{folder}/{table}")
 
-def published_ledger(store: StreamStore) -> DataFrame:
-    """The ledger published by the last committed micro-batch."""
-    return store.latest_version("ledger").select(*RECORD_COLS, F.col("dup_count").cast("long"))
+
+def raw_table(landed: DataFrame) -> DataFrame:
+    """Every landed valid message: position and record fields."""
+    return landed.filter(F.col("reason").isNull()).select(*POSITION_COLS, *RECORD_COLS)
+
+
+def quarantine(landed: DataFrame) -> DataFrame:
+    """Every landed rejected message with its reason and original bytes."""
+    return landed.filter(F.col("reason").isNotNull()).select(*POSITION_COLS, "timestamp", "reason", "value")
 
 
-def latest_by_id(store: StreamStore) -> DataFrame:
-    """Each id's latest record after the last committed micro-batch."""
-    return store.latest_version("latest").select(*RECORD_COLS, F.col("timestamp").alias("updated_at"))
+def published_ledger(counts: DataFrame) -> DataFrame:
+    """The ledger after the last micro-batch: of each record the newest count, which is the largest."""
+    newest = counts.groupBy(*RECORD_COLS).agg(F.max("occurrences").alias("occurrences"))
+    return newest.filter("occurrences > 1").select(*RECORD_COLS, (F.col("occurrences") - 1).alias("dup_count"))
 
 
-def forwarded(store: StreamStore) -> DataFrame:
-    """Messages forwarded to the clean topic, one per distinct record."""
-    return store.read("forwarded").select(*RECORD_COLS, "value")
+def latest_by_id(latest: DataFrame) -> DataFrame:
+    """Each id's latest record after the last micro-batch."""
+    newest = F.max_by(F.struct(*RECORD_COLS[1:], "updated_at"), F.struct("updated_at", "partition", "offset"))
+    return latest.groupBy("id").agg(newest.alias("r")).select("id", "r.*")
 
 
 # Reference SQL (DuckDB dialect) used by the tests; see decode.DECODED_MESSAGES_SQL.

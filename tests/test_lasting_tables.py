@@ -32,16 +32,18 @@ def test_a_second_snapshot_adds_its_messages(spark, small_dir, scratch_dir):
 
 
 def test_a_half_written_run_is_not_committed(spark, scratch_dir):
-    os.makedirs(f"{scratch_dir}/_commits/run_id=1/_temporary")
+    os.makedirs(f"{scratch_dir}/changes/run_id=1")
+    os.makedirs(f"{scratch_dir}/_commits/.spark-staging-x/run_id=1")
     os.makedirs(f"{scratch_dir}/_commits/run_id=2")
-    open(f"{scratch_dir}/_commits/run_id=2/_SUCCESS", "w").close()
     assert runs.RunStore(spark, scratch_dir).committed_runs() == [2]
 
 
 def test_messages_outside_all_runs_are_replayed(spark, scratch_dir):
-    offsets = spark.createDataFrame([(1, 0, 2, 4), (2, 0, 4, 6)], "run_id bigint, partition int, start_offset bigint, end_offset bigint")
-    assert write_replay(_messages(spark, range(9)), offsets, f"{scratch_dir}/replay") == 4
-    assert spark.read.parquet(f"{scratch_dir}/replay").count() == 9
+    offsets = spark.createDataFrame([(1, 0, 0, 2), (2, 0, 5, 7)], "run_id bigint, partition int, start_offset bigint, end_offset bigint")
+    for n in (8, 8, 9):  # the same messages again add nothing
+        assert write_replay(_messages(spark, range(n)), offsets, f"{scratch_dir}/replay") == 2
+        held = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/replay")
+        assert sorted(r.offset for r in held.select("offset").collect()) == list(range(n))
     assert read_replay(spark, f"{scratch_dir}/replay").isStreaming
 
 
@@ -56,7 +58,8 @@ def test_jobs_leave_their_tables_in_the_store(spark, small_dir):
 
 
 def test_a_repeated_lookup_key_leaves_the_old_table(spark, small_dir, scratch_dir):
-    shutil.copytree(small_dir, f"{scratch_dir}/data")
+    shutil.copytree(small_dir, f"{scratch_dir}/data", copy_function=shutil.copyfile)
+    os.chmod(f"{scratch_dir}/data", 0o755)
     folder = f"{scratch_dir}/data"
     rows = jobs.enrich_stage3(spark, folder).count()
     spark.createDataFrame([("1", "A", True), ("2", "A", True)], "id string, decision string, isGoodDecision boolean").write.parquet(f"{scratch_dir}/codes")

@@ -31,6 +31,7 @@ CASES = [
     ("record_file_ingest", record_files.RECORD_FILE_INGEST_SQL),
     ("record_file_validation", record_files.RECORD_FILE_VALIDATION_SQL),
     ("incremental_ingest_runs", runs.INCREMENTAL_INGEST_RUNS_SQL),
+    ("ledger_by_run", runs.LEDGER_BY_RUN_SQL),
     ("cross_run_repeat_breakdown", runs.CROSS_RUN_REPEAT_BREAKDOWN_SQL),
     ("occurrence_counts_by_run", runs.OCCURRENCE_COUNTS_BY_RUN_SQL),
     ("merge_unique_by_run", runs.MERGE_UNIQUE_BY_RUN_SQL),

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.operators import counts as C
 from ledgerline.plans import runs as RUNS
+from ledgerline.operators.decode import REJECT_QUARANTINE_SQL
+from ledgerline.schema import ENVELOPE_SCHEMA, RECORD_COLS
 from ledgerline.sources import tables as T
 from ledgerline.streaming import ingest as STREAM
 from ledgerline.streaming import replay as REPLAY
@@ -42,39 +44,58 @@ def test_runs_resume_and_repeat_change_nothing(spark, small_dir):
     assert _rows(raw) == _rows(jobs.land_raw_records(spark, small_dir))
 
 
-def test_replayed_micro_batch_changes_nothing(spark, small_dir):
-    env = T.read_table(spark, small_dir, T.ENVELOPES)
-    chunks = [env.filter(F.abs(F.hash("offset")) % 3 == i) for i in range(3)]
-    store = STREAM.StreamStore(spark, tempfile.mkdtemp(prefix="stream-"))
-    STREAM.process_batch(store, chunks[0], 0)
-    STREAM.process_batch(store, chunks[1], 1)
-    STREAM.process_batch(store, chunks[1], 1)
-    STREAM.process_batch(store, chunks[2], 2)
-    # A later batch that carries messages landed before adds nothing either.
-    STREAM.process_batch(store, chunks[0], 3)
-    assert_same(STREAM.published_ledger(store), small_dir, C.DUPLICATE_LEDGER_REBUILD_SQL)
-    raw = STREAM.raw_table(store)
-    assert raw.count() == raw.dropDuplicates(["topic", "partition", "offset"]).count()
-    assert _rows(raw.drop("topic", "partition", "offset")) == _rows(jobs.land_raw_records(spark, small_dir))
-    forwarded = STREAM.forwarded(store).drop("value")
-    assert _rows(forwarded) == _rows(jobs.stage_unique_records(spark, small_dir))
-
-
-def test_stream_stopped_and_restarted_on_its_checkpoint(spark, small_dir):
-    env = T.read_table(spark, small_dir, T.ENVELOPES)
-    ro = T.read_table(spark, small_dir, T.RUN_OFFSETS)
-    folder = tempfile.mkdtemp(prefix="restart-")
-    cut = 6
-    REPLAY.write_replay(env, ro.filter(F.col("run_id") <= cut), os.path.join(folder, "replay", "first"))
-    stream = REPLAY.read_replay(spark, os.path.join(folder, "replay"), 2)
-    store_root, ckpt = os.path.join(folder, "store"), os.path.join(folder, "checkpoint")
-    STREAM.run_stream(stream, store_root, ckpt, ("ledger", "latest"))
-    REPLAY.write_replay(env, ro.filter(F.col("run_id") > cut), os.path.join(folder, "replay", "later"))
-    store = STREAM.run_stream(REPLAY.read_replay(spark, os.path.join(folder, "replay"), 2), store_root, ckpt,
-                              ("ledger", "latest"))
-    assert len(store.committed()) >= 2
-    assert_same(STREAM.published_ledger(store), small_dir, C.DUPLICATE_LEDGER_REBUILD_SQL)
-    assert_same(STREAM.latest_by_id(store), small_dir, RUNS.UPSERT_LATEST_BY_UID_SQL)
+def test_a_run_writes_no_more_than_it_read(spark, small_dir, scratch_dir):
+    env, ro = T.read_table(spark, small_dir, T.ENVELOPES), T.read_table(spark, small_dir, T.RUN_OFFSETS)
+    one_shot = RUNS.ingest_runs(spark, env, ro, f"{scratch_dir}/once")
+    last = max(one_shot.committed_runs())
+    for run_id in range(1, last + 1):  # one at a time, as scheduled
+        store = RUNS.ingest_runs(spark, env, ro, f"{scratch_dir}/each", until=run_id)
+    for table in (RUNS.run_statistics, RUNS.ledger_by_run, RUNS.latest_by_uid, RUNS.ledger_after_last_run):
+        assert _rows(table(store)) == _rows(table(one_shot))
+    written = {r.run_id: r["count"] for r in RUNS.counts_by_run(store).groupBy("run_id").count().collect()}
+    assert all(written.get(r.run_id, 0) <= r.valid for r in store.stats().collect())
+    # Bases were written now and then, not after every run.
+    assert 0 < len(store._runs_of("base/latest")) < last
+    assert not RUNS.compact(store) or not RUNS.compact(store)
+
+
+def test_a_message_read_by_two_runs_counts_in_the_first(spark, scratch_dir):
+    envelopes = spark.createDataFrame([(None, b'{"uid":"a"}', "t", 0, o, None, 0) for o in range(6)], ENVELOPE_SCHEMA)
+    offsets = spark.createDataFrame([(1, 0, 0, 3), (2, 0, 2, 2), (5, 0, 1, 6)], "run_id bigint, partition int, start_offset bigint, end_offset bigint")
+    for until in (1, None):
+        store = RUNS.ingest_runs(spark, envelopes, offsets, f"{scratch_dir}/{until}", until)
+        store = RUNS.ingest_runs(spark, envelopes, offsets, f"{scratch_dir}/{until}")
+        assert {(r.run_id, r.messages, r.ledger_rows) for r in store.stats().collect()} == {(1, 3, 1), (2, 0, 1), (5, 3, 1)}
+        assert {tuple(r)[5:] for r in RUNS.ledger_by_run(store).collect()} == {(2, 1, 2), (5, 5, None)}
+
+
+def test_streams_stopped_and_restarted(spark, small_dir, scratch_dir):
+    env, ro = T.read_table(spark, small_dir, T.ENVELOPES), T.read_table(spark, small_dir, T.RUN_OFFSETS)
+    replay = f"{scratch_dir}/replay"
+    # The second load brings new messages, and some of the first come again.
+    REPLAY.write_replay(env.filter("offset % 3 = 0"), ro, replay)
+    for table in STREAM.TABLES:
+        STREAM.run_stream(REPLAY.read_replay(spark, replay, 2), table, scratch_dir)
+    REPLAY.write_replay(env, ro, replay)
+    again = env.filter("offset % 9 = 0").withColumn("run_id", F.lit(1))
+    again.coalesce(1).write.partitionBy("run_id").parquet(f"{replay}/load=9/runs")
+    tables = {table: STREAM.run_stream(REPLAY.read_replay(spark, replay, 3), table, scratch_dir) for table in STREAM.TABLES}
+    assert_same(STREAM.published_ledger(tables["counts"]), small_dir, C.DUPLICATE_LEDGER_REBUILD_SQL)
+    assert_same(STREAM.latest_by_id(tables["latest"]), small_dir, RUNS.UPSERT_LATEST_BY_UID_SQL)
+    assert_same(STREAM.raw_table(tables["landed"]), small_dir, STREAM.RAW_WITH_POSITIONS_SQL)
+    assert_same(STREAM.quarantine(tables["landed"]).select("topic", "partition", "offset", "timestamp", "reason", "value"), small_dir, REJECT_QUARANTINE_SQL)
+    assert_same(tables["forwarded"].select(*RECORD_COLS), small_dir, C.STAGE_UNIQUE_RECORDS_SQL)
+
+
+def test_a_repeated_micro_batch_rewrites_its_rows(spark, small_dir, scratch_dir):
+    env, ro = T.read_table(spark, small_dir, T.ENVELOPES), T.read_table(spark, small_dir, T.RUN_OFFSETS)
+    REPLAY.write_replay(env, ro, f"{scratch_dir}/replay")
+    first = _rows(STREAM.run_stream(REPLAY.read_replay(spark, f"{scratch_dir}/replay", 9), "counts", scratch_dir))
+    # Without its commit the last micro-batch counts as stopped half-way.
+    commits = f"{scratch_dir}/counts-checkpoint/commits"
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.rename(f"{commits}/{last}", f"{scratch_dir}/taken-back")
+    assert _rows(STREAM.run_stream(REPLAY.read_replay(spark, f"{scratch_dir}/replay", 9), "counts", scratch_dir)) == first
 
 
 def test_batch_run_stopped_between_writes_is_repaired(spark, small_dir):
