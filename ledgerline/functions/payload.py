@@ -21,6 +21,8 @@ follows it, so strictness comes from parsing the text wrapped in two ways:
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +75,23 @@ def parse_single_object(text: Column) -> Column:
     return F.when(single & no_trailing, wrapped[0])
 
 
+def fields_of_any_case(text: Column) -> Column:
+    """The payload fields of a JSON object whose keys may differ in case.
+
+    A field is the value under its exact key, else under the only key that is
+    equal but for the case of ASCII letters, else NULL.
+    """
+    entries = F.map_entries(F.from_json(text, "map<string,string>", JSON_OPTIONS))
+
+    def field(name: str) -> Column:
+        exact = F.filter(entries, lambda e: e["key"] == name)
+        similar = F.filter(entries, lambda e: F.translate(e["key"], ascii_uppercase, ascii_lowercase) == name)
+        only = F.size(F.array_distinct(F.transform(similar, lambda e: e["key"]))) == 1
+        return F.when(F.size(exact) > 0, F.element_at(exact, -1)["value"]).when(only, F.element_at(similar, -1)["value"])
+
+    return F.struct(*[field(name).alias(name) for name in PAYLOAD_FIELDS])
+
+
 def too_long(fields: list) -> Column:
     """True when any of the given string columns exceeds MAX_CHARS code points."""
     return F.greatest(*[F.coalesce(F.char_length(c), F.lit(0)) for c in fields]) > MAX_CHARS

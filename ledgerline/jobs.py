@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import bursts as BU
 from ledgerline.operators import counts as C
 from ledgerline.operators import decode as D
 from ledgerline.operators import enrich as E
@@ -20,6 +21,7 @@ from ledgerline.operators import predict as PRED
 from ledgerline.operators import reports as R
 from ledgerline.operators import similarity as SIM
 from ledgerline.operators import sketches as SK
+from ledgerline.operators.recovery import recovered_records
 from ledgerline.plans import batch as BATCH
 from ledgerline.plans import runs as RUNS
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
@@ -27,7 +29,7 @@ from ledgerline.sources import landing as LAND
 from ledgerline.sources import record_files as RF
 from ledgerline.sources import tables as T
 from ledgerline.sources import topic as TOPIC
-from ledgerline.storage import new_job_folder, replace_table, store_folder
+from ledgerline.storage import append_new, new_job_folder, replace_table, store_folder
 from ledgerline.streaming import ingest as STREAM
 from ledgerline.streaming import replay as REPLAY
 from ledgerline.streaming import seen_filter as SEEN
@@ -71,16 +73,51 @@ def decode_payloads(spark: SparkSession, base: str) -> DataFrame:
     return _messages(spark, base, keep=()).select(*POSITION_COLS, *RECORD_COLS, "reason")
 
 
+def _land_messages(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Append the messages not landed yet to stage1 and rejects, from one pass over the topic; returns both tables."""
+    decoded = D.decode_messages(_envelopes(spark, base), keep=("timestamp", "value"))
+    decoded = replace_table(
+        decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))), f"{store_folder(spark, base)}/decoded"
+    )
+    raw = D.valid_records(decoded).select(*POSITION_COLS, F.lit(0).alias("item"), *RECORD_COLS, F.lit(False).alias("recovered"))
+    rejects = decoded.filter("reason is not null").select(*POSITION_COLS, "timestamp", "reason", "value")
+    return _append(spark, base, "stage1", raw, "item"), _append(spark, base, "rejects", rejects)
+
+
+def _append(spark: SparkSession, base: str, table: str, rows: DataFrame, *more_keys: str) -> DataFrame:
+    return append_new(rows, f"{store_folder(spark, base)}/{table}", [*POSITION_COLS, *more_keys])
+
+
 def land_raw_records(spark: SparkSession, base: str) -> DataFrame:
-    """Land each valid message's record in stage1 and the others in rejects;
-    landing the same messages again changes nothing."""
-    reject_quarantine(spark, base)
-    return _store(spark, base, "stage1", _valid(spark, base, keep=()).select(*RECORD_COLS))
+    """Append each valid message's record to stage1 and the others to rejects;
+    messages landed before are not landed again."""
+    return _land_messages(spark, base)[0].filter("not recovered").select(*RECORD_COLS)
 
 
 def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Set rejected messages aside in the table rejects, with reason and original bytes."""
-    return _store(spark, base, "rejects", D.rejected_messages(_envelopes(spark, base)))
+    return _append(spark, base, "rejects", D.rejected_messages(_envelopes(spark, base)))
+
+
+def replay_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Recover records from rejected messages that only use other key cases or an array.
+
+    They are added to stage1, from which stage2 and duplicates are brought up to
+    date; the table quarantine keeps the messages that gave none. Replaying
+    again changes no table.
+    """
+    raw, rejects = _land_messages(spark, base)
+    recovered = _append(spark, base, "recovered", recovered_records(rejects), "item")
+    raw = _append(spark, base, "stage1", recovered.withColumn("recovered", F.lit(True)), "item")
+    _store(spark, base, "stage2", C.unique_records(C.occurrence_counts(raw)))
+    _store(spark, base, "duplicates", C.accumulate_ledger(raw, T.read_table(spark, base, T.LEDGER_HISTORY)))
+    _store(spark, base, "quarantine", rejects.join(recovered, list(POSITION_COLS), "left_anti"))
+    return recovered.select(*POSITION_COLS, "item", *RECORD_COLS)
+
+
+def reject_reason_by_producer_time(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected messages per hour of producer time and reason."""
+    return BU.rejects_by_hour(D.rejected_messages(_envelopes(spark, base)))
 
 
 def reject_audit_sample(spark: SparkSession, base: str) -> DataFrame:
@@ -141,6 +178,11 @@ def enrich_stage3(spark: SparkSession, base: str) -> DataFrame:
     return _store(spark, base, "stage3", E.enrich_by_decision(_unique(spark, base), codes))
 
 
+def fill_decision_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Fill the lookup table decision with the majority of the reviewed verdicts."""
+    return _store(spark, base, "decision", E.decision_lookup(T.read_table(spark, base, T.RECORD_VERDICTS)))
+
+
 def enrich_by_record_id(spark: SparkSession, base: str) -> DataFrame:
     """Store the distinct records with the reviewed verdict of their id."""
     verdicts = T.read_table(spark, base, T.RECORD_VERDICTS)
@@ -224,6 +266,11 @@ def payload_key_inventory(spark: SparkSession, base: str) -> DataFrame:
 # -- reports ----------------------------------------------------------------
 
 
+def repeat_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Each record's messages in bursts: quick resends together, later repeats apart."""
+    return BU.repeat_bursts(_valid(spark, base))
+
+
 def first_last_seen(spark: SparkSession, base: str) -> DataFrame:
     """First and last producer time and message count per record."""
     return R.first_last_seen(_valid(spark, base))
@@ -301,22 +348,40 @@ def address_clusters(spark: SparkSession, base: str) -> DataFrame:
     return SIM.address_clusters(_unique(spark, base))
 
 
+def similar_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Differently written addresses that are probably one place."""
+    return SIM.similar_addresses(_unique(spark, base))
+
+
 def predict_good_decision(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each distinct record's decision is good, learned from
     reviewed verdicts; records whose id ends in 7 are kept out of training."""
     verdicts = T.read_table(spark, base, T.RECORD_VERDICTS)
-    folder = new_job_folder(spark, "decision-model")
-    # Materialize the distinct records once: fitting reads them many times.
-    _unique(spark, base).write.parquet(f"{folder}/records")
-    records = spark.read.parquet(f"{folder}/records")
+    # Fitting reads the distinct records many times.
+    records = _store(spark, base, "scored_records", _unique(spark, base))
     held_out = F.col("id").endswith("7")
-    return PRED.train_and_score(records, verdicts, held_out, f"{folder}/model")
+    return PRED.train_and_score(records, verdicts, held_out, f"{store_folder(spark, base)}/decision-model")
+
+
+def score_new_records(spark: SparkSession, base: str) -> DataFrame:
+    """Score the records that the second half of the runs brought in, with a
+    model learned from those of the first half.
+
+    The model is trained once and stored; later sessions score with it.
+    """
+    first_seen = RUNS.unique_by_run(_ingest_all_runs(spark, base))
+    runs = sorted(r.run_id for r in _run_offsets(spark, base).select("run_id").distinct().collect())
+    last = runs[: (len(runs) + 1) // 2][-1] if runs else 0
+    seen = first_seen.filter(F.col("first_run") <= last)
+    training = PRED.labelled(seen, T.read_table(spark, base, T.RECORD_VERDICTS))
+    model = PRED.stored_model(training, f"{store_folder(spark, base)}/decision-model-of-runs-to-{last}")
+    return PRED.score(model, first_seen.filter(F.col("first_run") > last), "first_run")
 
 
 def land_envelopes_to_files(spark: SparkSession, base: str) -> DataFrame:
     """Every message landed undecoded in a folder partitioned by partition and
-    day, read back."""
-    folder = f"{new_job_folder(spark, 'landing')}/envelopes"
+    day, read back; messages landed before are not landed again."""
+    folder = f"{store_folder(spark, base)}/envelopes"
     LAND.land_envelopes(spark, _envelopes(spark, base), folder)
     return LAND.read_landed(spark, folder)
 
@@ -441,8 +506,8 @@ def resume_after_failed_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_topic_batch(spark: SparkSession, base: str) -> DataFrame:
-    """The whole batch job over one snapshot; returns table sizes."""
-    store = new_job_folder(spark, "batch")
+    """The whole batch job over one snapshot; returns table sizes. A later snapshot adds to the same tables."""
+    store = f"{store_folder(spark, base)}/batch"
     return BATCH.ingest_snapshot(
         spark,
         _envelopes(spark, base),

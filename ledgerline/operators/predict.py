@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schema import RECORD_COLS
+from ledgerline.storage import path_exists
 
 _CATEGORICAL = ("_decision", "_decision_folded", "_city", "_area")
 #: Hashed features; texts that share one are rare enough for a fair model.
@@ -54,11 +55,11 @@ def fit_decision_model(training: DataFrame) -> PipelineModel:
     return pipeline.fit(_features(training))
 
 
-def score(model: PipelineModel, records: DataFrame) -> DataFrame:
-    """Five fields, p_good in [0, 1] and predicted = p_good >= 0.5."""
+def score(model: PipelineModel, records: DataFrame, *more: str) -> DataFrame:
+    """Five fields, the columns ``more``, p_good in [0, 1] and predicted = p_good >= 0.5."""
     scored = model.transform(_features(records))
     p = vector_to_array("probability")[1]
-    return scored.select(*RECORD_COLS, p.alias("p_good"), (p >= 0.5).alias("predicted"))
+    return scored.select(*RECORD_COLS, *more, p.alias("p_good"), (p >= 0.5).alias("predicted"))
 
 
 def train_and_score(
@@ -73,6 +74,8 @@ def train_and_score(
     return score(model, records)
 
 
-def load_model(path: str) -> PipelineModel:
-    """A model saved by ``train_and_score``."""
+def stored_model(training: DataFrame, path: str) -> PipelineModel:
+    """The model at ``path``; fitted on ``training`` and stored there if there is none yet."""
+    if not path_exists(training.sparkSession, f"{path}/metadata/_SUCCESS"):
+        fit_decision_model(training).write().overwrite().save(path)
     return PipelineModel.load(path)

@@ -57,6 +57,21 @@ def _elements(array: F.Column) -> F.Column:
     return F.coalesce(objects, mixed, F.transform(texts, parse_single_object))
 
 
+def object_texts(text: F.Column) -> F.Column:
+    """The JSON text of each object in a text that is one object or an array, NULL for other elements.
+
+    NULL if the text is anything else.
+    """
+    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    texts = F.from_json(text, _ONE_VALUE, JSON_OPTIONS)
+    kinds = F.transform(
+        F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"), lambda e: F.schema_of_variant(e).startswith("OBJECT")
+    )
+    # Without kinds, as for repeated keys, an element's own text has to tell.
+    objects = F.transform(texts, lambda t, i: F.when(F.coalesce(F.get(kinds, i), F.lit(True)) & parse_single_object(t).isNotNull(), t))
+    return F.when(_strict_single_value(text), F.when(first == "[", objects).when(first == "{", F.array(text)))
+
+
 def file_elements(files: DataFrame) -> DataFrame:
     """Classify each file and list its elements.
 

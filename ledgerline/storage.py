@@ -44,25 +44,43 @@ def store_folder(spark: SparkSession, source: str) -> str:
     """
     root = spark.conf.get("spark.ledgerline.store", None) or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/ledgerline/tables-{name}"
+    return f"{root.rstrip('/')}/ledgerline/store-{name}"
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The table last written by ``replace_table``, if there is one."""
+    """The table kept in ``folder`` by ``replace_table`` or ``append_new``, if there is one."""
     marker = read_marker(spark, f"{folder}/current")
-    return spark.read.parquet(f"{folder}/{marker['version']}") if marker else None
+    return spark.read.parquet(*[f"{folder}/{part}" for part in marker["parts"]]) if marker else None
+
+
+def _write_part(df: DataFrame, folder: str, kept: list[str]) -> DataFrame:
+    part = f"part-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{folder}/{part}")
+    write_marker(df.sparkSession, f"{folder}/current", {"parts": [*kept, part]})
+    return df.sparkSession.read.schema(df.schema).parquet(*[f"{folder}/{p}" for p in (*kept, part)])
 
 
 def replace_table(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as the new version of the table in ``folder`` and read it back.
+    """Write ``df`` as the whole table in ``folder`` and read it back.
 
-    Readers see the old version until the new one is complete, and a plan that
+    Readers see the old table until the new one is complete, and a plan that
     still reads the old one keeps working.
     """
-    version = f"version-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{folder}/{version}")
-    write_marker(df.sparkSession, f"{folder}/current", {"version": version})
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{version}")
+    return _write_part(df, folder, [])
+
+
+def append_new(df: DataFrame, folder: str, keys: list[str]) -> DataFrame:
+    """Add the rows of ``df`` whose ``keys`` the table in ``folder`` does not hold yet; returns the table.
+
+    Appending the same rows again changes nothing, also after a stop half-way.
+    ``keys`` must never be NULL, and tell the rows of ``df`` apart.
+    """
+    spark = df.sparkSession
+    held, marker = current_table(spark, folder), read_marker(spark, f"{folder}/current")
+    if held is None:
+        return _write_part(df, folder, [])
+    fresh = df.join(held.select(*keys), keys, "left_anti").select(*df.columns)
+    return held if fresh.isEmpty() else _write_part(fresh, folder, marker["parts"])
 
 
 def read_or_empty(spark: SparkSession, schema: StructType, path: str) -> DataFrame:

@@ -54,7 +54,14 @@ def test_lost_offsets_stop_a_stream_by_default():
 def test_jobs_leave_their_tables_in_the_store(spark, small_dir):
     for job, table in ((jobs.stage_unique_records, "stage2"), (jobs.land_raw_records, "stage1"), (jobs.duplicate_ledger_accumulate, "duplicates")):
         first = job(spark, small_dir).count()
-        assert job(spark, small_dir).count() == first == current_table(spark, f"{store_folder(spark, small_dir)}/{table}").count()
+        stored = current_table(spark, f"{store_folder(spark, small_dir)}/{table}")
+        assert job(spark, small_dir).count() == first == stored.filter("not recovered" if table == "stage1" else "true").count()
+
+
+def test_overlapping_snapshots_land_each_message_once(spark, scratch_dir):
+    for offsets, rows in ((range(5), 5), (range(4, 9), 9), (range(3), 9)):
+        _messages(spark, offsets).write.mode("overwrite").parquet(f"{scratch_dir}/purchase_envelopes.parquet")
+        assert jobs.land_raw_records(spark, scratch_dir).count() == rows
 
 
 def test_a_repeated_lookup_key_leaves_the_old_table(spark, small_dir, scratch_dir):

@@ -94,7 +94,8 @@ def test_a_repeated_micro_batch_rewrites_its_rows(spark, small_dir, scratch_dir)
     # Without its commit the last micro-batch counts as stopped half-way.
     commits = f"{scratch_dir}/counts-checkpoint/commits"
     last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
-    os.rename(f"{commits}/{last}", f"{scratch_dir}/taken-back")
+    for name in (last, f".{last}.crc"):
+        os.rename(f"{commits}/{name}", f"{scratch_dir}/taken-back-{name}")
     assert _rows(STREAM.run_stream(REPLAY.read_replay(spark, f"{scratch_dir}/replay", 9), "counts", scratch_dir)) == first
 
 
