@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.llm import wordhash
-from ledgerline.llm.tables import materialize, read_table
+from ledgerline.llm.tables import materialize, read_table, with_maybe
 from ledgerline.plans.components import connected_components
 
 #: Ratio between the largest set sizes of neighbouring bands.
@@ -265,12 +265,11 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys
     blocks = clustered.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("n_blocks")
     )
-    # Written out, the few clustered sets have a known size, by which Spark chooses
-    # between sending them to the texts and shuffling all texts.
+    # Only texts that are in a cluster are shuffled.
     placed = materialize(clustered.join(blocks, "cluster").select("cluster", "n_blocks", "set_id", "id"), "cluster-blocks")
     own, other = F.pmod(F.hash("set_id"), "n_blocks"), F.col("other")
     links = (
-        placed.join(texts, "id")
+        placed.hint("merge").join(with_maybe(texts, "id", placed).filter("maybe").drop("maybe"), "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select("cluster", F.format_string("%d-%d", F.least(own, other), F.greatest(own, other)).alias("blocks"), "set_id", "text")
         .repartition("cluster", "blocks").sortWithinPartitions("cluster", "blocks")
