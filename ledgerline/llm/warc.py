@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.tables import materialize, read_table
+from ledgerline.llm.tables import materialize, read_table, with_maybe
 from ledgerline.storage import new_job_folder
 
 MAGIC = b"WARC/1."
@@ -49,8 +49,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     read = pages.select(F.col("page_id").cast("string").alias("page"), "page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"))
     read = read.withColumn("digest", sha1_base32(F.col("payload")))
-    kept = read.filter(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max("page_id").cast("string").alias("kept"))
-    known = read.join(kept, "digest", "left")
+    kept = read.filter(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max("page_id").cast("string").alias("kept"), F.count("*").alias("n"))
+    kept = materialize(kept.filter("n > 1").drop("n"), "repeated-payloads")
+    # Most payloads occur once and stay where they are.
+    read = with_maybe(read, "digest", kept)
+    repeated = read.filter("maybe").join(kept.hint("merge"), "digest", "left")
+    known = read.filter("not maybe").unionByName(repeated, allowMissingColumns=True)
     revisit = F.coalesce(F.col("page") != F.col("kept"), F.lit(False))
     block = F.concat(F.lit(_HTTP), F.when(revisit, "").otherwise(F.col("payload").cast("string")))
 
