@@ -50,6 +50,8 @@ SURROUNDINGS = frozenset(
     "nav navbar navigation newsletter notice notices pagination popup promo promoted related replies search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words among them that also name parts of articles. What they mark is left out only if most of its text is links.
+DOUBTFUL = frozenset("related search social".split())
 #: An element that closes an open one of the same group, within the nearest list or table.
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _LISTS = frozenset(("ul", "ol", "dl", "table"))
@@ -62,6 +64,7 @@ class Element(NamedTuple):
     parent: int
     path: str
     outside: bool
+    doubtful: bool = False
 
 
 class Block(NamedTuple):
@@ -137,15 +140,33 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
         # Pages may leave out the tags html and body, so they are in no path.
         above = parent.path.split("/")[1 - PATH_LEVELS :] if parent.path else []
         path = parent.path if tag in ("html", "body") else "/".join([*above, _label(tag, named)])
+        marks = {w for c in named for w in re.split(r"[-_]+", c)} & SURROUNDINGS if tag not in ("html", "body", "main", "article") else set()
         outside = (
-            parent.outside or tag in LEFT_OUT or tag == "header" and not re.search(r"\b(article|main)\b", parent.path)
-            or tag not in ("html", "body", "main", "article") and any(w in SURROUNDINGS for c in named for w in re.split(r"[-_]+", c))
+            parent.outside or tag in LEFT_OUT or tag == "header" and not re.search(r"\b(article|main)\b", parent.path) or bool(marks - DOUBTFUL)
         )
-        elements.append(Element(tag, stack[-1], path, outside))
+        elements.append(Element(tag, stack[-1], path, outside, bool(marks)))
         stack.append(len(elements) - 1)
     add(html[at:])
     flush()
-    return elements, blocks
+    return _settled(elements, blocks), blocks
+
+
+def _settled(elements: list[Element], blocks: list[Block]) -> list[Element]:
+    """Decide on doubtful elements by the share of link text below them."""
+    if not any(e.doubtful and not e.outside for e in elements):
+        return elements
+    chars, links = [0] * len(elements), [0] * len(elements)
+    for block in blocks:
+        chars[block.place] += len(block.text)
+        links[block.place] += block.link_chars
+    for i in range(len(elements) - 1, 0, -1):
+        chars[elements[i].parent] += chars[i]
+        links[elements[i].parent] += links[i]
+    out: list[Element] = []
+    for i, e in enumerate(elements):
+        outside = e.outside or e.parent >= 0 and out[e.parent].outside or e.doubtful and 2 * links[i] > chars[i]
+        out.append(e._replace(outside=outside))
+    return out
 
 
 def main_path(elements: list[Element], blocks: list[Block]) -> str | None:
@@ -182,14 +203,14 @@ def main_path(elements: list[Element], blocks: list[Block]) -> str | None:
 
 
 def text_at(elements: list[Element], blocks: list[Block], path: str | None) -> str:
-    """Text below the containers at ``path``, a line for each block; without
+    """Text below the containers at ``path``, an empty line between blocks; without
     such a container, below the page's own best one."""
     if not any(e.path == path and not e.outside for e in elements):
         path = main_path(elements, blocks)
     inside = []
     for element in elements:
         inside.append(not element.outside and (element.path == path or element.parent >= 0 and inside[element.parent]))
-    return "\n".join(b.text for b in blocks if inside[b.place])
+    return "\n\n".join(b.text for b in blocks if inside[b.place])
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,8 +28,8 @@ TEXTS_PER_LANGUAGE = 3000
 TYPICAL_SHARE = 0.5
 #: ... and below what all but this share of them have, which keeps short texts, whose scores vary.
 LOW_SHARE = 0.01
-#: The least score where no labelled text is held out to learn from.
-MIN_SCORE = 0.1
+#: Labelled texts that these scores are learned from, about.
+LIMIT_TEXTS = 20_000
 UNDETERMINED = "und"
 
 
@@ -156,7 +156,8 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 def learn_limits(labelled: DataFrame, profiles: dict[str, list[int]]) -> dict[int, float]:
     """Least score of a text in one of the languages, for each bit length of its number of characters.
 
-    ``labelled`` has text and lang, and taught the ``profiles`` nothing. Every text
+    ``labelled`` has doc_id, text and lang, and taught the ``profiles`` nothing. Of
+    many texts, those with the smallest hashes of doc_id are read. Each one
     is scored whole and by its beginnings of 1, 2, 4 and so on characters, so
     lengths that few texts have get a limit too.
     """
@@ -169,7 +170,10 @@ def learn_limits(labelled: DataFrame, profiles: dict[str, list[int]]) -> dict[in
             found = [(length, score) for length, name, score in scored if name != UNDETERMINED]
             yield pa.record_batch([pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.float64())], ["length", "score"])
 
-    texts = labelled.filter("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"))
+    hashed = F.xxhash64(F.col("doc_id").cast("string"))
+    texts = labelled.filter("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"), hashed.alias("hash"))
+    last = texts.select("hash").orderBy("hash").limit(LIMIT_TEXTS).agg(F.max("hash")).first()[0]
+    texts = texts.filter(F.col("hash") <= F.lit(last)).select("text")
     typical, low = F.percentile_approx("score", 0.5), F.percentile_approx("score", LOW_SHARE)
     rows = texts.mapInArrow(run, "length int, score double").groupBy("length").agg(F.least(typical * TYPICAL_SHARE, low).alias("limit")).collect()
     return {row.length: row.limit for row in rows}
@@ -179,8 +183,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents without letters or in none of the languages of the labels.
 
     Profiles are learned from ``docs`` itself, and the least scores from a
-    quarter of it by profiles of the rest; ``folder`` is not read. Returns the
-    columns of ``docs``.
+    quarter of it by profiles of the rest; ``folder`` is not read. Without
+    labels there is nothing to judge by, and all documents with letters stay.
+    Returns the columns of ``docs``.
     """
     limits = learn_limits(docs.filter(held_out()), learn_profiles(docs.filter(~held_out())))
     profiles, longest = learn_profiles(docs), max(limits, default=0)
@@ -190,8 +195,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
         for batch in batches:
             kept = []
             for text in batch.column("text").to_pylist():
+                if not classifier.names:
+                    kept.append(any(map(str.isalpha, text or "")))
+                    continue
                 name, score = classifier.predict(text)
-                kept.append(name != UNDETERMINED and score >= limits.get(min(len(text).bit_length(), longest), MIN_SCORE))
+                kept.append(name != UNDETERMINED and score >= limits.get(min(len(text).bit_length(), longest), 0.0))
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -43,7 +43,7 @@ _IBAN_LENGTHS = {
     }.items()
     for country in countries.split()
 }
-_LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?0[0-9]{1,4}\)?(?:[ /-]?[0-9]{2,}){2,5}(?![0-9.-])")
+_LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?(0[0-9]++)(\)?)((?:[ /-][0-9]{2,}+|(?<=\))[0-9]{2,}+)*+)(?![0-9.-])")
 _IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|contact|write to)\b", re.I),
@@ -123,7 +123,8 @@ def _proposed(text: str) -> Iterator[tuple[int, int, str, float]]:
     for start, end in _accounts(text):
         yield start, end, "iban", 0.9
     for m in _LOCAL_PHONE.finditer(text):
-        if 9 <= sum(c.isdigit() for c in m[0]) <= 12:
+        # An area code in brackets has at most five digits, and up to five groups follow it.
+        if 9 <= sum(c.isdigit() for c in m[0]) <= 12 and (len(m[1]) <= 5 or not m[2]) and len(re.findall("[0-9]+", m[3])) <= 5:
             yield *m.span(), "local_phone", 0.4
     for m in _IDENTITY.finditer(text):
         yield *m.span(), "identity", 0.4
