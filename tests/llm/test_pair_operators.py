@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -140,6 +141,29 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     assert contaminated(docs, benchmark.limit(0)).collect() == contaminated(docs.limit(0), benchmark).collect() == []
 
 
+def test_fingerprints_find_what_comparing_all_windows_finds(spark):
+    rng = random.Random(11)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(rng.choice([15, 24, 40, 59]))] for _ in range(60)]
+    docs = []
+    for item in items * 5:
+        edited = [w if rng.random() > 0.04 else "new" for w in item]
+        docs.append([f"x{rng.randrange(99)}" for _ in range(rng.randrange(30))] + edited + ["after"] * rng.randrange(9))
+    shingles = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    own = [set(shingles(item)) for item in items]
+    holders = Counter(s for found in own for s in found)
+    weight = lambda found: sum(np.log1p(len(items) / holders[s]) for s in found)
+    want = set()
+    for i, doc in enumerate(docs):
+        text = shingles(doc)
+        for j, item in enumerate(own):
+            span = len(items[j]) - 4
+            if item & set(text) and max(weight(item & set(text[k : k + span])) for k in range(max(1, len(text) - span + 1))) >= 0.8 * weight(item) - 1e-9:
+                want.add((i, j))
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert found <= want and len(found) >= 0.99 * len(want) > 100
+
+
 def test_every_item_with_just_enough_in_common_is_found(spark):
     rng = random.Random(8)
     items = [[f"w{rng.randrange(9000)}" for _ in range(40)] for _ in range(200)]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 import string
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark):
     assert {r.doc_id: r.lang_pred for r in with_language(docs, profiles).collect()} == {1: "en", 2: "und", 3: "und", None: "fr"}
     kept = keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, None}
+    unlabelled = keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in unlabelled.collect()} == {1, None}
     assert keep_known_languages(spark, docs.limit(0), "").collect() == []
 
 
@@ -72,6 +76,34 @@ def test_accounts_are_found_between_capitals_and_numbers(text):
         assert [line[s.start : s.end] for s in personal_spans(line) if s.kind == "iban"] == [account] * text.count("{}")
 
 
+def test_long_numbers_take_no_time():
+    start = time.monotonic()
+    for text in ("0" + "1" * 5000 + ".", "0" + " 12" * 3000 + ".", "(0" * 3000, "+" + "1 " * 5000, "1" + ".1" * 5000):
+        personal_spans(text)
+    assert time.monotonic() - start < 2
+    for number in ("030 1234567", "(030) 1234567", "0301234567", "030/123 45 67", "(030)1234567"):
+        assert [s.kind for s in personal_spans(f"phone {number} now")] == ["local_phone"], number
+
+
+def plain_spans(text):
+    """The kinds that need no context, by one plain pattern each."""
+    email = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    ip = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(n) <= 255 for n in m[0].split("."))]
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    card = [m.span() for m in re.finditer(r"[0-9]([ -]?[0-9])+", text) if 12 <= len(digits(m)) <= 19 and luhn(digits(m))]
+    phone = [m.span() for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+    return [(kind, *span) for kind, spans in (("email", email), ("ip", ip), ("card", card), ("phone", phone)) for span in spans]
+
+
+def test_base_kinds_equal_plain_patterns():
+    rng = random.Random(9)
+    for alphabet, length in (("a@.-+", 14), ("a1@.%", 20), ("12.", 16), ("25.1 ", 24), ("0123456789 -", 24), ("+0123 ().-", 26)):
+        for _ in range(4000):
+            text = "".join(rng.choices(alphabet, k=rng.randrange(length)))
+            found = [(s.kind, s.start, s.end) for s in personal_spans(text) if s.kind in ("email", "ip", "card", "phone")]
+            assert sorted(found) == sorted(plain_spans(text)), text
+
+
 def test_personal_data_keeps_every_row(spark):
     docs = spark.createDataFrame([(1, "x@y.example", "en", "f"), (1, "x@y.example", "en", "f"), (None, None, None, None)], ROWS)
     assert sorted(len(r.found) for r in with_personal_data(docs).collect()) == [0, 1, 1]
@@ -115,7 +147,7 @@ def test_pages_are_read_as_their_host_is(spark):
     rows = [(n, "http://h.example/x", PAGE.replace("{n}", str(n)), "x") for n in range(5)]
     rows += [(7, None, None, "x"), (8, "http://h.example/y", "<div class='post-9'><p>Tiny</p></div><div class='other'><p>Something much longer than that</p></div>", "x")]
     found = {r.page_id: (r.text, r.n_chars) for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, path string")).collect()}
-    text = "Head 3\nFirst & bold text, long enough to count.\nSecond one."
+    text = "Head 3\n\nFirst & bold text, long enough to count.\n\nSecond one."
     assert found[3] == (text, len(text))
     assert found[7] == ("", 0) and found[8] == ("Tiny", 4)
 
@@ -130,10 +162,18 @@ SPLIT = {
 def test_articles_split_over_containers_are_read_whole(spark):
     long = [f"Part {n} has many more words than all that stands above it." for n in range(9)]
     rows = [(n, url, html.format("".join(f"<li>{t}</li>" if "<ul>" in html else f"<p>{t}</p>" for t in long))) for n, (url, html) in enumerate(SPLIT.items())]
-    found = {r.page_id: r.text.split("\n") for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    found = {r.page_id: r.text.split("\n\n") for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert found == {n: ["Head", "What it says in short.", *long] for n in range(3)}
 
 
+def test_parts_of_an_article_are_not_dropped_for_one_word(spark):
+    work = "<section class=related-work><h2>Related work</h2><p>Others did <a href=x>this</a> before, in much the same way.</p></section>"
+    links = "<div class=related><a href=a>Another article</a> <a href=b>And one more</a></div>"
+    html = f"<article><h1>Head</h1><p>What was found, at some length.</p>{work}{links}</article>"
+    text = main_text(spark.createDataFrame([(1, "http://a.example/", html)], "page_id int, url string, html string")).first().text
+    assert text == "Head\n\nWhat was found, at some length.\n\nRelated work\n\nOthers did this before, in much the same way."
+
+
 @pytest.mark.parametrize("html", ["<", "<p", "a<b", "<p class='x", "</p></div>", "<!-- open", "<script>x", "<li><li><ul><li>x"])
 def test_broken_markup_is_read(html):
     from ledgerline.llm.html_text import parse, text_at
