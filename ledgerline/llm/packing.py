@@ -9,14 +9,15 @@ have similar vocabulary.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +33,8 @@ DIMENSIONS, BITS = 4, 8
 CACHED_WORDS, CACHED_BYTES = 350_000, 48
 #: Rows encoded at a time; bounds the memory of a task.
 ROWS = 250
+
+
 def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary.
 
@@ -51,42 +54,35 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.letters = byte_letters()
+        self.merge = self._merges()
         self.ends = {c.encode(): array("I", self.tokenizer.encode(c, add_special_tokens=False).ids).tobytes() for c in ".,;:!?"}
         self.known: dict[bytes, bytes] = {b"": b""}
-        self.looked_up = self.missed = 0
-
-    def start_task(self) -> None:
-        """Forget the known words if they are many and no longer help, as in a new language."""
-        if len(self.known) >= CACHED_WORDS and 4 * self.missed > self.looked_up:
-            self.known = {b"": b""}
-        self.looked_up = self.missed = 0
 
-    def _merge(self, part: bytes) -> bytes | None:
+    def _merges(self):
+        """The merges alone, by a library that takes ids for their order; a zero byte stands for the end of a word."""
+        model = json.loads(self.tokenizer.to_str())["model"]
+        byte_of, end = {letter: byte for byte, letter in byte_letters().items()}, model["end_of_word_suffix"]
+        ranks = {}
+        for name, i in model["vocab"].items():
+            letters = name.removesuffix(end)
+            if set(letters) <= set(byte_of) and not name.startswith("<|"):
+                ranks[bytes(map(byte_of.__getitem__, letters)) + b"\0" * name.endswith(end)] = i
+        return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def _word(self, part: bytes) -> bytes | None:
         """Ids of a whole lower-case word, which needs no step but the merges; None for all else."""
-        ascii_word = part.isalpha()
         word = part.decode()
-        if word.isalpha() and word.islower() and (ascii_word or is_normalized("NFC", word)):
-            letters = word if ascii_word else part.decode("latin-1").translate(self.letters)
-            return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        if word.isalpha() and word.islower() and (part.isalpha() or is_normalized("NFC", word)):
+            return array("I", self.merge(word + "\0")).tobytes()
         return None
 
-    def __call__(self, text: str) -> np.ndarray:
-        data = text.encode()
-        # Lower case may compose with a combining mark where upper case doesn't; special tokens keep their case.
-        if not (b"\xcc" in data or b"\xcd" in data or b"<|" in data):
-            data = data.lower()
-        parts = data.replace(b"\n", b" ").split(b" ")
-        known, new, other = self.known, set(parts).difference(self.known), []
-        full = len(known) >= CACHED_WORDS
-        self.looked_up += len(parts)
-        self.missed += len(new)
+    def _learn(self, new: set[bytes]) -> None:
+        known, other = self.known, []
         for part in new:
-            ids = self._merge(part)
+            ids = self._word(part)
             if ids is None and part[-1:] in self.ends:
                 # Punctuation never joins the letters before it.
-                ids = known.get(part[:-1]) or self._merge(part[:-1])
+                ids = known.get(part[:-1]) or self._word(part[:-1])
                 ids = ids and part[-2:-1].isalpha() and ids + self.ends[part[-1:]] or None
             if ids is None:
                 other.append(part)
@@ -94,17 +90,43 @@ class WordEncoder:
                 known[part] = ids
         for part, found in zip(other, self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False), strict=True):
             known[part] = array("I", found.ids).tobytes()
-        ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, as unsigned 32-bit integers."""
+        split = []
+        for text in texts:
+            data = text.encode()
+            # Lower case may compose with a combining mark where upper case doesn't; special tokens keep their case.
+            if not (b"\xcc" in data or b"\xcd" in data or b"<|" in data):
+                data = data.lower()
+            split.append(data.replace(b"\n", b" ").split(b" "))
+        if len(self.known) >= CACHED_WORDS:
+            self.known = {b"": b""}
+        new = set().union(*split).difference(self.known)
+        self._learn(new)
+        out = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
         for part in new:
-            if full or len(part) > CACHED_BYTES:
-                del known[part]
-        return ids
+            if len(part) > CACHED_BYTES:
+                del self.known[part]
+        return out
+
 
+class TextEncoder:
+    """Encodes whole texts, with any tokenizer."""
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, as unsigned 32-bit integers."""
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    """The worker process's encoder, kept from task to task."""
-    return WordEncoder(path)
+
+def encoder(path: str) -> WordEncoder | TextEncoder:
+    """The faster encoder that is right for a tokenizer."""
+    settings = json.loads(Tokenizer.from_file(path).to_str())
+    by_words = "Lowercase" in json.dumps(settings["normalizer"]) and settings["model"].get("end_of_word_suffix")
+    return (WordEncoder if by_words else TextEncoder)(path)
 
 
 def hilbert_key(coordinates: np.ndarray, bits: int) -> np.ndarray:
@@ -135,27 +157,31 @@ def hilbert_key(coordinates: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def project(ids: np.ndarray) -> np.ndarray:
-    """A document's token counts, scaled to length 1 and projected by random signs."""
-    tokens, counts = np.unique(ids, return_counts=True)
-    signs = (wordhash.mix(tokens.astype(np.uint64) + np.uint64(1))[:, None] >> np.arange(DIMENSIONS, dtype=np.uint64)) & np.uint64(1)
-    return (signs * 2.0 - 1.0).T @ counts / np.sqrt((counts.astype(float) ** 2).sum())
+def project(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Token counts of each document, scaled to length 1 and projected by random signs.
+
+    ``ids`` has the tokens of all documents, one after the other, and ``sizes`` how many each has.
+    """
+    found = np.sort(np.repeat(np.arange(len(sizes)) << 32, sizes) | ids)
+    new = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    counts, doc = np.diff(np.append(new, len(found))).astype(float), found[new] >> 32
+    signs = wordhash.mix((found[new] & 0xFFFFFFFF).astype(np.uint64) + np.uint64(1))
+    length = np.sqrt(np.bincount(doc, counts**2, len(sizes)))
+    along = [np.bincount(doc, counts * (((signs >> np.uint64(d)) & np.uint64(1)) * 2.0 - 1.0), len(sizes)) / length for d in range(DIMENSIONS)]
+    return np.stack(along, axis=1)
 
 
 def _encode(path: str, width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(path)
-        encode.start_task()
+        encode, end = encoder(path), np.array([END_ID], "<u4").tobytes()
         for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
-            points, lengths, packed = [], [], []
-            for text in batch.column("text"):
-                ids = np.append(encode(text.as_py() or ""), np.uint32(END_ID))
-                points.append(project(ids))
-                lengths.append(len(ids))
-                packed.append(ids.astype(width).tobytes())
-            cells = np.floor((1 << BITS) / (1 + np.exp(-1.7 * np.array(points)))).clip(0, (1 << BITS) - 1)
+            found = [ids + end for ids in encode([text or "" for text in batch.column("text").to_pylist()])]
+            sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+            points = project(np.frombuffer(b"".join(found), "<u4").astype(np.int64), sizes)
+            cells = np.floor((1 << BITS) / (1 + np.exp(-1.7 * points))).clip(0, (1 << BITS) - 1)
+            packed = [np.frombuffer(ids, "<u4").astype(width).tobytes() for ids in found]
             yield pa.record_batch(
-                [batch.column("row"), batch.column("id"), pa.array(hilbert_key(cells, BITS)), pa.array(lengths, pa.int64()), pa.array(packed, pa.binary())],
+                [batch.column("row"), batch.column("id"), pa.array(hilbert_key(cells, BITS)), pa.array(sizes), pa.array(packed, pa.binary())],
                 ["row", "id", "curve", "doc_tokens", "ids"],
             )
 

@@ -19,7 +19,7 @@ def test_words_are_encoded_as_whole_texts_are():
     rng, plain, encode = random.Random(5), Tokenizer.from_file(VOCABULARY), WordEncoder(VOCABULARY)
     for _ in range(1500):
         text = "".join(rng.choices(FRAGMENTS, k=rng.randrange(12)))
-        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_the_curve_visits_every_cell_and_moves_one_step_at_a_time():
@@ -54,3 +54,10 @@ def test_every_token_lies_in_one_piece(spark):
 
 def test_no_documents_make_no_pieces(spark):
     assert pack(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_other_tokenizers_see_whole_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "Some  Words,\nand more"
+    piece = pack(spark.createDataFrame([(1, text)], "doc_id int, text string"), path).first()
+    assert np.frombuffer(bytes(piece.ids), "<u4").tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
