@@ -57,11 +57,13 @@ class BenchmarkIndex:
         # One block of any two close fingerprints differs in no more than its share of the bits.
         near = range(RADIUS * BLOCK_BITS // 64 + 1)
         masks = np.array([sum(1 << b for b in bits) for k in near for bits in combinations(range(BLOCK_BITS), k)], np.uint64)
+        # Only items of a window's own size are looked up.
+        self.lengths, group = np.unique(self.sizes, return_inverse=True)
         self.tables = []
         for shift in range(0, 64, BLOCK_BITS):
-            values = (self._block(self.prints, shift)[:, None] ^ masks).ravel().astype(np.int64)
+            values = ((self._block(self.prints, shift)[:, None] ^ masks).astype(np.int64) | (group[:, None] << BLOCK_BITS)).ravel()
             order = np.argsort(values, kind="stable")
-            ends = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))
+            ends = np.searchsorted(values[order], np.arange((len(self.lengths) << BLOCK_BITS) + 1))
             self.tables.append((shift, ends, (order // len(masks)).astype(np.int32)))
 
     @staticmethod
@@ -89,11 +91,11 @@ class BenchmarkIndex:
         """Pairs of a window and an item of its size within the radius."""
         pairs = set()
         for shift, ends, items in self.tables:
-            value = self._block(prints, shift).astype(np.int64)
+            value = self._block(prints, shift).astype(np.int64) | (int(np.searchsorted(self.lengths, size)) << BLOCK_BITS)
             counts = ends[value + 1] - ends[value]
             window = np.repeat(np.arange(len(prints)), counts)
             item = items[np.repeat(ends[value] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-            close = (np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS) & (self.sizes[item] == size)
+            close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
             pairs.update(zip(window[close].tolist(), item[close].tolist(), strict=True))
         return iter(pairs)
 
