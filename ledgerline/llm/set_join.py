@@ -293,14 +293,18 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the row with the smallest doc_id of each group of similar texts.
+    """Keep the document with the smallest doc_id of each group of similar texts.
 
-    All columns stay. Rows without doc_id are all kept; of a repeated doc_id
-    that is kept, every row is.
+    All columns stay. A doc_id that occurs with several texts names as many
+    documents, each kept or dropped for itself. Rows equal in doc_id and text
+    are one document, and all stay if it does. Rows without doc_id are all kept.
     """
-    groups = similar_text_groups(docs.select("doc_id", "text"), words, percent)
-    dropped = materialize(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    text = F.xxhash64(F.col("text").cast("string"))
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text.alias("text")))
+    groups = similar_text_groups(docs.select(key.alias("doc_id"), "text"), words, percent)
+    dropped = materialize(groups.filter("doc_id != component_id").select("doc_id.*").distinct(), "near-duplicates")
+    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == dropped["text"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def deduplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

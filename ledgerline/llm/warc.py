@@ -77,9 +77,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
 
 def _size(piece: bytes) -> int | None:
-    """Length of the record that starts like ``piece``, after its magic and without its end; None if it is no header."""
-    end = piece.find(_BLANK)
-    for line in piece[:end].split(b"\r\n")[1:] if end >= 0 else ():
+    """Length of the record that starts like ``piece``, after its magic and without its end; None if it gives none.
+
+    The blank line after a header is not in the piece if its block starts like a record.
+    """
+    end = piece.find(_BLANK) if _BLANK in piece else len(piece)
+    for line in piece[:end].split(b"\r\n")[1:]:
         name, _, value = line.partition(b":")
         if name.strip().lower() == b"content-length" and value.strip().isdigit():
             return end + len(_BLANK) + int(value)
@@ -148,8 +151,10 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             if start is None:
                 start, parts, size = at, [], _size(piece)
+                if size is None:
+                    raise ValueError(f"{path}: the record at byte {base + at - len(MAGIC)} gives no length")
             parts.append(piece)
-            if size is not None and at + len(piece) >= start + size:
+            if at + len(piece) >= start + size:
                 record = BETWEEN.join(parts)[:size]
                 rows.append({"path": path, "at": base + start, "whole": True} | _parse(record))
                 entry, start = start + size + len(BETWEEN), None
@@ -175,8 +180,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records of all uncompressed WARC files in ``folder``.
 
     Returns path, at (the byte after the record's magic), type, record_id, uri,
-    refers_to and payload (without HTTP headers). A record ends a file's chain if its
-    header gives no length; what looks like a record in a payload is payload.
+    refers_to and payload (without HTTP headers). What looks like a record in a
+    payload is payload. A record whose header gives no length hides all that follow
+    it, so it fails the job with the file and the position.
     """
     pieces = spark.read.option("lineSep", BETWEEN.decode()).text(folder).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("piece")

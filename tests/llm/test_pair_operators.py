@@ -58,6 +58,12 @@ def test_groups_of_odd_tables(spark):
     assert similar_text_groups(docs.limit(0)).collect() == []
 
 
+def test_texts_that_share_an_id_are_kept_for_themselves(spark):
+    rows = [(1, "a b c d e"), (2, "a b c d e"), (2, "p q r s t"), (2, "p q r s t"), (None, "a b c d e"), (3, None), (3, "")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:1] + rows[2:])
+
+
 def needed_keys(shingles: np.ndarray, percent: int, common: int) -> set[int]:
     """Keys of a set without those it can spare; ``common`` picks an order of all keys."""
     left = set()

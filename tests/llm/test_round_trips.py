@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
+
+import pytest
 
 from ledgerline.llm.chat import conversation_digests, escape, format_conversations, unescape
 from ledgerline.llm.warc import read_archives, write_archives
@@ -71,3 +74,15 @@ def test_archives_are_read_across_splits_and_false_records(spark, scratch_dir):
 def test_no_pages_make_no_records(spark, scratch_dir):
     write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch_dir}/warc")
     assert read_archives(spark, f"{scratch_dir}/warc").collect() == []
+
+
+def test_blocks_and_lengths_of_foreign_archives(spark, scratch_dir):
+    # Archives made up for the test: the first block starts like a record, the second file has a record without a length.
+    head = "WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: "
+    for name, text in {"whole": f"{head}8\r\n\r\nWARC/1.0\r\n\r\n{head}2\r\n\r\nab\r\n\r\n", "broken": f"{head}1\r\n\r\nx\r\n\r\n{head}\r\n\r\ny\r\n\r\n"}.items():
+        os.makedirs(f"{scratch_dir}/{name}")
+        with open(f"{scratch_dir}/{name}/a.warc", "w", newline="") as file:
+            file.write(text)
+    assert {bytes(r.payload) for r in read_archives(spark, f"{scratch_dir}/whole").collect()} == {b"WARC/1.0", b"ab"}
+    with pytest.raises(Exception, match="a.warc: the record at byte 57 gives no length"):
+        read_archives(spark, f"{scratch_dir}/broken").collect()
