@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from ledgerline.operators import bursts as BU
 from ledgerline.operators import counts as C
 from ledgerline.operators import decode as D
+from ledgerline.operators import delivery as DEL
 from ledgerline.operators import enrich as E
 from ledgerline.operators import envelopes as ENV
 from ledgerline.operators import quality as Q
 from ledgerline.operators import predict as PRED
+from ledgerline.operators import rekey as REKEY
 from ledgerline.operators import reports as R
 from ledgerline.operators import similarity as SIM
 from ledgerline.operators import sketches as SK
@@ -178,6 +180,11 @@ def enrich_stage3(spark: SparkSession, base: str) -> DataFrame:
     return _store(spark, base, "stage3", E.enrich_by_decision(_unique(spark, base), codes))
 
 
+def good_decision_report(spark: SparkSession, base: str) -> DataFrame:
+    """Good and bad decisions per city and decision code, with subtotals."""
+    return E.good_decision_report(enrich_stage3(spark, base))
+
+
 def fill_decision_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Fill the lookup table decision with the majority of the reviewed verdicts."""
     return _store(spark, base, "decision", E.decision_lookup(T.read_table(spark, base, T.RECORD_VERDICTS)))
@@ -353,6 +360,11 @@ def similar_addresses(spark: SparkSession, base: str) -> DataFrame:
     return SIM.similar_addresses(_unique(spark, base))
 
 
+def complete_postcodes(spark: SparkSession, base: str) -> DataFrame:
+    """Proposed postcodes for records that lack one, from others at the same address."""
+    return SIM.complete_postcodes(_unique(spark, base))
+
+
 def predict_good_decision(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each distinct record's decision is good, learned from
     reviewed verdicts; records whose id ends in 7 are kept out of training."""
@@ -386,6 +398,17 @@ def land_envelopes_to_files(spark: SparkSession, base: str) -> DataFrame:
     return LAND.read_landed(spark, folder)
 
 
+def rekey_topic_by_id(spark: SparkSession, base: str) -> DataFrame:
+    """The valid messages moved to a topic keyed by record id, landed in the table purchases_by_id.
+
+    The table is replaced whole, so a restart doubles no message;
+    ``ledgerline.sources.topic.write_topic`` sends it to a broker.
+    """
+    partitions = _envelopes(spark, base).select("partition").distinct().count()
+    messages = _valid(spark, base, keep=("timestamp", "value"))
+    return _store(spark, base, "purchases_by_id", REKEY.keyed_by_id(messages, max(1, partitions)))
+
+
 # -- record files -------------------------------------------------------------
 
 
@@ -423,6 +446,12 @@ def file_topic_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def record_file_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Per record file, how many of its records reached the topic after it was written, and when."""
+    files = _files(spark, base)
+    return DEL.file_delivery(files, RF.kept_elements(files), _valid(spark, base))
+
+
 # -- runs -------------------------------------------------------------------
 
 

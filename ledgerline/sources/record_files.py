@@ -135,7 +135,7 @@ def publish_messages(files: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) used by the tests.
-_FILE_ELEMENTS_SQL = r"""
+FILE_ELEMENTS_SQL = r"""
 WITH f AS (
   SELECT file_name, CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS t
   FROM record_files
@@ -170,9 +170,9 @@ kept AS (
 )
 """
 
-RECORD_FILE_INGEST_SQL = _FILE_ELEMENTS_SQL + "SELECT * FROM kept"
+RECORD_FILE_INGEST_SQL = FILE_ELEMENTS_SQL + "SELECT * FROM kept"
 
-RECORD_FILE_VALIDATION_SQL = _FILE_ELEMENTS_SQL + """
+RECORD_FILE_VALIDATION_SQL = FILE_ELEMENTS_SQL + """
 SELECT st.file_name, st.status,
        CAST(CASE st.status WHEN 'array' THEN json_array_length(st.t) WHEN 'object' THEN 1 ELSE 0 END AS BIGINT) AS elements,
        (SELECT count(*) FROM kept k WHERE k.file_name = st.file_name) AS valid

@@ -69,6 +69,33 @@ def read_topic_stream(spark: SparkSession, brokers: str, topic: str = TOPIC, max
     return spark.readStream.format("kafka").options(**options).load().select(*ENVELOPE_COLS)
 
 
+def kafka_write_options(brokers: str, topic: str = TOPIC) -> dict:
+    """Options for writing with ``format("kafka")``: a message counts as sent once all replicas have it."""
+    return {"kafka.bootstrap.servers": brokers, "topic": topic, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
+
+
+def sendable(messages: DataFrame) -> DataFrame:
+    """What the connector takes of ``messages``: value, and key and partition if they have them.
+
+    Messages with an offset are sent in its order, each partition by one task,
+    as only one sender can keep an order.
+    """
+    if "offset" in messages.columns:
+        messages = messages.repartition("partition").sortWithinPartitions("partition", "offset")
+    return messages.select(*[c for c in ("key", "value", "partition") if c in messages.columns])
+
+
+def write_topic(messages: DataFrame, brokers: str, topic: str = TOPIC) -> None:
+    """Send ``messages`` to a topic (needs the Kafka connector). A task that is repeated sends its messages again."""
+    sendable(messages).write.format("kafka").options(**kafka_write_options(brokers, topic)).save()
+
+
+def configured_topic(spark: SparkSession) -> DataFrame | None:
+    """A snapshot of the topic ``spark.ledgerline.topic`` at ``spark.ledgerline.brokers``; None if no brokers are set."""
+    brokers = spark.conf.get("spark.ledgerline.brokers", None)
+    return read_topic_batch(spark, brokers, spark.conf.get("spark.ledgerline.topic", TOPIC)) if brokers else None
+
+
 def within_offsets(envelopes: DataFrame, ranges: list) -> DataFrame:
     """Messages in one offset range for each partition, given as rows with
     partition, start_offset (inclusive) and end_offset (exclusive).
