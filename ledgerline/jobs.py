@@ -429,8 +429,10 @@ def record_file_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_file_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Keyless JSON messages for every object element of the files."""
-    return RF.publish_messages(_files(spark, base))
+    """Keyless JSON messages for every object element of the files, sent to the topic if the session's settings name its brokers."""
+    messages = RF.publish_messages(_files(spark, base))
+    TOPIC.send_if_configured(messages)
+    return messages
 
 
 def file_topic_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -535,11 +537,14 @@ def resume_after_failed_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_topic_batch(spark: SparkSession, base: str) -> DataFrame:
-    """The whole batch job over one snapshot; returns table sizes. A later snapshot adds to the same tables."""
+    """The whole batch job over one snapshot; returns table sizes. A later snapshot adds to the same tables.
+
+    The snapshot comes from the topic that the session's settings name, or else from the landed topic.
+    """
     store = f"{store_folder(spark, base)}/batch"
     return BATCH.ingest_snapshot(
         spark,
-        _envelopes(spark, base),
+        TOPIC.configured_topic(spark) or _envelopes(spark, base),
         T.read_table(spark, base, T.LEDGER_HISTORY),
         T.read_table(spark, base, T.DECISION_CODES),
         store,

@@ -35,13 +35,7 @@ POSITION_COLS = ("topic", "partition", "offset")
 STAGE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RECORD_COLS])
 LEDGER_SCHEMA = T.StructType(STAGE_SCHEMA.fields + [T.StructField("dup_count", T.LongType())])
 ENRICHED_SCHEMA = T.StructType(STAGE_SCHEMA.fields + [T.StructField("isGoodDecision", T.BooleanType())])
-LOOKUP_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("decision", T.StringType()),
-        T.StructField("isGoodDecision", T.BooleanType()),
-    ]
-)
+REJECT_SCHEMA = T.StructType([ENVELOPE_SCHEMA[c] for c in (*POSITION_COLS, "timestamp")] + [T.StructField("reason", T.StringType()), ENVELOPE_SCHEMA["value"]])
 
 
 def record_cols() -> list:
@@ -49,14 +43,12 @@ def record_cols() -> list:
     return [F.col(c) for c in RECORD_COLS]
 
 
-def conform(df: DataFrame, schema: T.StructType, renames: dict | None = None) -> DataFrame:
-    """Rename, cast and order columns to match a target table schema.
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast and order columns to match a target table schema; others are left out.
 
     Missing columns are an error rather than silently filled, so a job that
     would write the wrong shape fails before it writes.
     """
-    if renames:
-        df = df.withColumnsRenamed(renames)
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"cannot conform: missing columns {missing}")

@@ -90,10 +90,23 @@ def write_topic(messages: DataFrame, brokers: str, topic: str = TOPIC) -> None:
     sendable(messages).write.format("kafka").options(**kafka_write_options(brokers, topic)).save()
 
 
+def _configured(spark: SparkSession) -> tuple[str, str] | None:
+    """Brokers and topic that the session's settings name."""
+    brokers = spark.conf.get("spark.ledgerline.brokers", None)
+    return (brokers, spark.conf.get("spark.ledgerline.topic", TOPIC)) if brokers else None
+
+
 def configured_topic(spark: SparkSession) -> DataFrame | None:
     """A snapshot of the topic ``spark.ledgerline.topic`` at ``spark.ledgerline.brokers``; None if no brokers are set."""
-    brokers = spark.conf.get("spark.ledgerline.brokers", None)
-    return read_topic_batch(spark, brokers, spark.conf.get("spark.ledgerline.topic", TOPIC)) if brokers else None
+    named = _configured(spark)
+    return read_topic_batch(spark, *named) if named else None
+
+
+def send_if_configured(messages: DataFrame) -> None:
+    """Send ``messages`` to the topic that the session's settings name, if they do."""
+    named = _configured(messages.sparkSession)
+    if named:
+        write_topic(messages, *named)
 
 
 def within_offsets(envelopes: DataFrame, ranges: list) -> DataFrame:

@@ -7,13 +7,14 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline import jobs
 from ledgerline.operators.quality import zero_padding_collisions
 from ledgerline.functions.text import normalize_value
 from ledgerline.plans import batch, runs
-from ledgerline.schema import ENVELOPE_SCHEMA
-from ledgerline.sources.topic import kafka_stream_options
+from ledgerline.schema import ENVELOPE_SCHEMA, conform
+from ledgerline.sources.topic import kafka_batch_options, kafka_stream_options
 from ledgerline.storage import current_table, store_folder
 from ledgerline.streaming.replay import read_replay, write_replay
 
@@ -31,6 +32,30 @@ def test_a_second_snapshot_adds_its_messages(spark, small_dir, scratch_dir):
         assert spark.read.parquet(f"{scratch_dir}/stage1").count() == rows
 
 
+def test_stage_tables_take_their_names_from_the_settings(spark, small_dir, scratch_dir):
+    ledger, codes = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("ledger_history", "decision_codes"))
+    spark.conf.set("spark.ledgerline.table.stage1", "raw")
+    try:
+        sizes = {r.table_name: r["rows"] for r in batch.ingest_snapshot(spark, _messages(spark, range(3)), ledger, codes, scratch_dir).collect()}
+    finally:
+        spark.conf.unset("spark.ledgerline.table.stage1")
+    assert sizes["stage1"] == spark.read.parquet(f"{scratch_dir}/raw").count() == 3
+    assert not os.path.exists(f"{scratch_dir}/stage1")
+
+
+def test_rows_are_fitted_to_their_table_or_refused(spark):
+    rows = spark.createDataFrame([(7, "x", 1)], "n int, id string, more int")
+    assert conform(rows, StructType.fromDDL("id string, n bigint")).collect() == [("x", 7)]
+    with pytest.raises(ValueError, match="missing columns .'city'"):
+        conform(rows, StructType.fromDDL("id string, city string"))
+
+
+def test_offsets_are_read_as_asked():
+    assert kafka_batch_options("b:9092")["endingOffsets"] == "latest"
+    asked = kafka_batch_options("b:9092", "t", {0: (3, 9), 2: (0, 4)})
+    assert asked["startingOffsets"] == '{"t": {"0": 3, "2": 0}}' and asked["endingOffsets"] == '{"t": {"0": 9, "2": 4}}'
+
+
 def test_a_half_written_run_is_not_committed(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/changes/run_id=1")
     os.makedirs(f"{scratch_dir}/_commits/.spark-staging-x/run_id=1")
