@@ -515,6 +515,13 @@ def reject_summary_by_run(spark: SparkSession, base: str) -> DataFrame:
     return RUNS.rejects_by_run(_ingest_all_runs(spark, base))
 
 
+def retract_run(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """Take one run (by default the one with the most valid messages) back out of
+    the run-by-run tables, and store what that changed for each of its records.
+    The next run-by-run job reads it again."""
+    return _store(spark, base, "retracted", RUNS.retract_run(_ingest_all_runs(spark, base), run_id))
+
+
 def run_freshness(spark: SparkSession, base: str) -> DataFrame:
     """Delay and late arrivals per run."""
     return RUNS.run_freshness(_envelopes(spark, base), _run_offsets(spark, base))

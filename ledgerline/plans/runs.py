@@ -11,6 +11,8 @@ Runs write what they change, not whole tables. One store folder holds::
     base/run_id=k     totals and latest records after run k, written now and
                       then so that readers need few changes
     _commits/run_id=k statistics of run k, written last
+    _marks/unread     runs taken back: what they wrote is ignored until they are read again
+    _marks/stale      bases that hold counts of such a run
 
 A table after run k is the newest base up to k with the changes since. Run k
 reads what came before it and writes only its own folders, so a run that
@@ -20,8 +22,8 @@ the runs not committed. Any number of runs is caught up with in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from ledgerline.operators.counts import ledger_from_counts
 from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_columns
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
 from ledgerline.sources.topic import in_offset_ranges, within_offsets
-from ledgerline.storage import list_names, path_exists, read_or_empty
+from ledgerline.storage import list_names, path_exists, read_marker, read_or_empty, write_marker
 
 _STR = T.StringType()
 LANDED_SCHEMA = T.StructType(
@@ -61,6 +63,8 @@ class RunStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Runs whose rows are ignored.
+        self.unread = self.marked("unread")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -68,18 +72,30 @@ class RunStore:
     def read(self, table: str, schema: str | T.StructType) -> DataFrame:
         """All runs of a table, with run_id."""
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return read_or_empty(self.spark, schema, self.path(table))
+        rows = read_or_empty(self.spark, schema, self.path(table))
+        return rows.filter(~F.col("run_id").isin(sorted(self.unread))) if self.unread else rows
 
     def _runs_of(self, table: str) -> list[int]:
         return sorted(int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path(table)) if n.startswith("run_id="))
 
+    def marked(self, kind: str) -> set[int]:
+        """Runs that carry a mark."""
+        folder = self.path(f"_marks/{kind}")
+        return {int(n) for n in list_names(self.spark, folder) if n.isdigit() and (read_marker(self.spark, f"{folder}/{n}") or {"on": True})["on"]}
+
+    def mark(self, kind: str, runs: Iterable[int], on: bool = True) -> None:
+        """Set or clear a mark; one cut short counts as set."""
+        for run in runs:
+            write_marker(self.spark, f"{self.path('_marks')}/{kind}/{run}", {"on": on})
+
     def committed_runs(self) -> list[int]:
         """Runs whose statistics were written, in order; all others are processed again."""
-        return self._runs_of("_commits")
+        return [r for r in self._runs_of("_commits") if r not in self.unread]
 
     def last_base(self, before: int | None = None) -> int | None:
         """The newest run before ``before`` with complete base tables."""
-        done = [r for r in self._runs_of("base/latest") if path_exists(self.spark, f"{self.path('base/latest')}/run_id={r}/_SUCCESS")]
+        stale = self.marked("stale")
+        done = [r for r in self._runs_of("base/latest") if r not in stale and path_exists(self.spark, f"{self.path('base/latest')}/run_id={r}/_SUCCESS")]
         return max((r for r in done if before is None or r < before), default=None)
 
     def _since_base(self, table: str, schema: str, before: int | None) -> DataFrame:
@@ -200,6 +216,7 @@ def compact(store: RunStore) -> bool:
         f"{store.path('base/changes')}/run_id={done[-1]}"
     )
     store.latest().write.mode("overwrite").parquet(f"{store.path('base/latest')}/run_id={done[-1]}")
+    store.mark("stale", store.marked("stale") & {done[-1]}, on=False)
     return True
 
 
@@ -224,14 +241,46 @@ def ingest_runs(
     todo = [r for r in run_ids if r not in done]
     if todo:
         land_runs(store, envelopes, run_offsets, todo)
-    for pending, group in groupby(run_ids, key=lambda r: r not in done):
-        if pending:
-            merge_runs(store, list(group))
-    if todo:
+        again = store.unread & set(todo)
+        store.unread -= again
+        # Totals of later runs build on those of earlier ones.
+        merge_from(store, todo[0], sorted({*todo, *store.committed_runs()} - store.unread))
+        store.mark("unread", again, on=False)
         compact(store)
     return store
 
 
+def merge_from(store: RunStore, first: int, run_ids: list[int]) -> None:
+    """Merge those of ``run_ids`` from run ``first`` on, and drop the bases that held them."""
+    store.mark("stale", [r for r in store._runs_of("base/latest") if r >= first])
+    later = [r for r in run_ids if r >= first]
+    if later:
+        merge_runs(store, later)
+
+
+def retract_run(store: RunStore, run_id: int | None = None) -> DataFrame:
+    """Take a run back out of all tables, as if its messages had never been read.
+
+    By default that is the run with the most valid messages. It counts as unread
+    then, and the next ingest reads it again. Returns each record it read: the
+    messages removed, those remaining from other runs, and the record's
+    dup_count in the ledger. Retracting a run again changes nothing.
+    """
+    if run_id is None:
+        busiest = store.stats().orderBy(F.desc("valid"), "run_id").first()
+        run_id = busiest.run_id if busiest else 0
+    landed = read_or_empty(store.spark, LANDED_SCHEMA, store.path("landed")).filter((F.col("run_id") == run_id) & F.col("reason").isNull())
+    removed = landed.groupBy(*RECORD_COLS).agg(F.count(F.lit(1)).alias("removed"))
+    store.mark("unread", [run_id])
+    store.unread.add(run_id)
+    merge_from(store, run_id, store.committed_runs())
+    counts = store.occurrence_counts()
+    remaining = F.coalesce("occurrences", F.lit(0))
+    return removed.join(counts, same_record(removed, counts), "left").select(
+        *[removed[c] for c in RECORD_COLS], "removed", remaining.alias("remaining"), F.when(remaining > 1, remaining - 1).alias("dup_count")
+    )
+
+
 def run_statistics(store: RunStore) -> DataFrame:
     """Per run: messages, valid, new_records, surplus, ledger_rows."""
     return store.stats().select("run_id", "messages", "valid", "new_records", "surplus", "ledger_rows")
@@ -356,6 +405,15 @@ SELECT id, address1, city, postcode, decision, CAST(total - 1 AS BIGINT) AS dup_
 FROM versions v LEFT JOIN seq s ON s.next_run = v.changed_in WHERE total > 1
 """
 
+RETRACTED_RUN_SQL = _RUN_MESSAGES_CTE + """,
+busiest AS (SELECT run_id FROM per_run GROUP BY run_id ORDER BY sum(c) DESC, run_id LIMIT 1),
+others AS (
+  SELECT *, CAST(sum(c) OVER (PARTITION BY id, address1, city, postcode, decision) - c AS BIGINT) AS remaining FROM per_run
+)
+SELECT id, address1, city, postcode, decision, c AS removed, remaining, CASE WHEN remaining > 1 THEN remaining - 1 END AS dup_count
+FROM others WHERE run_id = (SELECT run_id FROM busiest)
+"""
+
 INCREMENTAL_INGEST_RUNS_SQL = _RUN_MESSAGES_CTE + """
 SELECT runs.run_id,
        (SELECT count(*) FROM tagged t WHERE t.run_id = runs.run_id) AS messages,

@@ -59,6 +59,25 @@ def test_a_run_writes_no_more_than_it_read(spark, small_dir, scratch_dir):
     assert not RUNS.compact(store) or not RUNS.compact(store)
 
 
+def test_a_retracted_run_leaves_no_trace_until_it_is_read_again(spark, small_dir, odd_dir, scratch_dir):
+    for base in (small_dir, odd_dir):
+        assert_same(jobs.retract_run(spark, base), base, RUNS.RETRACTED_RUN_SQL)
+    env, ro = T.read_table(spark, small_dir, T.ENVELOPES), T.read_table(spark, small_dir, T.RUN_OFFSETS)
+    tables = (RUNS.run_statistics, RUNS.counts_by_run, RUNS.ledger_by_run, RUNS.latest_by_uid, RUNS.ledger_after_last_run, RUNS.raw_by_run, RUNS.quarantine_by_run)
+    store = RUNS.ingest_runs(spark, env, ro, f"{scratch_dir}/all")
+    whole = [_rows(table(store)) for table in tables]
+    runs = store.committed_runs()
+    for run_id in (runs[len(runs) // 2], runs[-1]):
+        other = RUNS.ingest_runs(spark, env, ro.filter(F.col("run_id") != run_id), f"{scratch_dir}/without-{run_id}")
+        without = [_rows(table(other)) for table in tables]
+        first = _rows(RUNS.retract_run(store, run_id))
+        assert [_rows(table(RUNS.RunStore(spark, store.root))) for table in tables] == without != whole
+        assert _rows(RUNS.retract_run(RUNS.RunStore(spark, store.root), run_id)) == first
+        assert [_rows(table(store)) for table in tables] == without
+        store = RUNS.ingest_runs(spark, env, ro, store.root, until=run_id)
+        assert [_rows(table(store)) for table in tables] == whole
+
+
 def test_a_message_read_by_two_runs_counts_in_the_first(spark, scratch_dir):
     envelopes = spark.createDataFrame([(None, b'{"uid":"a"}', "t", 0, o, None, 0) for o in range(6)], ENVELOPE_SCHEMA)
     offsets = spark.createDataFrame([(1, 0, 0, 3), (2, 0, 2, 2), (5, 0, 1, 6)], "run_id bigint, partition int, start_offset bigint, end_offset bigint")
