@@ -30,7 +30,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -299,12 +299,15 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -
     documents, each kept or dropped for itself. Rows equal in doc_id and text
     are one document, and all stay if it does. Rows without doc_id are all kept.
     """
-    text = F.xxhash64(F.col("text").cast("string"))
-    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text.alias("text")))
-    groups = similar_text_groups(docs.select(key.alias("doc_id"), "text"), words, percent)
-    dropped = materialize(groups.filter("doc_id != component_id").select("doc_id.*").distinct(), "near-duplicates")
-    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == dropped["text"])
-    return docs.join(dropped, same, "left_anti")
+    def key(text: Column) -> Column:
+        return F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64(text.cast("string")).alias("text")))
+
+    groups = similar_text_groups(docs.select(key(F.col("text")).alias("doc_id"), "text"), words, percent)
+    dropped = materialize(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    # Only documents that may be dropped are shuffled.
+    rows = with_maybe(docs.select(F.struct(*docs.columns).alias("row"), key(F.col("text")).alias("doc_id")), "doc_id", dropped)
+    kept = rows.filter("maybe").join(dropped, "doc_id", "left_anti").select("row")
+    return rows.filter("not maybe").select("row").unionByName(kept).select("row.*")
 
 
 def deduplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
