@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import wordhash
-from ledgerline.llm.tables import read_table
+from ledgerline.llm.tables import read_table, releasing
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -177,7 +177,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 )
 
         named = docs.sparkSession.createDataFrame(list(enumerate(names)), f"item int, item_id {item_type}")
-        return texts.mapInArrow(run, f"doc_id {id_type}, item int, similarity double, first_word bigint").join(
+        return texts.mapInArrow(releasing(run), f"doc_id {id_type}, item int, similarity double, first_word bigint").join(
             F.broadcast(named), "item").select("doc_id", "item_id", "similarity", "first_word")
 
     return reduce(DataFrame.unionByName, map(one_pass, _passes(benchmark)))
@@ -195,7 +195,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 clean[[row for row, *_ in index.find(batch.column("text"))]] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = docs.mapInArrow(releasing(run), docs.schema)
     return docs
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from ledgerline.llm.tables import read_table
+from ledgerline.llm.tables import read_table, releasing
 
 #: N-grams in a profile, of a language and of a text.
 PROFILE_SIZE = 500
@@ -91,7 +91,7 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANG
     )
     counted = (
         rows.join(F.broadcast(last), "lang").filter(hashed <= F.col("last"))
-        .select("lang", "text").mapInArrow(_count, "lang string, gram bigint, n bigint")
+        .select("lang", "text").mapInArrow(releasing(_count), "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
     top = counted.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
@@ -145,7 +145,7 @@ def with_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
             )
 
     schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(releasing(run), schema)
 
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:
@@ -175,7 +175,7 @@ def learn_limits(labelled: DataFrame, profiles: dict[str, list[int]]) -> dict[in
     last = texts.select("hash").orderBy("hash").limit(LIMIT_TEXTS).agg(F.max("hash")).first()[0]
     texts = texts.filter(F.col("hash") <= F.lit(last)).select("text")
     typical, low = F.percentile_approx("score", 0.5), F.percentile_approx("score", LOW_SHARE)
-    rows = texts.mapInArrow(run, "length int, score double").groupBy("length").agg(F.least(typical * TYPICAL_SHARE, low).alias("limit")).collect()
+    rows = texts.mapInArrow(releasing(run), "length int, score double").groupBy("length").agg(F.least(typical * TYPICAL_SHARE, low).alias("limit")).collect()
     return {row.length: row.limit for row in rows}
 
 
@@ -202,7 +202,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
                 kept.append(name != UNDETERMINED and score >= limits.get(min(len(text).bit_length(), longest), 0.0))
             yield batch.filter(pa.array(kept, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(releasing(run), docs.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import wordhash
-from ledgerline.llm.tables import laid_end_to_end, materialize, read_table
+from ledgerline.llm.tables import laid_end_to_end, materialize, read_table, releasing
 
 SEQUENCE_LENGTH = 4096
 #: Token that ends each document.
@@ -231,12 +231,12 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, length: int = SEQUE
     )
     id_type = texts.schema["id"].dataType.simpleString()
     encoded = materialize(
-        texts.mapInArrow(_encode(path, width), f"row bigint, id {id_type}, curve bigint, doc_tokens bigint, ids binary"), "tokens"
+        texts.mapInArrow(releasing(_encode(path, width)), f"row bigint, id {id_type}, curve bigint, doc_tokens bigint, ids binary"), "tokens"
     )
     # Only keys and lengths are sorted.
     places = laid_end_to_end(encoded.select("curve", "row", "doc_tokens"), ["curve", "row"], "doc_tokens").select("row", "place")
     return encoded.select("row", "id", "doc_tokens", "ids").join(places, "row").mapInArrow(
-        _cut(length, width),
+        releasing(_cut(length, width)),
         f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",
     )
 

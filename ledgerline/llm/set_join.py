@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.llm import wordhash
-from ledgerline.llm.tables import materialize, read_table, with_maybe
+from ledgerline.llm.tables import materialize, read_table, releasing, with_maybe
 from ledgerline.plans.components import connected_components
 
 #: Ratio between the largest set sizes of neighbouring bands.
@@ -234,7 +234,7 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     measured = materialize(
-        texts.mapInArrow(_measure(words), f"id {id_type}, n_shingles bigint, set_id bigint"), "shingle-sets"
+        texts.mapInArrow(releasing(_measure(words)), f"id {id_type}, n_shingles bigint, set_id bigint"), "shingle-sets"
     )
     sets = (
         measured.filter("set_id is not null").groupBy("set_id")
@@ -242,7 +242,7 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys
     )
     same_key = Window.partitionBy("key")
     common = (
-        texts.mapInArrow(_index(words, percent, keys_of), "key bigint, set_id bigint, spare int")
+        texts.mapInArrow(releasing(_index(words, percent, keys_of)), "key bigint, set_id bigint, spare int")
         .select("*", F.count("*").over(same_key).alias("n"),
                 F.min("set_id").over(same_key).alias("least"), F.max("set_id").over(same_key).alias("most"))
         .filter("least != most").select("key", "set_id", "spare", "n").distinct()
@@ -273,7 +273,7 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, keys
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select("cluster", F.format_string("%d-%d", F.least(own, other), F.greatest(own, other)).alias("blocks"), "set_id", "text")
         .repartition("cluster", "blocks").sortWithinPartitions("cluster", "blocks")
-        .mapInArrow(_verify(words, percent), "src bigint, dst bigint")
+        .mapInArrow(releasing(_verify(words, percent)), "src bigint, dst bigint")
     )
     labels = connected_components(materialize(links, "similar-sets"))
     named = sets.join(labels.withColumnRenamed("vertex", "set_id"), "set_id", "left").select(

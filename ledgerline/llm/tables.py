@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,6 +25,19 @@ def read_table(spark, folder: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
 
 
+def releasing(run: Callable) -> Callable:
+    """A function for mapInArrow that does as ``run`` and then gives back the memory that Arrow keeps for later.
+
+    Python workers outlive their tasks, so what one holds would add up with the next job's needs.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 #: Bits by which ``with_maybe`` remembers values: two megabytes, whatever their number.
 MARK_BITS = 1 << 24
 
