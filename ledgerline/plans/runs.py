@@ -1,27 +1,34 @@
 """Run-by-run ingest: each scheduled run reads only its offset ranges.
 
-Runs write what they change, not whole tables. One store folder holds::
-
-    landed/run_id=k   decoded messages of run k: positions, time, record
-                      fields, reason, value of rejects; the raw table is its
-                      valid rows and the quarantine its rejected rows
-    changes/run_id=k  the records run k read, each with its messages in the
-                      run, before it and in total
-    latest/run_id=k   the latest record in run k of each id it read
-    base/run_id=k     totals and latest records after run k, written now and
-                      then so that readers need few changes
-    _commits/run_id=k statistics of run k, written last
-    _marks/unread     runs taken back: what they wrote is ignored until they are read again
-    _marks/stale      bases that hold counts of such a run
-
-A table after run k is the newest base up to k with the changes since. Run k
-reads what came before it and writes only its own folders, so a run that
-stopped half-way, or is repeated, rewrites the same rows. A restart goes on with
-the runs not committed. Any number of runs is caught up with in one pass.
+Any number of runs is caught up with in one pass, which writes what its runs
+change, not whole tables. One store folder holds::
+
+    passes/landed/pass=p   decoded messages: positions, time, record fields,
+                           reason, value of rejects, run; the raw table is the
+                           valid rows and the quarantine the rejected ones
+    passes/changes/pass=p  the records each run read, each with its messages in
+                           the run, before it and in total
+    passes/latest/pass=p   the latest record in each run of each id it read
+    passes/stats/pass=p    statistics of each run
+    base/*/run_id=k        totals and latest records after run k, written now and
+                           then so that readers need few changes
+    _state/0, _state/1     finished passes and the runs they hold, written last, in turn
+    _marks/unread          runs taken back: what they wrote is ignored until they are read again
+    _marks/stale           bases that hold counts of such a run
+
+Folders and files grow with the passes, not with the runs. (Stores of earlier
+versions have a folder for each run in landed, changes, latest and _commits;
+they are read as the first pass.)
+
+A table after run k is the newest base up to k with the changes since. A pass
+reads what came before it and writes only its own folders. Until it is finished
+nobody reads them, and the next pass replaces them. A restart goes on with the
+runs not committed.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable
 from functools import reduce
 
@@ -57,6 +64,33 @@ STATS_SCHEMA = (
 )
 
 
+#: Where earlier versions kept a table, with a folder for each run.
+_BY_RUN = {"landed": "landed", "changes": "changes", "latest": "latest", "stats": "_commits"}
+#: What a store without finished passes holds.
+_NOTHING = {"version": 0, "runs": [], "landed": {"pass": 0, "replaced": []}, "merged": {"pass": 0, "replaced": []}}
+
+
+def spans(runs: Iterable[int]) -> list[list[int]]:
+    """Run numbers as first and last of each stretch without gaps."""
+    found: list[list[int]] = []
+    for run in sorted(set(runs)):
+        if found and found[-1][1] == run - 1:
+            found[-1][1] = run
+        else:
+            found.append([run, run])
+    return found
+
+
+def in_spans(stretches: list[list[int | None]]) -> F.Column:
+    """Whether run_id lies in one of the stretches; one without an end goes on for ever."""
+    tests = [(F.col("run_id") >= low) & (F.lit(True) if high is None else F.col("run_id") <= high) for low, high in stretches]
+    return reduce(lambda a, b: a | b, tests, F.lit(False))
+
+
+def _within(inner: list, outer: list) -> bool:
+    return all(any(a <= low and (b is None or high is not None and high <= b) for a, b in outer) for low, high in inner)
+
+
 class RunStore:
     """Tables and committed runs of one run-by-run ingest store."""
 
@@ -65,15 +99,47 @@ class RunStore:
         self.root = root.rstrip("/")
         #: Runs whose rows are ignored.
         self.unread = self.marked("unread")
+        states = [read_marker(spark, self.path(f"_state/{turn}")) for turn in (0, 1)]
+        #: Finished passes, and which runs later passes replaced.
+        self.state = max(filter(None, states), key=lambda s: s["version"], default=copy.deepcopy(_NOTHING))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str, schema: str | T.StructType) -> DataFrame:
+    def read(self, table: str, schema: str | T.StructType, with_unread: bool = False) -> DataFrame:
         """All runs of a table, with run_id."""
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        rows = read_or_empty(self.spark, schema, self.path(table))
-        return rows.filter(~F.col("run_id").isin(sorted(self.unread))) if self.unread else rows
+        part = self.state["landed" if table == "landed" else "merged"]
+        with_pass = T.StructType([*schema.fields, T.StructField("pass", T.IntegerType())])
+        rows = read_or_empty(self.spark, with_pass, self.path(f"passes/{table}")).filter(F.col("pass") <= part["pass"])
+        if path_exists(self.spark, self.path(_BY_RUN[table])):
+            rows = rows.unionByName(read_or_empty(self.spark, schema, self.path(_BY_RUN[table])).withColumn("pass", F.lit(0)))
+        for later, stretches in part["replaced"]:
+            rows = rows.filter((F.col("pass") >= later) | ~in_spans(stretches))
+        return (rows if with_unread or not self.unread else rows.filter(~in_spans(spans(self.unread)))).drop("pass")
+
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Write rows of the pass after the last one."""
+        number = self.state["landed" if table == "landed" else "merged"]["pass"] + 1
+        rows.write.mode("overwrite").parquet(f"{self.path('passes')}/{table}/pass={number}")
+
+    def written(self, table: str, schema: str) -> DataFrame:
+        """What ``write`` just wrote."""
+        return self.spark.read.schema(schema).parquet(f"{self.path('passes')}/{table}/pass={self.state['merged']['pass'] + 1}")
+
+    def take_over(self, kind: str, stretches: list[list[int | None]]) -> None:
+        """Let the pass just written replace what earlier ones hold of its runs; others see it after ``commit``."""
+        part = self.state[kind]
+        part["pass"] += 1
+        held = [r for r in part["replaced"] if not _within(r[1], stretches)]
+        part["replaced"] = [*held, [part["pass"], stretches]]
+
+    def commit(self, runs: Iterable[int]) -> None:
+        """Finish a pass over ``runs``."""
+        known = {r for low, high in self.state["runs"] for r in range(low, high + 1)}
+        self.state["runs"] = spans(known.union(runs))
+        self.state["version"] += 1
+        write_marker(self.spark, self.path(f"_state/{self.state['version'] % 2}"), self.state)
 
     def _runs_of(self, table: str) -> list[int]:
         return sorted(int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path(table)) if n.startswith("run_id="))
@@ -89,8 +155,9 @@ class RunStore:
             write_marker(self.spark, f"{self.path('_marks')}/{kind}/{run}", {"on": on})
 
     def committed_runs(self) -> list[int]:
-        """Runs whose statistics were written, in order; all others are processed again."""
-        return [r for r in self._runs_of("_commits") if r not in self.unread]
+        """Runs of finished passes, in order; all others are processed again."""
+        done = {r for low, high in self.state["runs"] for r in range(low, high + 1)}
+        return sorted(done.union(self._runs_of("_commits")) - self.unread)
 
     def last_base(self, before: int | None = None) -> int | None:
         """The newest run before ``before`` with complete base tables."""
@@ -104,7 +171,8 @@ class RunStore:
         rows = rows if before is None else rows.filter(F.col("run_id") < before)
         if base is None:
             return rows
-        return rows.filter(F.col("run_id") > base).unionByName(self.read(f"base/{table}", schema).filter(F.col("run_id") == base))
+        held = read_or_empty(self.spark, T.StructType.fromDDL(schema), self.path(f"base/{table}")).filter(F.col("run_id") == base)
+        return rows.filter(F.col("run_id") > base).unionByName(held)
 
     def stored_totals(self, before: int | None = None) -> DataFrame:
         """Records read before run ``before`` with their totals, which may be on several rows; the largest counts."""
@@ -119,7 +187,7 @@ class RunStore:
         return latest_records(self._since_base("latest", LATEST_SCHEMA, before))
 
     def stats(self) -> DataFrame:
-        return self.read("_commits", STATS_SCHEMA)
+        return self.read("stats", STATS_SCHEMA)
 
 
 def latest_records(rows: DataFrame, *keys: str) -> DataFrame:
@@ -134,35 +202,30 @@ def same_record(left: DataFrame, right: DataFrame) -> F.Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in RECORD_COLS])
 
 
-def _write_runs(rows: DataFrame, path: str) -> None:
-    """Write rows to the folders of their runs, replacing exactly those."""
-    rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("run_id").parquet(path)
-
-
 def land_runs(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_ids: list[int]) -> None:
     """Land the messages of the given runs in one pass over the topic.
 
     Only offsets that one of these runs reads are scanned. A message that
     several runs read belongs to the first of them.
     """
-    wanted = run_offsets.filter(F.col("run_id").isin(run_ids)).groupBy("partition")
+    wanted = run_offsets.filter(in_spans(spans(run_ids))).groupBy("partition")
     bounds = wanted.agg(F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset")).collect()
     tagged = in_offset_ranges(within_offsets(envelopes, bounds), run_offsets)
     decoded = decode_columns(tagged, keep=("timestamp", "value", "run_id")).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     rest = [c for c in LANDED_SCHEMA.fieldNames() if c not in POSITION_COLS]
     first = decoded.groupBy(*POSITION_COLS).agg(F.min_by(F.struct(*rest), "run_id").alias("_m")).select(*POSITION_COLS, "_m.*")
-    # A large run is split over several tasks.
-    _write_runs(first.filter(F.col("run_id").isin(run_ids)).hint("rebalance", "run_id"), store.path("landed"))
+    store.write("landed", first.filter(in_spans(spans(run_ids))))
+    store.take_over("landed", spans(run_ids))
 
 
 def merge_runs(store: RunStore, run_ids: list[int]) -> None:
-    """Add up landed runs that follow one another, and commit them.
+    """Add up landed runs, all from the first of them on, and commit them.
 
     Each record's counts are summed up over the runs, on top of what was
     stored before them. Of the stored records only those read again take part.
     """
     first = run_ids[0]
-    landed = store.read("landed", LANDED_SCHEMA).filter(F.col("run_id").isin(run_ids))
+    landed = store.read("landed", LANDED_SCHEMA).filter(in_spans(spans(run_ids)))
     valid = landed.filter(F.col("reason").isNull())
     counted = valid.groupBy("run_id", *RECORD_COLS).agg(F.count(F.lit(1)).alias("run_messages"))
     stored = store.stored_totals(before=first)
@@ -175,10 +238,11 @@ def merge_runs(store: RunStore, run_ids: list[int]) -> None:
         .filter("run_id is not null")
         .select(*RECORD_COLS, (F.col("total") - F.col("run_messages")).alias("previous"), "run_messages", "total", "run_id")
     )
-    _write_runs(changes, store.path("changes"))
-    _write_runs(latest_records(valid, "run_id"), store.path("latest"))
+    before = store.stats().filter(F.col("run_id") < first).agg(F.coalesce(F.max_by("ledger_rows", "run_id"), F.lit(0))).first()[0]
+    store.write("changes", changes)
+    store.write("latest", latest_records(valid, "run_id"))
 
-    changes = store.read("changes", CHANGES_SCHEMA).filter(F.col("run_id").isin(run_ids))
+    changes = store.written("changes", CHANGES_SCHEMA)
     is_new = F.col("previous") == 0
     by_record = changes.groupBy("run_id").agg(
         F.count_if(is_new).alias("new_records"),
@@ -190,11 +254,12 @@ def merge_runs(store: RunStore, run_ids: list[int]) -> None:
     by_message = landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid"))
     runs = store.spark.createDataFrame([(r,) for r in run_ids], "run_id bigint")
     stats = runs.join(by_message, "run_id", "left").join(by_record, "run_id", "left").fillna(0)
-    before = store.stats().filter(F.col("run_id") < first).agg(F.coalesce(F.max_by("ledger_rows", "run_id"), F.lit(0))).first()[0]
     # One row for each run: the ledger has the rows added by all runs so far.
     so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
     stats = stats.withColumn("ledger_rows", F.sum("ledger_rows").over(so_far) + before).withColumn("surplus", F.col("valid") - F.col("new_records"))
-    _write_runs(stats.select(*T.StructType.fromDDL(STATS_SCHEMA).fieldNames()).coalesce(1), store.path("_commits"))
+    store.write("stats", stats.select(*T.StructType.fromDDL(STATS_SCHEMA).fieldNames()).coalesce(1))
+    store.take_over("merged", [[first, None]])
+    store.commit(run_ids)
 
 
 def compact(store: RunStore) -> bool:
@@ -269,7 +334,7 @@ def retract_run(store: RunStore, run_id: int | None = None) -> DataFrame:
     if run_id is None:
         busiest = store.stats().orderBy(F.desc("valid"), "run_id").first()
         run_id = busiest.run_id if busiest else 0
-    landed = read_or_empty(store.spark, LANDED_SCHEMA, store.path("landed")).filter((F.col("run_id") == run_id) & F.col("reason").isNull())
+    landed = store.read("landed", LANDED_SCHEMA, with_unread=True).filter((F.col("run_id") == run_id) & F.col("reason").isNull())
     removed = landed.groupBy(*RECORD_COLS).agg(F.count(F.lit(1)).alias("removed"))
     store.mark("unread", [run_id])
     store.unread.add(run_id)

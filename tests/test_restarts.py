@@ -88,6 +88,29 @@ def test_a_message_read_by_two_runs_counts_in_the_first(spark, scratch_dir):
         assert {tuple(r)[5:] for r in RUNS.ledger_by_run(store).collect()} == {(2, 1, 2), (5, 5, None)}
 
 
+def _many_runs(spark, runs=60):
+    """One message for each run, an hour apart, made up for the test."""
+    envelopes = spark.createDataFrame([(None, b'{"uid":"%d"}' % (o % 7), "t", 0, o, None, 0) for o in range(runs)], ENVELOPE_SCHEMA)
+    offsets = spark.createDataFrame([(o + 1, 0, o, o + 1) for o in range(runs)], "run_id bigint, partition int, start_offset bigint, end_offset bigint")
+    return envelopes.withColumn("timestamp", F.timestamp_seconds(F.col("offset") * 3600)), offsets
+
+
+def test_catching_up_writes_no_files_for_each_run(spark, scratch_dir):
+    store = RUNS.ingest_runs(spark, *_many_runs(spark), f"{scratch_dir}/runs")
+    assert store.committed_runs() == list(range(1, 61))
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(store.root) for name in names) < 60
+
+
+def test_a_store_with_a_folder_for_each_run_is_still_read(spark, small_dir, scratch_dir):
+    env, ro = T.read_table(spark, small_dir, T.ENVELOPES), T.read_table(spark, small_dir, T.RUN_OFFSETS)
+    store = RUNS.ingest_runs(spark, env, ro, f"{scratch_dir}/new", until=4)
+    for table, schema in (("landed", RUNS.LANDED_SCHEMA), ("changes", RUNS.CHANGES_SCHEMA), ("latest", RUNS.LATEST_SCHEMA), ("stats", RUNS.STATS_SCHEMA)):
+        store.read(table, schema).write.partitionBy("run_id").parquet(f"{scratch_dir}/old/{'_commits' if table == 'stats' else table}")
+    old, new = (RUNS.ingest_runs(spark, env, ro, f"{scratch_dir}/{name}") for name in ("old", "new"))
+    for table in (RUNS.run_statistics, RUNS.ledger_by_run, RUNS.latest_by_uid, RUNS.raw_by_run):
+        assert _rows(table(old)) == _rows(table(new))
+
+
 def test_streams_stopped_and_restarted(spark, small_dir, scratch_dir):
     env, ro = T.read_table(spark, small_dir, T.ENVELOPES), T.read_table(spark, small_dir, T.RUN_OFFSETS)
     replay = f"{scratch_dir}/replay"
