@@ -17,6 +17,7 @@ from ledgerline.schema import ENVELOPE_SCHEMA, RECORD_COLS
 from ledgerline.sources import tables as T
 from ledgerline.streaming import ingest as STREAM
 from ledgerline.streaming import replay as REPLAY
+from ledgerline.streaming import windows as WIN
 from tests.compare import assert_same
 
 
@@ -129,6 +130,17 @@ def test_streams_stopped_and_restarted(spark, small_dir, scratch_dir):
     assert_same(tables["forwarded"].select(*RECORD_COLS), small_dir, C.STAGE_UNIQUE_RECORDS_SQL)
 
 
+def test_a_micro_batch_holds_many_runs_each_with_its_watermark(spark, scratch_dir):
+    envelopes, offsets = _many_runs(spark)
+    # Run 31 brings a message of hour 0, run 32 one that is just in time.
+    late = F.when(F.col("offset") == 30, F.timestamp_seconds(F.lit(0))).when(F.col("offset") == 31, F.timestamp_seconds(F.lit(27 * 3600 + 1)))
+    REPLAY.write_replay(envelopes.withColumn("timestamp", F.coalesce(late, "timestamp")), offsets, f"{scratch_dir}/replay")
+    store = WIN.run_window_counts(REPLAY.read_replay(spark, f"{scratch_dir}/replay", only_runs=True), f"{scratch_dir}/windows", f"{scratch_dir}/checkpoint")
+    hours = {r.h: r.messages for r in WIN.final_counts(store).select((F.unix_seconds("window_start") / 3600).cast("int").alias("h"), "messages").collect()}
+    assert hours == {h: 2 if h == 27 else 1 for h in range(60) if h not in (30, 31)}
+    assert len(store.versions()) == 1
+
+
 def test_a_repeated_micro_batch_rewrites_its_rows(spark, small_dir, scratch_dir):
     env, ro = T.read_table(spark, small_dir, T.ENVELOPES), T.read_table(spark, small_dir, T.RUN_OFFSETS)
     REPLAY.write_replay(env, ro, f"{scratch_dir}/replay")
