@@ -22,14 +22,12 @@ from ledgerline.llm.tables import read_table, releasing
 
 #: N-grams in a profile, of a language and of a text.
 PROFILE_SIZE = 500
-#: Labelled texts that each language's profile is learned from, at most.
-TEXTS_PER_LANGUAGE = 3000
+#: N-grams of texts that a task adds up before it hands them on.
+GRAMS_PER_BATCH = 1_000_000
 #: A text is in none of the languages if its score is below this share of what labelled texts of its length typically have ...
 TYPICAL_SHARE = 0.5
 #: ... and below what all but this share of them have, which keeps short texts, whose scores vary.
 LOW_SHARE = 0.01
-#: Labelled texts that these scores are learned from, about.
-LIMIT_TEXTS = 20_000
 UNDETERMINED = "und"
 
 
@@ -59,41 +57,37 @@ def ngrams(text: str | None, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.unique(found if one.any() else one[:0], return_counts=True)
 
 
+def _summed(found: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> list[pa.RecordBatch]:
+    parts = []
+    for lang, texts in found.items():
+        grams, at = np.unique(np.concatenate([t[0] for t in texts]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([t[1] for t in texts]), len(grams)).astype(np.int64)
+        parts.append(pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)], ["lang", "gram", "n"]))
+    return parts
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    is_letter, counts = letter_table(), {}
+    is_letter = letter_table()
+    found, waiting = {}, 0
     for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            own = counts.setdefault(lang, {})
-            for gram, n in zip(*(x.tolist() for x in ngrams(text, is_letter)), strict=True):
-                own[gram] = own.get(gram, 0) + n
-    rows = [(lang, gram, n) for lang, own in counts.items() for gram, n in own.items()]
-    yield pa.record_batch(
-        [pa.array([r[0] for r in rows], pa.string()), pa.array(np.array([r[1] for r in rows], np.uint64).view(np.int64)),
-         pa.array([r[2] for r in rows], pa.int64())], ["lang", "gram", "n"],
-    )
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+            found.setdefault(lang, []).append(ngrams(text.as_py(), is_letter))
+            waiting += len(found[lang][-1][0])
+            if waiting >= GRAMS_PER_BATCH:
+                yield from _summed(found)
+                found, waiting = {}, 0
+    if found:
+        yield from _summed(found)
 
 
-def learn_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, list[int]]:
+def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """Most frequent n-grams of each language, most frequent first.
 
-    ``labelled`` has doc_id, text and lang; rows without text or lang teach
-    nothing. Of each language, the ``texts_per_language`` rows with the
-    smallest hash of doc_id are read, whatever the size of the table. The
-    result has a short list for each language.
+    ``labelled`` has text and lang; rows without one of them teach nothing, and
+    all others are read. The result has a short list for each language.
     """
-    rows = labelled.select(F.col("doc_id").cast("string").alias("id"), "text", F.col("lang").cast("string").alias("lang"))
-    rows = rows.filter("text is not null and lang is not null")
-    hashed = F.xxhash64(F.coalesce("id", F.lit("")))
-    by_hash = Window.partitionBy("lang").orderBy("hash")
-    last = (
-        rows.select("lang", hashed.alias("hash")).withColumn("place", F.row_number().over(by_hash))
-        .filter(F.col("place") <= texts_per_language).groupBy("lang").agg(F.max("hash").alias("last"))
-    )
-    counted = (
-        rows.join(F.broadcast(last), "lang").filter(hashed <= F.col("last"))
-        .select("lang", "text").mapInArrow(releasing(_count), "lang string, gram bigint, n bigint")
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    )
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), "text").filter("text is not null and lang is not null")
+    counted = rows.mapInArrow(releasing(_count), "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     top = counted.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
     profiles: dict[str, list[int]] = {}
     for row in top.filter(F.col("place") <= PROFILE_SIZE).orderBy("lang", "place").collect():
@@ -156,8 +150,7 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 def learn_limits(labelled: DataFrame, profiles: dict[str, list[int]]) -> dict[int, float]:
     """Least score of a text in one of the languages, for each bit length of its number of characters.
 
-    ``labelled`` has doc_id, text and lang, and taught the ``profiles`` nothing. Of
-    many texts, those with the smallest hashes of doc_id are read. Each one
+    ``labelled`` has text and lang, and taught the ``profiles`` nothing. Each text
     is scored whole and by its beginnings of 1, 2, 4 and so on characters, so
     lengths that few texts have get a limit too.
     """
@@ -170,10 +163,7 @@ def learn_limits(labelled: DataFrame, profiles: dict[str, list[int]]) -> dict[in
             found = [(length, score) for length, name, score in scored if name != UNDETERMINED]
             yield pa.record_batch([pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.float64())], ["length", "score"])
 
-    hashed = F.xxhash64(F.col("doc_id").cast("string"))
-    texts = labelled.filter("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"), hashed.alias("hash"))
-    last = texts.select("hash").orderBy("hash").limit(LIMIT_TEXTS).agg(F.max("hash")).first()[0]
-    texts = texts.filter(F.col("hash") <= F.lit(last)).select("text")
+    texts = labelled.filter("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"))
     typical, low = F.percentile_approx("score", 0.5), F.percentile_approx("score", LOW_SHARE)
     rows = texts.mapInArrow(releasing(run), "length int, score double").groupBy("length").agg(F.least(typical * TYPICAL_SHARE, low).alias("limit")).collect()
     return {row.length: row.limit for row in rows}

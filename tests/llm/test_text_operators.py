@@ -18,6 +18,14 @@ from ledgerline.llm.secrets import learn_limits, randomness, redact_secrets, wit
 ROWS = "doc_id bigint, text string, lang string, found string"
 
 
+def test_every_labelled_text_teaches(spark):
+    # Texts made up for the test: most are alike, a hundred have a letter of their own.
+    letters = [chr(0x4E00 + i) for i in range(100)]
+    rows = [(i, letters[i // 34] if i % 34 == 0 else "a", "x") for i in range(3400)]
+    profile = learn_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["x"]
+    assert {ord(letter) for letter in letters} <= set(profile)
+
+
 def test_held_out_documents_get_their_language(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, small_dir).join(labels, "doc_id").filter("held_out").collect()
