@@ -22,8 +22,22 @@ from pyspark.sql import functions as F
 from ledgerline.storage import ensure_checkpoint_dir
 
 
+def fewer_links(edges: DataFrame) -> DataFrame:
+    """Links that connect the same vertices, most vertices being linked to one smaller vertex only.
+
+    The smaller neighbours of a vertex are linked to the smallest of them
+    instead. Vertices of a close group have the same few of these, so its links
+    come down to about one for each vertex.
+    """
+    apart = edges.filter(F.col("src") != F.col("dst"))
+    e = apart.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    e = e.join(e.groupBy("src").agg(F.min("dst").alias("_least")), "src")
+    others = e.filter(F.col("dst") != F.col("_least")).select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    return e.select("src", F.col("_least").alias("dst")).unionByName(others).distinct()
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+    e = fewer_links(edges).checkpoint()
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
