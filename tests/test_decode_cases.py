@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.operators.decode import decode_columns
+from ledgerline.schema import ENVELOPE_SCHEMA
 
 # Payloads made up for the test, one per rule.
 CASES = [
@@ -50,3 +51,8 @@ def test_payload_case(decoded, i):
     assert row["reason"] == reason
     if fields is not None:
         assert (row["id"], row["address1"], row["city"], row["postcode"], row["decision"]) == fields
+
+
+def test_choosing_valid_messages_parses_them_once(spark):
+    valid = decode_columns(spark.createDataFrame([], ENVELOPE_SCHEMA)).filter("reason is null")
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
