@@ -85,6 +85,14 @@ def test_similar_addresses_equal_comparing_all(spark, small_dir):
     assert found == want and len(want) > 1
 
 
+def test_few_places_are_compared(spark):
+    # Places made up for the test: each run of characters is in many of them.
+    places = [f"{i * 7919 % 400} {'abcdefgh'[i % 8]}ford{'klmnpqrs'[i // 8 % 8]}bel way nessbrook {'tuvwxyz'[i % 7]}{i * 31 % 97} {i % 9}{'fghj'[i % 4]}b" for i in range(3000)]
+    rows = spark.createDataFrame(list(enumerate([*places, "12 elm road ulm a1 2bc", "12 elm road ulm a1 2bd"])), "number long, place string")
+    found = {(r.a, r.b) for r in similarity.similar_candidates(rows).collect()}
+    assert (3000, 3001) in found and len(found) < 30_000
+
+
 def test_the_filled_lookup_serves_enrichment(spark, small_dir):
     lookup = jobs.fill_decision_lookup(spark, small_dir)
     assert_same(lookup, small_dir, enrich.DECISION_LOOKUP_SQL)
