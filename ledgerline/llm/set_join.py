@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.llm import wordhash
-from ledgerline.llm.tables import materialize, read_table, releasing, with_maybe
+from ledgerline.llm.tables import materialize, read_table, releasing
+from ledgerline.operators.membership import with_maybe
 from ledgerline.plans.components import connected_components
 
 #: Ratio between the largest set sizes of neighbouring bands.

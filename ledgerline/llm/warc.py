@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.tables import materialize, read_table, with_maybe
+from ledgerline.llm.tables import materialize, read_table
+from ledgerline.operators.membership import with_maybe
 from ledgerline.storage import new_job_folder
 
 MAGIC = b"WARC/1."

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.counts import ledger_from_counts
-from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_columns
+from ledgerline.operators.decode import DECODED_MESSAGES_SQL, decode_columns, lone_and_repeated
 from ledgerline.schema import POSITION_COLS, RECORD_COLS
 from ledgerline.sources.topic import in_offset_ranges, within_offsets
 from ledgerline.storage import list_names, path_exists, read_marker, read_or_empty, write_marker
@@ -203,18 +203,21 @@ def same_record(left: DataFrame, right: DataFrame) -> F.Column:
 
 
 def land_runs(store: RunStore, envelopes: DataFrame, run_offsets: DataFrame, run_ids: list[int]) -> None:
-    """Land the messages of the given runs in one pass over the topic.
+    """Land the messages of all given runs together.
 
     Only offsets that one of these runs reads are scanned. A message that
-    several runs read belongs to the first of them.
+    several runs read belongs to the first of them. Messages are shuffled only
+    where their position may occur again.
     """
     wanted = run_offsets.filter(in_spans(spans(run_ids))).groupBy("partition")
     bounds = wanted.agg(F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset")).collect()
     tagged = in_offset_ranges(within_offsets(envelopes, bounds), run_offsets)
-    decoded = decode_columns(tagged, keep=("timestamp", "value", "run_id")).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    rest = [c for c in LANDED_SCHEMA.fieldNames() if c not in POSITION_COLS]
-    first = decoded.groupBy(*POSITION_COLS).agg(F.min_by(F.struct(*rest), "run_id").alias("_m")).select(*POSITION_COLS, "_m.*")
-    store.write("landed", first.filter(in_spans(spans(run_ids))))
+    rest = [c for c in tagged.columns if c not in POSITION_COLS]
+    lone, repeated = lone_and_repeated(tagged)
+    first = repeated.groupBy(*POSITION_COLS).agg(F.min_by(F.struct(*rest), "run_id").alias("_m")).select(*POSITION_COLS, "_m.*")
+    messages = lone.unionByName(first).filter(in_spans(spans(run_ids)))
+    decoded = decode_columns(messages, keep=("timestamp", "value", "run_id")).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    store.write("landed", decoded.select(*LANDED_SCHEMA.fieldNames()))
     store.take_over("landed", spans(run_ids))
 
 
