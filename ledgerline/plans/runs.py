@@ -231,13 +231,14 @@ def merge_runs(store: RunStore, run_ids: list[int]) -> None:
     landed = store.read("landed", LANDED_SCHEMA).filter(in_spans(spans(run_ids)))
     valid = landed.filter(F.col("reason").isNull())
     counted = valid.groupBy("run_id", *RECORD_COLS).agg(F.count(F.lit(1)).alias("run_messages"))
-    stored = store.stored_totals(before=first)
-    read = valid.select(*RECORD_COLS).distinct()
-    stored = stored.join(read, same_record(stored, read), "left_semi").groupBy(*RECORD_COLS).agg(F.max("total").alias("run_messages"))
+    if any(run < first for run in store.committed_runs()):
+        stored = store.stored_totals(before=first)
+        read = valid.select(*RECORD_COLS).distinct()
+        stored = stored.join(read, same_record(stored, read), "left_semi").groupBy(*RECORD_COLS).agg(F.max("total").alias("run_messages"))
+        counted = counted.unionByName(stored, allowMissingColumns=True)
     in_order = Window.partitionBy(*RECORD_COLS).orderBy(F.asc_nulls_first("run_id"))
     changes = (
-        counted.unionByName(stored, allowMissingColumns=True)
-        .withColumn("total", F.sum("run_messages").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        counted.withColumn("total", F.sum("run_messages").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .filter("run_id is not null")
         .select(*RECORD_COLS, (F.col("total") - F.col("run_messages")).alias("previous"), "run_messages", "total", "run_id")
     )

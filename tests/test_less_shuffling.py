@@ -27,6 +27,15 @@ def test_only_messages_with_copies_are_set_apart(spark):
     assert sorted(r.offset for r in lone.collect()) == [o for o in range(24) if o not in (3, 7)]
 
 
+def test_a_first_pass_looks_for_no_earlier_records(spark, scratch_dir, monkeypatch):
+    def earlier(*_, **__):
+        raise AssertionError("there are none")
+
+    monkeypatch.setattr(RUNS.RunStore, "stored_totals", earlier)
+    store = RUNS.ingest_runs(spark, *_feed(spark), f"{scratch_dir}/first-pass")
+    assert store.stats().agg(F.sum("new_records")).first()[0] == 5
+
+
 def _resident_mb() -> int:
     with open("/proc/self/statm") as f:
         return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
