@@ -304,7 +304,8 @@ def ingest_runs(
     unchanged.
     """
     store = RunStore(spark, store_root)
-    done = set() if repeat else set(store.committed_runs())
+    held = set(store.committed_runs())
+    done = set() if repeat else held
     run_ids = sorted(r["run_id"] for r in run_offsets.select("run_id").distinct().collect())
     run_ids = [r for r in run_ids if until is None or r <= until]
     todo = [r for r in run_ids if r not in done]
@@ -315,7 +316,9 @@ def ingest_runs(
         # Totals of later runs build on those of earlier ones.
         merge_from(store, todo[0], sorted({*todo, *store.committed_runs()} - store.unread))
         store.mark("unread", again, on=False)
-        compact(store)
+        # After a single pass, base tables would be about as large as the changes.
+        if held:
+            compact(store)
     return store
 
 

@@ -36,6 +36,14 @@ def test_a_first_pass_looks_for_no_earlier_records(spark, scratch_dir, monkeypat
     assert store.stats().agg(F.sum("new_records")).first()[0] == 5
 
 
+def test_base_tables_are_written_from_the_second_pass_on(spark, scratch_dir):
+    store = RUNS.ingest_runs(spark, *_feed(spark), f"{scratch_dir}/bases", until=11)
+    assert not store._runs_of("base/latest")
+    store = RUNS.ingest_runs(spark, *_feed(spark), f"{scratch_dir}/bases")
+    assert store._runs_of("base/latest") == [12]
+    assert {r.id: r.updated_at for r in RUNS.latest_by_uid(store).collect()} == dict.fromkeys("01234")
+
+
 def _resident_mb() -> int:
     with open("/proc/self/statm") as f:
         return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
