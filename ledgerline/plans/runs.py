@@ -192,9 +192,9 @@ class RunStore:
 
 def latest_records(rows: DataFrame, *keys: str) -> DataFrame:
     """Per id (and ``keys``), the record of its latest message by (timestamp, partition, offset)."""
-    kept = (*RECORD_COLS[1:], "timestamp", "partition", "offset")
-    newest = rows.groupBy("id", *keys).agg(F.max_by(F.struct(*kept), F.struct("timestamp", "partition", "offset")).alias("_r"))
-    return newest.select("id", *keys, *[F.col("_r")[c].alias(c) for c in kept])
+    order = ("timestamp", "partition", "offset")
+    newest = rows.groupBy("id", *keys).agg(F.max(F.struct(*order, *RECORD_COLS[1:])).alias("_r"))
+    return newest.select("id", *keys, *[F.col("_r")[c].alias(c) for c in (*RECORD_COLS[1:], *order)])
 
 
 def same_record(left: DataFrame, right: DataFrame) -> F.Column:

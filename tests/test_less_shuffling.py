@@ -44,6 +44,12 @@ def test_base_tables_are_written_from_the_second_pass_on(spark, scratch_dir):
     assert {r.id: r.updated_at for r in RUNS.latest_by_uid(store).collect()} == dict.fromkeys("01234")
 
 
+def test_the_latest_record_is_shuffled_once(spark):
+    rows = spark.createDataFrame([], RUNS.LATEST_SCHEMA)
+    columns = RUNS.latest_records(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert columns.count("struct(") == 1
+
+
 def _resident_mb() -> int:
     with open("/proc/self/statm") as f:
         return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
