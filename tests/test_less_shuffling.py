@@ -50,6 +50,15 @@ def test_the_latest_record_is_shuffled_once(spark):
     assert columns.count("struct(") == 1
 
 
+def test_tables_are_compared_row_for_row(spark):
+    def table(*values):
+        return spark.createDataFrame([(v,) for v in values], "a string")
+
+    assert BATCH.same_rows(table("x", "x", None), table(None, "x", "x"))
+    assert not BATCH.same_rows(table("x", "x", None), table("x", None, None))
+    assert not BATCH.same_rows(table("x"), table("x", "x"))
+
+
 def _resident_mb() -> int:
     with open("/proc/self/statm") as f:
         return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
