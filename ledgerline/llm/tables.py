@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -26,7 +28,7 @@ def read_table(spark, folder: str, name: str, *columns: str) -> DataFrame:
 
 
 def releasing(run: Callable) -> Callable:
-    """A function for mapInArrow that does as ``run`` and then gives back the memory that Arrow keeps for later.
+    """A function for mapInArrow that does as ``run`` and then gives back the memory that Arrow and the C library keep for later.
 
     Python workers outlive their tasks, so what one holds would add up with the next job's needs.
     """
@@ -34,6 +36,9 @@ def releasing(run: Callable) -> Callable:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
         pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+        if trim:
+            trim(0)
 
     return task
 

@@ -62,3 +62,18 @@ def test_tables_are_compared_row_for_row(spark):
 def _resident_mb() -> int:
     with open("/proc/self/statm") as f:
         return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="tells memory on Linux only")
+def test_a_task_gives_back_what_it_remembered():
+    tables = pytest.importorskip("ledgerline.llm.tables")
+    outlives = []
+
+    def remember(batches):
+        known = [bytes(1000) for _ in range(200_000)]
+        outlives.append(bytes(1000))  # keeps the heap from shrinking by itself
+        yield len(known)
+
+    before = _resident_mb()
+    assert list(tables.releasing(remember)(iter([]))) == [200_000]
+    assert _resident_mb() - before < 100
