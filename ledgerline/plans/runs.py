@@ -415,7 +415,8 @@ def ledger_by_run(store: RunStore) -> DataFrame:
     """
     runs = store.stats().select(F.lead("run_id").over(Window.orderBy("run_id")).alias("_next"), F.col("run_id").alias("last_run"))
     in_order = Window.partitionBy(*RECORD_COLS).orderBy("run_id")
-    kept = store.read("changes", CHANGES_SCHEMA).withColumn("_next", F.lead("run_id").over(in_order)).filter("total > 1")
+    # Totals only grow: what follows a row of the ledger is in the ledger, too.
+    kept = store.read("changes", CHANGES_SCHEMA).filter("total > 1").withColumn("_next", F.lead("run_id").over(in_order))
     return kept.join(runs.filter("_next is not null"), "_next", "left").select(
         *RECORD_COLS, (F.col("total") - 1).alias("dup_count"), F.col("run_id").alias("first_run"), "last_run"
     )

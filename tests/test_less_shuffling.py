@@ -44,6 +44,13 @@ def test_base_tables_are_written_from_the_second_pass_on(spark, scratch_dir):
     assert {r.id: r.updated_at for r in RUNS.latest_by_uid(store).collect()} == dict.fromkeys("01234")
 
 
+def test_the_ledger_of_each_run_sorts_only_repeated_records(spark, scratch_dir):
+    store = RUNS.ingest_runs(spark, *_feed(spark), f"{scratch_dir}/ledger")
+    plan = RUNS.ledger_by_run(store)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Window [lead(run_id"):]
+    assert "(total#" in below and "> 1)" in below
+
+
 def test_the_latest_record_is_shuffled_once(spark):
     rows = spark.createDataFrame([], RUNS.LATEST_SCHEMA)
     columns = RUNS.latest_records(rows)._jdf.queryExecution().optimizedPlan().toString()
