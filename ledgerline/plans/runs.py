@@ -8,7 +8,6 @@ change, not whole tables. One store folder holds::
                            valid rows and the quarantine the rejected ones
     passes/changes/pass=p  the records each run read, each with its messages in
                            the run, before it and in total
-    passes/latest/pass=p   the latest record in each run of each id it read
     passes/stats/pass=p    statistics of each run
     base/*/run_id=k        totals and latest records after run k, written now and
                            then so that readers need few changes
@@ -20,7 +19,8 @@ Folders and files grow with the passes, not with the runs. (Stores of earlier
 versions have a folder for each run in landed, changes, latest and _commits;
 they are read as the first pass.)
 
-A table after run k is the newest base up to k with the changes since. A pass
+A table after run k is the newest base up to k with the changes since, or for
+latest records with the messages landed since. A pass
 reads what came before it and writes only its own folders. Until it is finished
 nobody reads them, and the next pass replaces them. A restart goes on with the
 runs not committed.
@@ -165,9 +165,9 @@ class RunStore:
         done = [r for r in self._runs_of("base/latest") if r not in stale and path_exists(self.spark, f"{self.path('base/latest')}/run_id={r}/_SUCCESS")]
         return max((r for r in done if before is None or r < before), default=None)
 
-    def _since_base(self, table: str, schema: str, before: int | None) -> DataFrame:
-        """Stored rows of a table that tell its state before run ``before``: of a base and the changes since."""
-        base, rows = self.last_base(before), self.read(table, schema)
+    def _since_base(self, table: str, schema: str, rows: DataFrame, before: int | None) -> DataFrame:
+        """Rows that tell a table's state before run ``before``: of a base, and those of ``rows`` since."""
+        base = self.last_base(before)
         rows = rows if before is None else rows.filter(F.col("run_id") < before)
         if base is None:
             return rows
@@ -176,7 +176,7 @@ class RunStore:
 
     def stored_totals(self, before: int | None = None) -> DataFrame:
         """Records read before run ``before`` with their totals, which may be on several rows; the largest counts."""
-        return self._since_base("changes", CHANGES_SCHEMA, before).select(*RECORD_COLS, "total")
+        return self._since_base("changes", CHANGES_SCHEMA, self.read("changes", CHANGES_SCHEMA), before).select(*RECORD_COLS, "total")
 
     def occurrence_counts(self, before: int | None = None) -> DataFrame:
         """Occurrence counts before run ``before``, by default after the last run."""
@@ -184,17 +184,19 @@ class RunStore:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Each id's latest record before run ``before``, by default after the last run."""
-        return latest_records(self._since_base("latest", LATEST_SCHEMA, before))
+        valid = self.read("landed", LANDED_SCHEMA).filter(F.col("reason").isNull())
+        valid = valid.select(*T.StructType.fromDDL(LATEST_SCHEMA).fieldNames())
+        return latest_records(self._since_base("latest", LATEST_SCHEMA, valid, before))
 
     def stats(self) -> DataFrame:
         return self.read("stats", STATS_SCHEMA)
 
 
-def latest_records(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per id (and ``keys``), the record of its latest message by (timestamp, partition, offset)."""
+def latest_records(rows: DataFrame) -> DataFrame:
+    """Per id, the record of its latest message by (timestamp, partition, offset)."""
     order = ("timestamp", "partition", "offset")
-    newest = rows.groupBy("id", *keys).agg(F.max(F.struct(*order, *RECORD_COLS[1:])).alias("_r"))
-    return newest.select("id", *keys, *[F.col("_r")[c].alias(c) for c in (*RECORD_COLS[1:], *order)])
+    newest = rows.groupBy("id").agg(F.max(F.struct(*order, *RECORD_COLS[1:])).alias("_r"))
+    return newest.select("id", *[F.col("_r")[c].alias(c) for c in (*RECORD_COLS[1:], *order)])
 
 
 def same_record(left: DataFrame, right: DataFrame) -> F.Column:
@@ -244,7 +246,6 @@ def merge_runs(store: RunStore, run_ids: list[int]) -> None:
     )
     before = store.stats().filter(F.col("run_id") < first).agg(F.coalesce(F.max_by("ledger_rows", "run_id"), F.lit(0))).first()[0]
     store.write("changes", changes)
-    store.write("latest", latest_records(valid, "run_id"))
 
     changes = store.written("changes", CHANGES_SCHEMA)
     is_new = F.col("previous") == 0

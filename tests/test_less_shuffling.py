@@ -51,6 +51,12 @@ def test_the_ledger_of_each_run_sorts_only_repeated_records(spark, scratch_dir):
     assert "(total#" in below and "> 1)" in below
 
 
+def test_runs_store_no_second_copy_of_their_latest_records(spark, scratch_dir):
+    store = RUNS.ingest_runs(spark, *_feed(spark), f"{scratch_dir}/latest")
+    assert sorted(os.listdir(f"{store.root}/passes")) == ["changes", "landed", "stats"]
+    assert sorted(r.id for r in RUNS.latest_by_uid(store).collect()) == list("01234")
+
+
 def test_the_latest_record_is_shuffled_once(spark):
     rows = spark.createDataFrame([], RUNS.LATEST_SCHEMA)
     columns = RUNS.latest_records(rows)._jdf.queryExecution().optimizedPlan().toString()
