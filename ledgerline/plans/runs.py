@@ -238,7 +238,8 @@ def merge_runs(store: RunStore, run_ids: list[int]) -> None:
         read = valid.select(*RECORD_COLS).distinct()
         stored = stored.join(read, same_record(stored, read), "left_semi").groupBy(*RECORD_COLS).agg(F.max("total").alias("run_messages"))
         counted = counted.unionByName(stored, allowMissingColumns=True)
-    in_order = Window.partitionBy(*RECORD_COLS).orderBy(F.asc_nulls_first("run_id"))
+    # Rows are sorted by a number first, which is faster than by texts.
+    in_order = Window.partitionBy(F.xxhash64(*RECORD_COLS), *RECORD_COLS).orderBy(F.asc_nulls_first("run_id"))
     changes = (
         counted.withColumn("total", F.sum("run_messages").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .filter("run_id is not null")
